@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marqlake.operators import gold, keyed, market, serving, timeseries, watchlists
+from marqlake.operators import gold, keyed, makes, market, serving, sketches, synth, timeseries, watchlists
 from marqlake.sources import tables
 
 
@@ -194,3 +194,25 @@ def watchlist_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_trend(spark: SparkSession, tables_dir: str, n: int = 300) -> DataFrame:
     return watchlists.watchlist_trend(tables.watchlists(spark, tables_dir), _silver(spark, tables_dir), n)
+
+
+# approximate aggregates
+def approx_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_monthly_trend(_silver(spark, tables_dir))
+
+
+def approx_units_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_units_percentiles(_silver(spark, tables_dir))
+
+
+def heavy_hitter_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(tables.lookup_requests(spark, tables_dir), "manufacturer")
+
+
+# make names and test rows
+def make_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.make_spelling_variants(_silver(spark, tables_dir))
+
+
+def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.inject_faults(_silver(spark, tables_dir))
