@@ -57,44 +57,54 @@ def upsert_by_batch(existing: DataFrame, bronze: DataFrame) -> DataFrame:
     return latest_per_key(existing.select(*ITEM_COLUMNS).unionByName(candidates))
 
 
-def upsert_by_delivery(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
-    """Upsert valid feed rows: a key with candidates takes the one from the
-    latest landed file, then the greatest file_id, then the greatest line_no;
-    other keys keep their existing row."""
+DELIVERY_ORDER = ["fresh", "landed_at", "file_id", "line_no"]
+
+
+def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
+    """The upsert of valid feed rows, keeping the delivery order of each
+    key's winner (``fresh``, ``landed_at``, ``file_id``, ``line_no``) so that
+    later upserts compare against it.  ``existing`` rows without those
+    columns are prior items, which any feed candidate replaces."""
     landed = files.select("file_id", "landed_at")
     fresh = valid.join(landed, "file_id").select(
         F.col("Make").alias("manufacturer"),
         year_month("Year", "Month").alias("year_month"),
-        F.struct(
-            F.lit(1).alias("fresh"),
-            F.col("landed_at"),
-            F.col("file_id"),
-            F.col("line_no"),
-            F.col("Quantity"),
-            F.col("Pct"),
-            F.col("batch_id"),
-        ).alias("c"),
+        F.lit(1).alias("fresh"),
+        "landed_at",
+        "file_id",
+        "line_no",
+        "Quantity",
+        "Pct",
+        "batch_id",
     )
-    kept = existing.select(
-        *KEY,
-        F.struct(
+    if "fresh" not in existing.columns:
+        existing = existing.select(
+            *KEY,
             F.lit(0).alias("fresh"),
             F.lit(None).cast("timestamp").alias("landed_at"),
             F.lit(None).cast("long").alias("file_id"),
             F.lit(None).cast("long").alias("line_no"),
-            F.col("Quantity"),
-            F.col("Pct"),
-            F.col("batch_id"),
-        ).alias("c"),
-    )
+            "Quantity",
+            "Pct",
+            "batch_id",
+        )
+    order = F.struct(*DELIVERY_ORDER, "Quantity", "Pct", "batch_id")
     return (
-        kept.unionByName(fresh)
+        existing.select(*fresh.columns)
+        .unionByName(fresh)
         .groupBy(*KEY)
-        .agg(F.max("c").alias("w"))
-        .select(*KEY, "w.Quantity", "w.Pct", "w.batch_id")
+        .agg(F.max(order).alias("w"))
+        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in DELIVERY_ORDER + ["Quantity", "Pct", "batch_id"]])
     )
 
 
+def upsert_by_delivery(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
+    """Upsert valid feed rows: a key with candidates takes the one from the
+    latest landed file, then the greatest file_id, then the greatest line_no;
+    other keys keep their existing row."""
+    return delivery_state(existing, valid, files).select(*ITEM_COLUMNS)
+
+
 def dedup_silver(silver: DataFrame) -> DataFrame:
     """One row per (Year, Month, Make): the whole row with the greatest
     (batch_id, Quantity, Pct); exact repeats collapse."""
