@@ -192,7 +192,10 @@ def resent_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 
-def _validate_sql() -> str:
+def _gate_cte() -> str:
+    """DuckDB common table expression ``gate``: every feed row with its raw
+    cells, typed values (v*), error codes (c*), errors, verdict, run date and
+    batch number."""
     ws = contract.WHITESPACE
     tokens = ", ".join("'" + t + "'" for t in contract.MISSING_TOKENS)
 
@@ -228,24 +231,98 @@ def _validate_sql() -> str:
         f"COALESCE(list_contains(string_split(f.header, ','), '{name}'), false) AS {alias}"
         for name, alias in [("Year", "hy"), ("Month", "hmo"), ("Make", "hm"), ("Quantity", "hq"), ("Pct", "hp")]
     )
+    msg = "CASE {c} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in contract.MESSAGES.items()) + " END"
+    readable = ", ".join(
+        f"CASE WHEN {c} IS NOT NULL THEN '{f}: ' || " + msg.format(c=c) + " END"
+        for f, c in [("Year", "cy"), ("Month", "cmo"), ("Make", "cm"), ("Quantity", "cq"), ("Pct", "cp")]
+    )
     return f"""
-WITH r AS (SELECT r.*, {has} FROM feed_rows r LEFT JOIN feed_files f USING (file_id)),
-c AS (SELECT r.*, {vy} AS vy, {cy} AS cy, {vmo} AS vmo, {cmo} AS cmo, {sm} AS vm, {cm} AS cm,
-             {vq} AS vq, {cq} AS cq, {vp} AS vp, {cp} AS cp FROM r),
-e AS (SELECT c.*, CASE WHEN bad_line IS NOT NULL THEN ['Row:malformed'] ELSE list_filter([
-        CASE WHEN cy IS NOT NULL THEN 'Year:' || cy END, CASE WHEN cmo IS NOT NULL THEN 'Month:' || cmo END,
-        CASE WHEN cm IS NOT NULL THEN 'Make:' || cm END, CASE WHEN cq IS NOT NULL THEN 'Quantity:' || cq END,
-        CASE WHEN cp IS NOT NULL THEN 'Pct:' || cp END], lambda x: x IS NOT NULL) END AS errors FROM c)
-SELECT file_id, line_no,
+g0 AS (SELECT r.*, f.landed_at, f.source, {has} FROM feed_rows r LEFT JOIN feed_files f USING (file_id)),
+g1 AS (SELECT g0.*, {vy} AS vy, {cy} AS cy, {vmo} AS vmo, {cmo} AS cmo, {sm} AS vm, {cm} AS cm,
+              {vq} AS vq, {cq} AS cq, {vp} AS vp, {cp} AS cp FROM g0),
+gate AS (SELECT g1.*,
+       CASE WHEN bad_line IS NOT NULL THEN ['Row:malformed'] ELSE list_filter([
+         CASE WHEN cy IS NOT NULL THEN 'Year:' || cy END, CASE WHEN cmo IS NOT NULL THEN 'Month:' || cmo END,
+         CASE WHEN cm IS NOT NULL THEN 'Make:' || cm END, CASE WHEN cq IS NOT NULL THEN 'Quantity:' || cq END,
+         CASE WHEN cp IS NOT NULL THEN 'Pct:' || cp END], lambda x: x IS NOT NULL) END AS errors,
+       CASE WHEN bad_line IS NOT NULL THEN 'Row: malformed' ELSE concat_ws('; ', {readable}) END AS validation_errors,
+       strftime(timezone('UTC', landed_at), '%Y%m%d') AS ingestion_date,
+       CAST(strftime(timezone('UTC', landed_at), '%Y%m%d%H%M%S') AS BIGINT) * 100 + file_id % 100 AS batch_id
+FROM g1)
+"""
+
+
+GATE_CTE = _gate_cte()
+
+_TYPED = """file_id, line_no,
        CASE WHEN bad_line IS NULL AND cy IS NULL THEN vy END AS Year,
        CASE WHEN bad_line IS NULL AND cmo IS NULL THEN vmo END AS Month,
        CASE WHEN bad_line IS NULL AND cm IS NULL THEN vm END AS Make,
        CASE WHEN bad_line IS NULL AND cq IS NULL THEN vq END AS Quantity,
-       CASE WHEN bad_line IS NULL AND cp IS NULL THEN vp END AS Pct,
-       errors, len(errors) = 0 AS valid
-FROM e
+       CASE WHEN bad_line IS NULL AND cp IS NULL THEN vp END AS Pct"""
+
+# DuckDB statements over feed_rows and feed_files.
+VALIDATE_FEED_ROWS_SQL = f"WITH {GATE_CTE} SELECT {_TYPED}, errors, len(errors) = 0 AS valid FROM gate"
+
+INGEST_FEED_BATCH_SQL = (
+    f"WITH {GATE_CTE} SELECT {_TYPED}, ingestion_date, batch_id FROM gate WHERE len(errors) = 0"
+)
+
+BACKFILL_HISTORY_SQL = INGEST_FEED_BATCH_SQL + " AND source = 'backfill'"
+
+QUARANTINE_FEED_ROWS_SQL = f"""WITH {GATE_CTE}
+SELECT file_id, line_no, Year, Month, Make, Quantity, Pct, validation_errors, ingestion_date
+FROM gate WHERE len(errors) > 0"""
+
+GATE_RUN_SUMMARY_SQL = f"""WITH {GATE_CTE},
+c AS (SELECT file_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE len(errors) = 0) AS v FROM gate GROUP BY 1)
+SELECT f.file_id, strftime(timezone('UTC', f.landed_at), '%Y%m%d') AS ingestion_date,
+       CAST(COALESCE(n, 0) AS BIGINT) AS processed, CAST(COALESCE(v, 0) AS BIGINT) AS valid,
+       CAST(COALESCE(n - v, 0) AS BIGINT) AS quarantined
+FROM feed_files f LEFT JOIN c USING (file_id)"""
+
+ERROR_CODE_COUNTS_SQL = f"""WITH {GATE_CTE},
+e AS (SELECT UNNEST(errors) AS e FROM gate)
+SELECT split_part(e, ':', 1) AS field, split_part(e, ':', 2) AS code, CAST(COUNT(*) AS BIGINT) AS rows
+FROM e GROUP BY 1, 2"""
+
+FEED_QUALITY_METRICS_SQL = f"""WITH {GATE_CTE}
+SELECT ingestion_date, CAST(COUNT(*) AS BIGINT) AS rejected_count,
+       CAST(COUNT(*) FILTER (WHERE validation_errors LIKE '%Quantity%') AS BIGINT) AS quantity_errors,
+       CAST(COUNT(*) FILTER (WHERE validation_errors LIKE '%Make%') AS BIGINT) AS make_errors,
+       CAST(COUNT(*) FILTER (WHERE validation_errors LIKE '%Year%') AS BIGINT) AS year_errors,
+       CAST(COUNT(*) FILTER (WHERE validation_errors LIKE '%Month%') AS BIGINT) AS month_errors
+FROM gate WHERE len(errors) > 0 GROUP BY 1"""
+
+LATE_ROWS_BY_LAG_SQL = f"""WITH {GATE_CTE},
+v AS (SELECT file_id, vy AS y, vmo AS m, vq AS q,
+             year(timezone('UTC', landed_at)) * 12 + month(timezone('UTC', landed_at)) AS li
+      FROM gate WHERE len(errors) = 0 AND vmo BETWEEN 1 AND 12)
+SELECT CAST(li - (y * 12 + m) AS BIGINT) AS months_late, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(DISTINCT file_id) AS BIGINT) AS files, CAST(SUM(q) AS BIGINT) AS units
+FROM v GROUP BY 1"""
+
+MISSING_COLUMNS_BY_FILE_SQL = """
+WITH m AS (SELECT file_id, header,
+                  list_filter(['Year', 'Month', 'Make', 'Quantity', 'Pct'],
+                              lambda x: NOT list_contains(string_split(header, ','), x)) AS missing
+           FROM feed_files),
+c AS (SELECT file_id, COUNT(*) AS n FROM feed_rows GROUP BY 1)
+SELECT m.file_id, m.header, m.missing, CAST(COALESCE(c.n, 0) AS BIGINT) AS rows
+FROM m LEFT JOIN c USING (file_id) WHERE len(m.missing) > 0
 """
 
+FEED_DUPLICATES_SQL = """
+SELECT file_id, line_no, CAST(COUNT(*) AS BIGINT) AS copies FROM feed_rows GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
 
-# DuckDB statement of ``validate_feed_rows`` over feed_rows and feed_files.
-VALIDATE_FEED_ROWS_SQL = _validate_sql()
+RESENT_FILES_SQL = """
+WITH t AS (SELECT DISTINCT file_id, line_no, Year, Month, Make, Quantity, Pct, bad_line FROM feed_rows),
+c AS (SELECT file_id, list({'l': line_no, 'y': Year, 'm': Month, 'k': Make, 'q': Quantity, 'p': Pct, 'b': bad_line}
+                          ORDER BY line_no, Year, Month, Make, Quantity, Pct, bad_line) AS content,
+             COUNT(*) AS lines FROM t GROUP BY 1),
+o AS (SELECT c.*, f.landed_at,
+             first_value(c.file_id) OVER (PARTITION BY content ORDER BY f.landed_at, c.file_id) AS original_file_id
+      FROM c JOIN feed_files f USING (file_id))
+SELECT file_id, original_file_id, CAST(lines AS BIGINT) AS lines FROM o WHERE file_id <> original_file_id
+"""

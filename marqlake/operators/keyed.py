@@ -137,3 +137,43 @@ SELECT COALESCE(s.manufacturer, o.manufacturer) AS manufacturer, COALESCE(s.year
 FROM s FULL JOIN o ON s.manufacturer = o.manufacturer AND s.year_month = o.year_month
 WHERE s.silver_units IS DISTINCT FROM o.operational_units
 """
+
+
+SPLIT_BRONZE_SQL = """
+WITH c AS (
+  SELECT manufacturer, year_month, Quantity, Pct, batch_id FROM (SELECT DISTINCT * FROM operational_items)
+  UNION ALL
+  SELECT Make, CAST(Year AS VARCHAR) || '-' || LPAD(CAST(Month AS VARCHAR), 2, '0'), Quantity, Pct, batch_id
+  FROM bronze_history),
+w AS (SELECT manufacturer, year_month,
+             arg_max({'q': Quantity, 'p': Pct, 'b': batch_id}, (batch_id, Quantity, Pct IS NOT NULL, Pct)) AS w
+      FROM c GROUP BY 1, 2)
+SELECT manufacturer, year_month, w.q AS Quantity, w.p AS Pct, w.b AS batch_id FROM w
+"""
+
+DEDUP_SILVER_SQL = """
+WITH w AS (SELECT Year, Month, Make,
+                  arg_max({'q': Quantity, 'p': Pct, 'd': ingestion_date, 'b': batch_id},
+                          (batch_id, Quantity, Pct IS NOT NULL, Pct)) AS w
+           FROM bronze_history GROUP BY 1, 2, 3)
+SELECT Year, Month, Make, w.q AS Quantity, w.p AS Pct, w.d AS ingestion_date, w.b AS batch_id FROM w
+"""
+
+
+def load_feed_to_operational_sql(valid_rows_sql: str) -> str:
+    """DuckDB statement of the feed upsert, given the valid-rows statement."""
+    return f"""
+WITH v AS ({valid_rows_sql}),
+c AS (
+  SELECT manufacturer, year_month, 0 AS fresh, NULL::TIMESTAMPTZ AS landed_at, NULL::BIGINT AS file_id,
+         NULL::BIGINT AS line_no, Quantity, Pct, batch_id
+  FROM (SELECT DISTINCT * FROM operational_items)
+  UNION ALL
+  SELECT v.Make, CAST(v.Year AS VARCHAR) || '-' || LPAD(CAST(v.Month AS VARCHAR), 2, '0'), 1, f.landed_at,
+         v.file_id, v.line_no, v.Quantity, v.Pct, v.batch_id
+  FROM v JOIN feed_files f USING (file_id)),
+w AS (SELECT manufacturer, year_month,
+             arg_max({{'q': Quantity, 'p': Pct, 'b': batch_id}}, (fresh, landed_at, file_id, line_no)) AS w
+      FROM c GROUP BY 1, 2)
+SELECT manufacturer, year_month, w.q AS Quantity, w.p AS Pct, w.b AS batch_id FROM w
+"""

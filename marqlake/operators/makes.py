@@ -40,3 +40,13 @@ def make_spelling_variants(silver: DataFrame) -> DataFrame:
         )
         .where(F.size("variants") >= 2)
     )
+
+
+# DuckDB's accent stripping stands in for NFKD folding; the two agree on
+# names that carry no compatibility characters.
+MAKE_SPELLING_VARIANTS_SQL = """
+WITH n AS (SELECT Make, COUNT(*) AS r, SUM(Quantity) AS u FROM bronze_history GROUP BY 1)
+SELECT lower(strip_accents(Make)) AS folded, list_sort(list(Make)) AS variants, CAST(SUM(r) AS BIGINT) AS rows,
+       CAST(SUM(u) AS BIGINT) AS units
+FROM n GROUP BY 1 HAVING COUNT(*) >= 2
+"""

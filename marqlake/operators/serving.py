@@ -206,3 +206,20 @@ SELECT manufacturer, CAST(COUNT(*) AS BIGINT) AS requests,
        manufacturer IN (SELECT manufacturer FROM operational_items) AS known
 FROM lookup_requests WHERE manufacturer <> '' GROUP BY 1 ORDER BY requests DESC, manufacturer LIMIT {n}
 """
+
+
+BRAND_KPI_LABELS_SQL = """
+WITH k AS ({kpis})
+SELECT manufacturer, format('{:,}', total_units) AS units_label,
+       CASE WHEN avg_share IS NOT NULL THEN printf('%.2f', round_even(avg_share, 2)) || '%' END AS share_label,
+       best_month
+FROM k
+""".replace("{kpis}", BRAND_KPIS_SQL)
+
+LOOKUP_TRAFFIC_DAILY_SQL = """
+WITH s AS ({status})
+SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS requests,
+       CAST(COUNT(DISTINCT r.manufacturer) AS BIGINT) AS manufacturers,
+       CAST(COUNT(*) FILTER (WHERE s.status = 404) AS BIGINT) AS not_found
+FROM lookup_requests r JOIN s USING (request_id) GROUP BY 1
+""".replace("{status}", LOOKUP_STATUS_SQL)

@@ -71,3 +71,11 @@ def inject_faults(periods: DataFrame) -> DataFrame:
         "Year", "Month", F.lit("GhostBrand").alias("Make"), F.lit("-150").alias("Quantity"), F.lit("-1.5").alias("Pct")
     )
     return empty_make.unionByName(negative)
+
+
+INJECT_FAULTS_SQL = """
+WITH p AS (SELECT DISTINCT CAST(Year AS VARCHAR) AS Year, CAST(Month AS VARCHAR) AS Month FROM bronze_history)
+SELECT Year, Month, '' AS Make, '500' AS Quantity, '5.0' AS Pct FROM p
+UNION ALL
+SELECT Year, Month, 'GhostBrand', '-150', '-1.5' FROM p
+"""

@@ -192,3 +192,39 @@ def synth_sales(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     out = session.run_dir(spark, "synth") + "/feed_csv"
     rows.select("Year", "Month", "Make", "Quantity", "Pct").write.option("header", True).csv(out)
     return rows
+
+
+PUBLISH_GOLD_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, CAST(COUNT(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in [
+        ("gold_market_leaders", gold.MARKET_LEADERS_SQL),
+        ("gold_yoy_growth", gold.YOY_GROWTH_SQL),
+        ("gold_monthly_trend", gold.MONTHLY_TREND_SQL),
+        ("gold_brand_concentration", gold.BRAND_CONCENTRATION_SQL),
+        ("gold_emerging_brands", gold.EMERGING_BRANDS_SQL.format(cutoff=2015)),
+        ("gold_quality_metrics", gold.QUALITY_METRICS_SQL),
+    ]
+)
+
+REGISTER_QUARANTINE_PARTITIONS_SQL = """
+SELECT ingestion_date, CAST(COUNT(*) AS BIGINT) AS rows FROM quarantine_history GROUP BY 1
+"""
+
+EXPIRE_QUARANTINE_SQL = """
+SELECT Year, Month, Make, Quantity, Pct, validation_errors, ingestion_date FROM quarantine_history
+WHERE CAST(strptime(ingestion_date, '%Y%m%d') AS DATE) > DATE '{as_of}' - INTERVAL {days} DAY
+"""
+
+DAILY_REFRESH_SQL = """
+WITH v AS ({valid}),
+s AS (SELECT Year, Month, Make, Quantity, Pct FROM bronze_history UNION ALL
+      SELECT Year, Month, Make, Quantity, Pct FROM v)
+SELECT Year AS year, Make AS make, CAST(SUM(Quantity) AS BIGINT) AS total_units,
+       ROUND(SUM(Pct), 2) AS total_market_share,
+       CAST(RANK() OVER (PARTITION BY Year ORDER BY SUM(Quantity) DESC) AS BIGINT) AS ranking
+FROM s GROUP BY Year, Make
+""".replace("{valid}", gate.INGEST_FEED_BATCH_SQL)
+
+GOLD_VIEW_SQL_SQL = """
+SELECT * FROM ({leaders}) WHERE year = {year} ORDER BY ranking, make
+""".replace("{leaders}", gold.MARKET_LEADERS_SQL)

@@ -78,7 +78,8 @@ def start_serving_refresh(
 
 def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver written by ``start_serving_refresh``, in bronze's columns."""
-    return spark.read.parquet(silver_path).select(*[f.name for f in tables.BRONZE.fields])
+    schema = T.StructType(tables.BRONZE.fields + [T.StructField("stream_batch", T.StringType())])
+    return spark.read.schema(schema).parquet(silver_path).select(*[f.name for f in tables.BRONZE.fields])
 
 
 def start_monthly_trend(bronze: DataFrame, state_root: str, checkpoint: str) -> StreamingQuery:

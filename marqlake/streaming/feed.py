@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marqlake.functions import contract
 from marqlake.functions.keys import batch_id, utc_date_key
 from marqlake.operators import gate, gold, keyed
-from marqlake.sources import tables
+from marqlake.sources import lake, tables
 from marqlake.streaming.versioned import VersionedTable
 
 log = logging.getLogger("marqlake.streaming")
@@ -134,7 +134,14 @@ def start_ingest(
 
 def read_lake_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Bronze written by the streaming ingest, without the epoch column."""
-    return spark.read.parquet(path).select(*gate.VALID_COLUMNS)
+    schema = T.StructType(lake.BRONZE_LAKE.fields + [T.StructField("stream_batch", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*gate.VALID_COLUMNS)
+
+
+def read_lake_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine written by the streaming jobs, without the epoch column."""
+    schema = T.StructType(lake.QUARANTINE_LAKE.fields + [T.StructField("stream_batch", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*gate.QUARANTINE_COLUMNS)
 
 
 def start_operational(

@@ -67,3 +67,10 @@ def start_lookup_counts(
 def read_lookup_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     latest = VersionedTable(counts_root, HOURLY).latest_before(spark)
     return spark.createDataFrame([], HOURLY) if latest is None else latest
+
+
+LOOKUP_COUNTS_SQL = """
+SELECT CAST(date_trunc('hour', timezone('UTC', requested_at)) AS TIMESTAMP) AS hour, manufacturer,
+       CAST(COUNT(*) AS BIGINT) AS requests
+FROM lookup_requests GROUP BY 1, 2
+"""
