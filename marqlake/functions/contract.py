@@ -33,11 +33,15 @@ INTEGER_FIELDS = ("Year", "Month", "Quantity")
 # Cell texts read as a missing value (the pandas CSV reader's NA tokens).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
-# The Unicode White_Space code points, written so that both Java regular
-# expressions and RE2 accept the class.
-WHITESPACE = (
-    r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# The Unicode White_Space code points, stripped from both ends of a cell.
+WHITESPACE_CODE_POINTS = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
+# The same set as a regular-expression class that Java and RE2 both accept.
+WHITESPACE = "[" + "".join(f"\\x{{{c:X}}}" for c in WHITESPACE_CODE_POINTS) + "]"
 STRIP_PATTERN = rf"^{WHITESPACE}+|{WHITESPACE}+\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 FRACTION_PATTERN = r"^[+-]?[0-9]+\.[0-9]+\z"
@@ -59,56 +63,16 @@ MALFORMED_MESSAGE = "Row: malformed"
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove Unicode white space from both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    """Remove Unicode white space from both ends.  ``btrim`` with a character
+    set does this without a regular expression (plain ``trim`` only removes
+    spaces)."""
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_missing(c: Column) -> Column:
     return c.isNull() | c.isin(MISSING_TOKENS)
 
 
-def _integer_check(cell: Column, present: Column, non_negative: bool) -> tuple[Column, Column]:
-    text = strip_whitespace(cell)
-    whole = F.when(
-        text.rlike(INTEGER_PATTERN),
-        F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("long"),
-    )
-    code = (
-        F.when(~present, F.lit("missing"))
-        .when(is_missing(cell), F.lit("not_finite"))
-        .when(whole.isNotNull(), F.when(whole < 0, F.lit("negative")) if non_negative else F.lit(None))
-        .when(text.rlike(FRACTION_PATTERN), F.lit("fractional"))
-        .otherwise(F.lit("not_int"))
-    )
-    return F.when(code.isNull(), whole), code
-
-
-def _make_check(cell: Column, present: Column) -> tuple[Column, Column]:
-    text = strip_whitespace(cell)
-    code = (
-        F.when(~present, F.lit("missing"))
-        .when(is_missing(cell), F.lit("not_string"))
-        .when(text == "", F.lit("blank"))
-    )
-    return F.when(code.isNull(), text), code
-
-
-def _pct_check(cell: Column, present: Column) -> tuple[Column, Column]:
-    text = strip_whitespace(cell)
-    value = F.when(text.rlike(FLOAT_PATTERN), text.try_cast("double"))
-    code = (
-        F.when(~present, F.lit("missing"))
-        .when(is_missing(cell), F.lit(None))
-        .when(value.isNull(), F.lit("not_float"))
-    )
-    return F.when(code.isNull() & ~is_missing(cell), value), code
-
-
-def header_has(header: Column, field: str) -> Column:
-    """True when the comma-separated header names the field exactly."""
-    return F.array_contains(F.split(header, ",", -1), field)
-
-
 def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line") -> DataFrame:
     """Add typed values, per-field error codes and the verdict to raw rows.
 
@@ -116,23 +80,55 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
     ``bad_line`` text of malformed lines.  Adds ``t_<field>`` typed values,
     ``c_<field>`` error codes, ``errors`` (``Field:code`` in field order),
     ``validation_errors`` (readable, for the quarantine) and ``valid``.
+
+    The work is staged in three projections (strip and flag, parse, decide)
+    so every regular expression runs once per cell and the whole gate stays
+    inside generated code.
     """
+    base = rows.columns
+    names = F.split(F.col(header), ",", -1)
+    stripped = rows.select(
+        *base,
+        *[F.coalesce(F.array_contains(names, f), F.lit(False)).alias(f"h_{f}") for f in FIELDS],
+        *[is_missing(F.col(f)).alias(f"m_{f}") for f in FIELDS],
+        *[strip_whitespace(F.col(f)).alias(f"s_{f}") for f in FIELDS],
+    )
+    parsed = stripped.select(
+        "*",
+        *[
+            F.when(F.col(f"s_{f}").rlike(INTEGER_PATTERN), F.regexp_extract(f"s_{f}", r"^([+-]?[0-9]+)", 1).try_cast("long")).alias(f"v_{f}")
+            for f in INTEGER_FIELDS
+        ],
+        *[F.col(f"s_{f}").rlike(FRACTION_PATTERN).alias(f"f_{f}") for f in INTEGER_FIELDS],
+        F.when(F.col("s_Pct").rlike(FLOAT_PATTERN), F.col("s_Pct").try_cast("double")).alias("v_Pct"),
+    )
+
     malformed = F.col(bad_line).isNotNull()
-    checks: dict[str, tuple[Column, Column]] = {}
-    for field in FIELDS:
-        present = F.coalesce(header_has(F.col(header), field), F.lit(False))
-        cell = F.col(field)
-        if field in INTEGER_FIELDS:
-            checks[field] = _integer_check(cell, present, non_negative=field == "Quantity")
-        elif field == "Make":
-            checks[field] = _make_check(cell, present)
-        else:
-            checks[field] = _pct_check(cell, present)
 
-    out = rows
-    for field, (value, code) in checks.items():
-        out = out.withColumn(f"c_{field}", F.when(~malformed, code))
-        out = out.withColumn(f"t_{field}", F.when(~malformed & F.col(f"c_{field}").isNull(), value))
+    def code(field: str) -> F.Column:
+        present, missing = F.col(f"h_{field}"), F.col(f"m_{field}")
+        chain = F.when(malformed, F.lit(None)).when(~present, F.lit("missing"))
+        if field in INTEGER_FIELDS:
+            value = F.col(f"v_{field}")
+            ok = F.when(value < 0, F.lit("negative")) if field == "Quantity" else F.lit(None)
+            return (
+                chain.when(missing, F.lit("not_finite"))
+                .when(value.isNotNull(), ok)
+                .when(F.col(f"f_{field}"), F.lit("fractional"))
+                .otherwise(F.lit("not_int"))
+            )
+        if field == "Make":
+            return chain.when(missing, F.lit("not_string")).when(F.col("s_Make") == "", F.lit("blank"))
+        return chain.when(missing, F.lit(None)).when(F.col("v_Pct").isNull(), F.lit("not_float"))
+
+    coded = parsed.select("*", *[code(f).alias(f"c_{f}") for f in FIELDS])
+
+    def typed(field: str) -> F.Column:
+        value = F.col("s_Make") if field == "Make" else F.col(f"v_{field}")
+        ok = ~malformed & F.col(f"c_{field}").isNull()
+        if field == "Pct":
+            ok = ok & ~F.col("m_Pct")
+        return F.when(ok, value)
 
     tagged = [F.when(F.col(f"c_{f}").isNotNull(), F.concat(F.lit(f + ":"), F.col(f"c_{f}"))) for f in FIELDS]
     message_of = F.create_map(*[F.lit(x) for kv in MESSAGES.items() for x in kv])
@@ -140,14 +136,14 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
         F.when(F.col(f"c_{f}").isNotNull(), F.concat(F.lit(f + ": "), message_of[F.col(f"c_{f}")]))
         for f in FIELDS
     ]
-    errors = F.when(malformed, F.array(F.lit(MALFORMED_ERROR))).otherwise(
-        F.filter(F.array(*tagged), lambda e: e.isNotNull())
-    )
-    return (
-        out.withColumn("errors", errors)
-        .withColumn("valid", F.size("errors") == 0)
-        .withColumn(
-            "validation_errors",
-            F.when(malformed, F.lit(MALFORMED_MESSAGE)).otherwise(F.concat_ws("; ", *readable)),
-        )
+    no_errors = ~malformed
+    for f in FIELDS:
+        no_errors = no_errors & F.col(f"c_{f}").isNull()
+    return coded.select(
+        *base,
+        *[F.col(f"c_{f}") for f in FIELDS],
+        *[typed(f).alias(f"t_{f}") for f in FIELDS],
+        F.when(malformed, F.array(F.lit(MALFORMED_ERROR))).otherwise(F.array_compact(F.array(*tagged))).alias("errors"),
+        no_errors.alias("valid"),
+        F.when(malformed, F.lit(MALFORMED_MESSAGE)).otherwise(F.concat_ws("; ", *readable)).alias("validation_errors"),
     )
