@@ -93,13 +93,16 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
         *[is_missing(F.col(f)).alias(f"m_{f}") for f in FIELDS],
         *[strip_whitespace(F.col(f)).alias(f"s_{f}") for f in FIELDS],
     )
+    def whole(field: str) -> Column:
+        # a plain signed integer casts directly; only other texts (such as
+        # "12.000") reach the regular expression
+        text = F.col(f"s_{field}")
+        slow = F.when(text.rlike(INTEGER_PATTERN), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("long"))
+        return F.coalesce(text.try_cast("long"), slow)
+
     parsed = stripped.select(
         "*",
-        *[
-            F.when(F.col(f"s_{f}").rlike(INTEGER_PATTERN), F.regexp_extract(f"s_{f}", r"^([+-]?[0-9]+)", 1).try_cast("long")).alias(f"v_{f}")
-            for f in INTEGER_FIELDS
-        ],
-        *[F.col(f"s_{f}").rlike(FRACTION_PATTERN).alias(f"f_{f}") for f in INTEGER_FIELDS],
+        *[whole(f).alias(f"v_{f}") for f in INTEGER_FIELDS],
         F.when(F.col("s_Pct").rlike(FLOAT_PATTERN), F.col("s_Pct").try_cast("double")).alias("v_Pct"),
     )
 
@@ -114,7 +117,7 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
             return (
                 chain.when(missing, F.lit("not_finite"))
                 .when(value.isNotNull(), ok)
-                .when(F.col(f"f_{field}"), F.lit("fractional"))
+                .when(F.col(f"s_{field}").rlike(FRACTION_PATTERN), F.lit("fractional"))
                 .otherwise(F.lit("not_int"))
             )
         if field == "Make":
@@ -143,7 +146,23 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
         *base,
         *[F.col(f"c_{f}") for f in FIELDS],
         *[typed(f).alias(f"t_{f}") for f in FIELDS],
-        F.when(malformed, F.array(F.lit(MALFORMED_ERROR))).otherwise(F.array_compact(F.array(*tagged))).alias("errors"),
+        F.when(no_errors, F.array().cast("array<string>"))
+        .when(malformed, F.array(F.lit(MALFORMED_ERROR)))
+        .otherwise(F.array_compact(F.array(*tagged)))
+        .alias("errors"),
         no_errors.alias("valid"),
-        F.when(malformed, F.lit(MALFORMED_MESSAGE)).otherwise(F.concat_ws("; ", *readable)).alias("validation_errors"),
+        F.when(no_errors, F.lit(""))
+        .when(malformed, F.lit(MALFORMED_MESSAGE))
+        .otherwise(F.concat_ws("; ", *readable))
+        .alias("validation_errors"),
     )
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-element ``inline`` (a generator).
+
+    Catalyst pushes a filter beneath projections by copying their
+    expressions into it; for the gate that would run every parsing
+    expression twice.  A filter cannot be pushed beneath a generator, so
+    filtering a fenced frame on its verdict evaluates the parse once."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

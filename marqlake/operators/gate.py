@@ -62,7 +62,7 @@ def validate_feed_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def valid_rows(annotated: DataFrame) -> DataFrame:
     """The typed rows that pass the contract, in bronze layout plus lineage."""
-    return annotated.where("valid").select(
+    return contract.fence(annotated).where("valid").select(
         "file_id",
         "line_no",
         *[F.col(f"t_{f}").alias(f) for f in contract.FIELDS],
@@ -73,7 +73,7 @@ def valid_rows(annotated: DataFrame) -> DataFrame:
 
 def rejected_rows(annotated: DataFrame) -> DataFrame:
     """The rejected rows with their original text and readable reasons."""
-    return annotated.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+    return contract.fence(annotated).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
 def gate_run_summary(rows: DataFrame, files: DataFrame) -> DataFrame:

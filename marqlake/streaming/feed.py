@@ -192,7 +192,7 @@ def start_quality_metrics(landed: DataFrame, metrics_root: str, checkpoint: str)
     their rows in a versioned metrics table, so late files update the row of
     their own run date."""
     table = VersionedTable(metrics_root, METRICS)
-    rejects = annotate_landed(landed).where(~F.col("valid"))
+    rejects = contract.fence(annotate_landed(landed)).where(~F.col("valid"))
     running = gold.quality_metrics(rejects)
 
     def each(updated: DataFrame, epoch: int) -> None:
