@@ -60,6 +60,21 @@ def validate_feed_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def gated_columns(annotated: DataFrame) -> DataFrame:
+    """The columns both sides of the gate need: lineage, raw cells, typed
+    values, readable errors, run date, batch number and verdict."""
+    return annotated.select(
+        "file_id",
+        "line_no",
+        *contract.FIELDS,
+        *[f"t_{f}" for f in contract.FIELDS],
+        "validation_errors",
+        "ingestion_date",
+        "batch_id",
+        "valid",
+    )
+
+
 def valid_rows(annotated: DataFrame) -> DataFrame:
     """The typed rows that pass the contract, in bronze layout plus lineage."""
     return contract.fence(annotated).where("valid").select(

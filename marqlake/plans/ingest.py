@@ -32,7 +32,8 @@ class GateReport:
 
 def gate_and_write(rows: DataFrame, files: DataFrame, bronze_path: str, quarantine_path: str) -> GateReport:
     """Gate ``rows`` (joined to their ``files``) and append both sides."""
-    annotated = gate.annotated_rows(rows, files).persist(StorageLevel.MEMORY_AND_DISK)
+    # cache only what the two writes need, not the intermediate checks
+    annotated = gate.gated_columns(gate.annotated_rows(rows, files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = annotated.agg(F.count("*").alias("n"), F.count_if("valid").alias("v")).first()
         processed, valid = int(counts["n"]), int(counts["v"] or 0)

@@ -99,7 +99,7 @@ def _overwrite(df: DataFrame, path: str) -> None:
 def write_gated(annotated: DataFrame, bronze_path: str | None, quarantine_path: str, stream: str, epoch: int) -> dict:
     """Write one epoch's valid rows to bronze and rejects to the quarantine;
     returns the epoch's counts.  A side with no rows writes nothing."""
-    annotated = annotated.persist()
+    annotated = gate.gated_columns(annotated).persist()
     try:
         c = annotated.agg(F.count("*").alias("n"), F.count_if("valid").alias("v")).first()
         counts = {"epoch": epoch, "processed": int(c["n"]), "valid": int(c["v"] or 0)}
