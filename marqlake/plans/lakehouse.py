@@ -228,3 +228,30 @@ FROM s GROUP BY Year, Make
 GOLD_VIEW_SQL_SQL = """
 SELECT * FROM ({leaders}) WHERE year = {year} ORDER BY ranking, make
 """.replace("{leaders}", gold.MARKET_LEADERS_SQL)
+
+
+def write_mock_feed(spark: SparkSession, bronze: DataFrame, out: str, seed: int = 42, chaos: bool = True) -> str:
+    """Write seeded synthetic sales for every make and calendar period of
+    ``bronze`` as delivered CSV files (header ``Year,Month,Make,Quantity,Pct``),
+    with the two chaos rows per period when ``chaos`` is set."""
+    periods = bronze.where(F.col("Month").between(1, 12)).select("Year", "Month")
+    rows = synth.synth_sales(periods, bronze.select("Make"), seed).select(
+        *[F.col(c).cast("string").alias(c) for c in ("Year", "Month", "Make", "Quantity", "Pct")]
+    )
+    if chaos:
+        rows = rows.unionByName(synth.inject_faults(periods))
+    rows.write.option("header", True).csv(out)
+    return out
+
+
+def mock_feed_ingest(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The mock run with chaos: generate synthetic CSV deliveries, read them
+    back binding cells by header name, gate them into bronze and the
+    quarantine, and report processed, valid and quarantined rows per file."""
+    from marqlake.sources import csv_feed
+
+    run = session.run_dir(spark, "mock")
+    landing = write_mock_feed(spark, tables.bronze_history(spark, tables_dir), f"{run}/landing", seed)
+    rows, files = csv_feed.feed_tables(csv_feed.read_landed_csv(spark, landing))
+    ingest_plan.gate_and_write(rows, files, f"{run}/bronze", f"{run}/quarantine")
+    return gate.gate_run_summary(rows, files)
