@@ -255,3 +255,19 @@ def mock_feed_ingest(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     rows, files = csv_feed.feed_tables(csv_feed.read_landed_csv(spark, landing))
     ingest_plan.gate_and_write(rows, files, f"{run}/bronze", f"{run}/quarantine")
     return gate.gate_run_summary(rows, files)
+
+
+def export_lookup_store(
+    spark: SparkSession, tables_dir: str, capacity_units: float = 4000.0, share: float = 0.5
+) -> DataFrame:
+    """Upsert bronze into the lookup table (as the split does) and export it
+    into a key-value store at ``share`` of ``capacity_units`` writes per
+    second.  Without a store service this run writes a JSON-lines store in
+    its run folder and returns what the store holds."""
+    from marqlake.sources import kv_export
+
+    items = keyed.upsert_by_batch(tables.operational_items(spark, tables_dir), tables.bronze_history(spark, tables_dir))
+    store = session.run_dir(spark, "export") + "/store"
+    local = store.removeprefix("file:")
+    kv_export.export_items(items, kv_export.json_lines_store(local), capacity_units, share)
+    return spark.read.schema(tables.OPERATIONAL).json(store)
