@@ -256,3 +256,14 @@ SELECT 'make_errors', CAST(make_errors AS BIGINT) FROM t UNION ALL
 SELECT 'year_errors', CAST(year_errors AS BIGINT) FROM t UNION ALL
 SELECT 'month_errors', CAST(month_errors AS BIGINT) FROM t
 """.replace("{quality}", gold.QUALITY_METRICS_SQL)
+
+
+def concentration_series(silver: DataFrame, descending: bool = False) -> DataFrame:
+    """The HHI by year, in time order (newest first when ``descending``)."""
+    order = F.desc("year") if descending else F.asc("year")
+    return gold.brand_concentration(silver).orderBy(order)
+
+
+def quality_history(quarantine: DataFrame) -> DataFrame:
+    """Reject metrics per run date, newest first."""
+    return gold.quality_metrics(quarantine).orderBy(F.desc("ingestion_date"))

@@ -223,3 +223,16 @@ SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS day, CAST(COUNT(*) AS BI
        CAST(COUNT(*) FILTER (WHERE s.status = 404) AS BIGINT) AS not_found
 FROM lookup_requests r JOIN s USING (request_id) GROUP BY 1
 """.replace("{status}", LOOKUP_STATUS_SQL)
+
+
+def lookup(items: DataFrame, manufacturer: str, year_filter: str | None = None) -> DataFrame:
+    """One manufacturer's months in month order, optionally narrowed to
+    year_months starting with ``year_filter`` (a text prefix, so ``201``
+    matches a decade; an empty filter is ignored).  The equality and prefix
+    filters reach the Parquet scan, and the lookup table is sorted by key, so
+    row groups of other manufacturers are skipped.  No match gives an empty
+    frame."""
+    hit = items.where(F.col("manufacturer") == manufacturer)
+    if year_filter:
+        hit = hit.where(F.col("year_month").startswith(year_filter))
+    return hit.select(*ITEM_COLUMNS).orderBy("year_month")

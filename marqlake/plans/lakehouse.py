@@ -138,7 +138,7 @@ def expire_quarantine(
     """Retention: keep quarantine partitions newer than ``days`` before
     ``as_of``.  The kept partitions are written as a new version and the
     quarantine view is switched to it, so expired partitions leave the table
-    together with their files' reference; running it again keeps the same
+    and their files are no longer read; running it again keeps the same
     rows."""
     run = session.run_dir(spark, "expire")
     load_quarantine(spark, tables.quarantine_history(spark, tables_dir), run)

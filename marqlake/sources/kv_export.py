@@ -5,8 +5,8 @@ Every task writes its partition through a client the caller supplies
 ``close()``), in batches, throttled by a token bucket so that all writers
 together stay at ``share`` of the store's write capacity.  A write is a
 put by key, so a task retried after a lost executor rewrites the same keys
-with the same values.  The items are range-partitioned by key, so each
-writer covers a contiguous key range.
+with the same values.  Items are hashed to writers by manufacturer and
+sorted by key within each writer.
 """
 
 from __future__ import annotations
@@ -75,7 +75,9 @@ def export_items(
         finally:
             client.close()
 
-    items.repartitionByRange(writers, "manufacturer", "year_month").foreachPartition(write_partition)
+    items.repartition(writers, "manufacturer").sortWithinPartitions("manufacturer", "year_month").foreachPartition(
+        write_partition
+    )
 
 
 class JsonLinesStore:
@@ -86,7 +88,11 @@ class JsonLinesStore:
     def __init__(self, folder: str, partition: int):
         os.makedirs(folder, exist_ok=True)
         self.path = os.path.join(folder, f"part-{partition:05d}.jsonl")
-        self.handle = open(self.path + ".tmp", "w", encoding="utf-8")
+        context = TaskContext.get()
+        attempt = context.attemptNumber() if context else 0
+        # each attempt writes its own file; the last to finish replaces the part
+        self.staging = f"{self.path}.{attempt}.tmp"
+        self.handle = open(self.staging, "w", encoding="utf-8")
 
     def put_batch(self, items: list[dict]) -> None:
         for item in items:
@@ -94,7 +100,7 @@ class JsonLinesStore:
 
     def close(self) -> None:
         self.handle.close()
-        os.replace(self.path + ".tmp", self.path)
+        os.replace(self.staging, self.path)
 
 
 def json_lines_store(folder: str) -> Callable[[int], JsonLinesStore]:

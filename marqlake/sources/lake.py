@@ -80,9 +80,13 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 def write_lookup_table(items: DataFrame, path: str) -> None:
     """Write the keyed lookup table clustered by manufacturer and sorted by
     year_month inside each file, so a lookup by manufacturer (and a
-    year_month prefix) skips most row groups."""
+    year_month prefix) skips most row groups.
+
+    A manufacturer holds at most one key per calendar month, so hashing on
+    it cannot build a hot partition; unlike range partitioning it needs no
+    sampling pass over the (possibly expensive) input."""
     (
-        items.repartitionByRange("manufacturer", "year_month")
+        items.repartition("manufacturer")
         .sortWithinPartitions("manufacturer", "year_month")
         .write.mode("overwrite")
         .parquet(path)

@@ -62,7 +62,7 @@ def test_each_case_gets_its_errors_and_types(validated):
     assert got[99]["Year"] is None
 
 
-def test_reference_cases_give_expected_counts_and_buckets(spark, validated):
+def test_first_twelve_cases_give_expected_counts_and_buckets(spark, validated):
     feed, files, _ = validated
     first_twelve = feed.where(F.col("line_no") < 14)
     annotated = gate.annotated_rows(first_twelve, files)

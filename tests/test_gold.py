@@ -94,3 +94,21 @@ def test_top_k_reports_keep_ties_or_cut_them(silver):
     assert sorted(r["make"] for r in ties) == ["Alpha", "Beta"]
     top = market.year_leaders(silver, 2015, 1).collect()
     assert [r["make"] for r in top] == ["Alpha"]
+
+
+def test_single_lookup_uses_prefix_and_pushes_filters(spark, small_dir):
+    items = tables.operational_items(spark, small_dir)
+    name = items.select("manufacturer").first()["manufacturer"]
+    every = serving.lookup(items, name).collect()
+    decade = serving.lookup(items, name, "201").collect()
+    assert [r["year_month"] for r in every] == sorted(r["year_month"] for r in every)
+    assert all(r["year_month"].startswith("201") for r in decade)
+    assert len(decade) == sum(r["year_month"].startswith("201") for r in every)
+    assert serving.lookup(items, name + " ").count() == 0
+    plan = serving.lookup(items, name, "201")._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(year_month,201)" in plan
+
+
+def test_series_orders(spark, silver):
+    years = [r["year"] for r in market.concentration_series(silver, descending=True).collect()]
+    assert years == [2016, 2015, 2014]
