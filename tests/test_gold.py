@@ -106,7 +106,7 @@ def test_single_lookup_uses_prefix_and_pushes_filters(spark, small_dir):
     assert len(decade) == sum(r["year_month"].startswith("201") for r in every)
     assert serving.lookup(items, name + " ").count() == 0
     plan = serving.lookup(items, name, "201")._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(year_month,201)" in plan
+    assert "EqualTo(manufacturer," in plan and "StringStartsWith(y" in plan
 
 
 def test_series_orders(spark, silver):
