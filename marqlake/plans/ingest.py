@@ -1,17 +1,16 @@
 """Batch ingest: gate delivered feed rows into bronze and the quarantine.
 
-The rows are annotated once and persisted; one aggregate gives the counts,
-and each non-empty side is appended to its folder partitioned by run date.
-A side with no rows writes nothing.  Persisted blocks lost with an executor
-are recomputed from the source, so a lost executor costs time, not rows.
+Each side is gated from the source and appended to its folder partitioned
+by run date, and the write counts its rows.  A side with no rows writes
+nothing.  The writes go through Spark's committer, so a task lost with an
+executor is re-run without leaving partial files behind.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marqlake import session
@@ -30,20 +29,26 @@ class GateReport:
     quarantine_path: str
 
 
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Append ``df`` partitioned by run date and return the rows written,
+    counted while writing; an empty side writes nothing."""
+    if df.isEmpty():
+        return 0
+    observed = Observation()
+    lake.append_partitioned(df.observe(observed, F.count(F.lit(1)).alias("rows")), path, "ingestion_date")
+    return int(observed.get["rows"])
+
+
 def gate_and_write(rows: DataFrame, files: DataFrame, bronze_path: str, quarantine_path: str) -> GateReport:
-    """Gate ``rows`` (joined to their ``files``) and append both sides."""
-    # cache only what the two writes need, not the intermediate checks
-    annotated = gate.gated_columns(gate.annotated_rows(rows, files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = annotated.agg(F.count("*").alias("n"), F.count_if("valid").alias("v")).first()
-        processed, valid = int(counts["n"]), int(counts["v"] or 0)
-        if valid:
-            lake.append_partitioned(gate.valid_rows(annotated), bronze_path, "ingestion_date")
-        if processed - valid:
-            lake.append_partitioned(gate.rejected_rows(annotated), quarantine_path, "ingestion_date")
-    finally:
-        annotated.unpersist()
-    return GateReport(processed, valid, processed - valid, bronze_path, quarantine_path)
+    """Gate ``rows`` (joined to their ``files``) and append both sides.
+
+    Each side is one scan of the source: gating is cheap next to holding
+    the whole annotated feed in executor storage, and the rows of each side
+    are counted by the write itself."""
+    annotated = gate.annotated_rows(rows, files)
+    valid = _write_counted(gate.valid_rows(annotated), bronze_path)
+    quarantined = _write_counted(gate.rejected_rows(annotated), quarantine_path)
+    return GateReport(valid + quarantined, valid, quarantined, bronze_path, quarantine_path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
