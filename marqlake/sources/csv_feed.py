@@ -32,7 +32,24 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_id`` is a hash of the file's path, ``landed_at`` its modification
     time and ``source`` the name's prefix before ``_sales_``."""
-    files = spark.read.text(path, wholetext=True).select(
+    return parse_landed_csv(spark.read.text(path, wholetext=True))
+
+
+def read_landed_csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 50) -> DataFrame:
+    """The same landing records as a stream: each CSV file that lands under
+    ``path`` is read once, oldest first."""
+    raw = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", "false")
+        .text(path, wholetext=True)
+    )
+    return parse_landed_csv(raw)
+
+
+def parse_landed_csv(raw: DataFrame) -> DataFrame:
+    """Parse whole-file text rows (``value`` plus the file's ``_metadata``)
+    into landing records."""
+    files = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.split("value", r"\r?\n", -1).alias("lines"),

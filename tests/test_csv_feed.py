@@ -57,3 +57,21 @@ def test_landed_csv_goes_through_the_gate(spark):
         "Quantity:missing",
         "Pct:missing",
     ]
+
+
+def test_csv_files_gated_as_they_land_equal_batch(spark):
+    from conftest import canon
+    from marqlake.streaming import feed as feed_stream
+
+    landing = _land(spark)
+    run = session.run_dir(spark, "test-csv-stream")
+    query = feed_stream.start_ingest(
+        csv_feed.read_landed_csv_stream(spark, landing), f"{run}/bronze", f"{run}/quarantine", f"{run}/ckpt"
+    )
+    query.awaitTermination()
+    rows, files = csv_feed.feed_tables(csv_feed.read_landed_csv(spark, landing))
+    annotated = gate.annotated_rows(rows, files)
+    assert canon(feed_stream.read_lake_bronze(spark, f"{run}/bronze").collect()) == canon(gate.valid_rows(annotated).collect())
+    assert canon(feed_stream.read_lake_quarantine(spark, f"{run}/quarantine").collect()) == canon(
+        gate.rejected_rows(annotated).collect()
+    )
