@@ -44,18 +44,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Raises when it is unset: a machine-local fallback would break on a
-    cluster, so the caller must configure it.
-    """
+    """The cluster-wide scratch folder: ``spark.checkpoint.dir``, else the
+    session's checkpoint folder, else a folder inside the warehouse
+    (``spark.sql.warehouse.dir``), which a cluster also keeps on shared
+    storage."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        folder = warehouse.rstrip("/") + "/marqlake-scratch"
     return folder.rstrip("/")
 
 
