@@ -63,8 +63,3 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/marqlake-runs/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/marqlake-checkpoints")
