@@ -66,15 +66,24 @@ FROM (SELECT DISTINCT * FROM operational_items) GROUP BY 1, 2
 
 def brand_kpi_labels(items: DataFrame) -> DataFrame:
     """Display labels: units with thousands separators, share with two
-    decimals (half to even) and a percent sign."""
-    k = brand_kpis(items)
-    return k.select(
-        "manufacturer",
-        F.format_number("total_units", 0).alias("units_label"),
-        F.when(
-            F.col("avg_share").isNotNull(), F.format_string("%.2f%%", F.bround("avg_share", 2))
-        ).alias("share_label"),
-        "best_month",
+    decimals (half to even) and a percent sign.
+
+    The share is averaged as an exact decimal here, so a mean that lies on a
+    rounding tie (such as 0.935) is labelled the same whatever order the
+    rows are summed in."""
+    exact_share = F.avg(F.col("Pct").cast("decimal(30,10)"))
+    labels = items.groupBy("manufacturer").agg(exact_share.alias("exact_share"))
+    return (
+        brand_kpis(items)
+        .join(labels, "manufacturer")
+        .select(
+            "manufacturer",
+            F.format_number("total_units", 0).alias("units_label"),
+            F.when(
+                F.col("exact_share").isNotNull(), F.format_string("%.2f%%", F.bround("exact_share", 2).cast("double"))
+            ).alias("share_label"),
+            "best_month",
+        )
     )
 
 

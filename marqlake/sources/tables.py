@@ -123,9 +123,8 @@ def quarantine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def operational_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed lookup table.  Rows that share a key are copies, so exact
-    duplicates are collapsed to keep one row per key."""
-    return read_table(spark, tables_dir, "operational_items").dropDuplicates()
+    """The keyed lookup table, one row per (manufacturer, year_month)."""
+    return read_table(spark, tables_dir, "operational_items")
 
 
 def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
