@@ -95,10 +95,13 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
     )
     def whole(field: str) -> Column:
         # a plain signed integer casts directly; only other texts (such as
-        # "12.000") reach the regular expression
+        # "12.000") reach the regular expression.  The cast itself trims
+        # control characters, so it is used only on text that starts with a
+        # sign or digit and ends with a digit.
         text = F.col(f"s_{field}")
+        plain = F.substring(text, 1, 1).isin(list("+-0123456789")) & F.substring(text, -1, 1).isin(list("0123456789"))
         slow = F.when(text.rlike(INTEGER_PATTERN), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("long"))
-        return F.coalesce(text.try_cast("long"), slow)
+        return F.coalesce(F.when(plain, text.try_cast("long")), slow)
 
     parsed = stripped.select(
         "*",
