@@ -122,3 +122,20 @@ def test_versioned_table_reads_latest_committed(spark):
     table.write(two, 1)
     assert table.latest_before(spark, 1).first()["Quantity"] == 1
     assert table.latest_before(spark).first()["Quantity"] == 2
+
+
+def test_stream_reject_metrics_equal_batch(spark, small_dir):
+    run = session.run_dir(spark, "test-stream-metrics")
+    _land_in_two_halves(
+        _landed(spark, small_dir),
+        "t",
+        f"{run}/landing",
+        lambda: feed_stream.start_quality_metrics(
+            feed_stream.read_landed(spark, f"{run}/landing"), f"{run}/metrics", f"{run}/ckpt"
+        ),
+    )
+    files = tables.feed_files(spark, small_dir)
+    rejects = gate.rejected_rows(gate.annotated_rows(tables.feed_rows(spark, small_dir), files))
+    assert canon(feed_stream.read_quality_metrics(spark, f"{run}/metrics").collect()) == canon(
+        gold.quality_metrics(rejects).collect()
+    )
