@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marqlake.llm import bpe, fingerprints, language, mixing, quality_model, quality_rules
+from marqlake.llm import bpe, fingerprints, language, mixing, personal_data, quality_model, quality_rules
 from marqlake.llm.line_dedup import LineIndex, drop_repeated_lines
 from marqlake.llm.near_duplicates import near_duplicates
+from marqlake.llm.passages import drop_repeated_passages
 from marqlake.session import run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -114,6 +115,27 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document; spans are kind:start:end."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.SpanScorer(docs)).drop("text")
+    kinds = list(personal_data.STRICT)
+
+    def listed(kind: str, added: bool) -> Column:
+        ends = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+        own = F.transform(F.col("strict")[kind], ends)
+        if added:
+            own = F.array_sort(F.concat(own, F.transform(F.filter("added", lambda s: s["kind"] == kind), ends)))
+        return F.transform(own, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.col("strict")[kind]).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(F.array_join(F.concat(*(listed(kind, False) for kind in kinds)), ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.concat(*(listed(kind, True) for kind in kinds)), ",").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the quality rules to every document, in the order that a sample favours."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
@@ -121,6 +143,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", quality_rules.judge(F.col("text"), rules).alias("v")).select("doc_id", "v.*")
 
 
+def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the 50-byte passages that an earlier document holds too; report what is left."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    kept = drop_repeated_passages(docs, run_dir(spark, "passages"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return kept.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language; a quarter of the ids is held out of the profiles."""
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
