@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marqlake.operators import keyed
 from marqlake.sources import tables
-from marqlake.streaming.versioned import VersionedTable
+from marqlake.streaming.versioned import VersionedTable, epoch_label, read_partials, write_partial
 
 MAKE_MONTH = T.StructType(
     [
@@ -56,18 +56,17 @@ def start_serving_refresh(
 
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        label = epoch_label(spark, epoch)
         batch = batch.persist()
         try:
             (
-                batch.withColumn("stream_batch", F.lit(f"{stream}-{epoch:012d}"))
+                batch.withColumn("stream_batch", F.lit(f"{stream}-{label}"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("Year", "stream_batch")
                 .parquet(silver_path)
             )
-            previous = table.latest_before(spark, epoch)
-            base = initial_items if previous is None else previous
-            table.write(keyed.upsert_by_batch(base, batch), epoch)
+            table.update(spark, label, lambda last: keyed.upsert_by_batch(initial_items if last is None else last, batch))
         finally:
             batch.unpersist()
 
@@ -83,40 +82,23 @@ def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 def start_monthly_trend(bronze: DataFrame, state_root: str, checkpoint: str) -> StreamingQuery:
-    """Maintain units per (year, month, make) with a streaming aggregation;
-    each epoch's updated keys replace their rows in a versioned table.  The
-    monthly trend (units and exact distinct makes per month) is an aggregate
-    of that table (``monthly_trend_from_state``)."""
-    table = VersionedTable(state_root, MAKE_MONTH)
-    running = bronze.groupBy(
-        F.col("Year").alias("year"), F.col("Month").alias("month"), F.col("Make").alias("make")
-    ).agg(F.sum("Quantity").alias("units"))
-    key = ["year", "month", "make"]
-
-    def each(updated: DataFrame, epoch: int) -> None:
-        previous = table.latest_before(updated.sparkSession, epoch)
-        merged = updated if previous is None else previous.join(updated, key, "left_anti").unionByName(updated)
-        table.write(merged, epoch)
+    """Write each epoch's units per (year, month, make).  The makes are kept, so
+    that ``monthly_trend_from_state`` can count them exactly."""
 
-    return (
-        running.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def each(batch: DataFrame, epoch: int) -> None:
+        keys = [F.col(c).alias(c.lower()) for c in ("Year", "Month", "Make")]
+        write_partial(batch.groupBy(*keys).agg(F.sum("Quantity").alias("units")), state_root, epoch)
+
+    return bronze.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def monthly_trend_from_state(spark: SparkSession, state_root: str) -> DataFrame:
-    state = VersionedTable(state_root, MAKE_MONTH).latest_before(spark)
-    if state is None:
-        state = spark.createDataFrame([], MAKE_MONTH)
-    return state.groupBy("year", "month").agg(
-        F.sum("units").alias("total_market_units"), F.count("make").alias("active_brands")
+    return read_partials(spark, state_root, MAKE_MONTH).groupBy("year", "month").agg(
+        F.sum("units").alias("total_market_units"), F.count_distinct("make").alias("active_brands")
     )
 
 
 def read_stream_lookup(spark: SparkSession, lookup_root: str) -> DataFrame:
     """The newest lookup table written by ``start_serving_refresh``."""
-    latest = VersionedTable(lookup_root, tables.OPERATIONAL).latest_before(spark)
+    latest = VersionedTable(lookup_root, tables.OPERATIONAL).latest(spark)
     return spark.createDataFrame([], tables.OPERATIONAL) if latest is None else latest

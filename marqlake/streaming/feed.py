@@ -29,7 +29,7 @@ from marqlake.functions import contract
 from marqlake.functions.keys import batch_id, utc_date_key
 from marqlake.operators import gate, gold, keyed
 from marqlake.sources import lake, tables
-from marqlake.streaming.versioned import VersionedTable
+from marqlake.streaming.versioned import VersionedTable, epoch_label, query_id, read_partials, write_partial
 
 log = logging.getLogger("marqlake.streaming")
 
@@ -121,7 +121,7 @@ def start_ingest(
     partitioned by ingestion_date; runs until the landed files are done."""
 
     def each(batch: DataFrame, epoch: int) -> None:
-        write_gated(batch, bronze_path, quarantine_path, stream, epoch)
+        write_gated(batch, bronze_path, quarantine_path, f"{stream}-{query_id(batch.sparkSession)}", epoch)
 
     return (
         annotate_landed(landed)
@@ -162,12 +162,11 @@ def start_operational(
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            write_gated(batch, None, quarantine_path, stream, epoch)
-            previous = table.latest_before(spark, epoch)
-            base = initial if previous is None else previous
+            write_gated(batch, None, quarantine_path, f"{stream}-{query_id(batch.sparkSession)}", epoch)
             valid = gate.valid_rows(batch)
             files = batch.select("file_id", "landed_at").distinct()
-            table.write(keyed.delivery_state(base, valid, files), epoch)
+            merge = lambda last: keyed.delivery_state(initial if last is None else last, valid, files)
+            table.update(spark, epoch_label(spark, epoch), merge)
         finally:
             batch.unpersist()
 
@@ -182,38 +181,27 @@ def start_operational(
 
 def read_lookup_state(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The newest lookup table written by ``start_operational``."""
-    latest = VersionedTable(table_root, DELIVERY_STATE).latest_before(spark)
+    latest = VersionedTable(table_root, DELIVERY_STATE).latest(spark)
     return None if latest is None else latest.select(*keyed.ITEM_COLUMNS)
 
 
 def start_quality_metrics(landed: DataFrame, metrics_root: str, checkpoint: str) -> StreamingQuery:
-    """Running reject metrics per ingestion date.  A streaming aggregation
-    keeps the counts in the state store; every epoch's updated dates replace
-    their rows in a versioned metrics table, so late files update the row of
-    their own run date."""
-    table = VersionedTable(metrics_root, METRICS)
-    rejects = contract.fence(annotate_landed(landed)).where(~F.col("valid"))
-    running = gold.quality_metrics(rejects)
-
-    def each(updated: DataFrame, epoch: int) -> None:
-        previous = table.latest_before(updated.sparkSession, epoch)
-        merged = updated if previous is None else previous.join(updated, "ingestion_date", "left_anti").unionByName(updated)
-        table.write(merged, epoch)
+    """Reject metrics per ingestion date.  Each epoch writes those of its own
+    files, so late files count for their own run date."""
 
-    return (
-        running.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def each(batch: DataFrame, epoch: int) -> None:
+        write_partial(gold.quality_metrics(contract.fence(batch).where("not valid")), metrics_root, epoch)
+
+    return annotate_landed(landed).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start()
 
 
 def start_quarantine(landed: DataFrame, quarantine_path: str, checkpoint: str, stream: str = "quarantine") -> StreamingQuery:
     """Write the rejects of landing files to the quarantine as they land."""
 
     def each(batch: DataFrame, epoch: int) -> None:
-        write_gated(batch, None, quarantine_path, stream, epoch)
+        write_gated(batch, None, quarantine_path, f"{stream}-{query_id(batch.sparkSession)}", epoch)
 
     return (
         annotate_landed(landed)
@@ -225,6 +213,6 @@ def start_quarantine(landed: DataFrame, quarantine_path: str, checkpoint: str, s
 
 
 def read_quality_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
-    """The newest metrics written by ``start_quality_metrics``."""
-    latest = VersionedTable(metrics_root, METRICS).latest_before(spark)
-    return spark.createDataFrame([], METRICS) if latest is None else latest
+    """The metrics written by ``start_quality_metrics``, added up."""
+    counts = [f.name for f in METRICS.fields if f.name != "ingestion_date"]
+    return read_partials(spark, metrics_root, METRICS).groupBy("ingestion_date").agg(*(F.sum(c).alias(c) for c in counts))

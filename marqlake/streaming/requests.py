@@ -1,13 +1,9 @@
 """Structured Streaming over the HTTP request log: lookups per manufacturer
 per hour.
 
-Some requests are logged days late.  The aggregation keeps an event-time
-watermark that trails the newest request by ``allowed_lateness`` (longer
-than the log's lateness), so late requests still count in their own hour,
-while hours older than the watermark leave the state store and state stays
-bounded.  In update mode each epoch emits the full counts of the hours it
-changed; they replace those rows in a versioned table, which makes replays
-harmless.
+Some requests are logged days late, and a backlog can be read in any order.
+Each epoch therefore writes only the counts of its own requests, and reading
+adds them up, so a request counts in its own hour however late it comes.
 """
 
 from __future__ import annotations
@@ -18,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marqlake.sources import tables
-from marqlake.streaming.versioned import VersionedTable
+from marqlake.streaming.versioned import read_partials, write_partial
 
 HOURLY = T.StructType(
     [
@@ -38,35 +34,16 @@ def read_request_stream(spark: SparkSession, log_dir: str, max_files_per_trigger
     )
 
 
-def start_lookup_counts(
-    requests: DataFrame, counts_root: str, checkpoint: str, allowed_lateness: str = "7 days"
-) -> StreamingQuery:
-    table = VersionedTable(counts_root, HOURLY)
-    hourly = (
-        requests.withWatermark("requested_at", allowed_lateness)
-        .groupBy(F.window("requested_at", "1 hour").alias("w"), "manufacturer")
-        .agg(F.count("*").alias("requests"))
-        .select(F.col("w.start").alias("hour"), "manufacturer", "requests")
-    )
-    key = ["hour", "manufacturer"]
-
-    def each(updated: DataFrame, epoch: int) -> None:
-        previous = table.latest_before(updated.sparkSession, epoch)
-        merged = updated if previous is None else previous.join(updated, key, "left_anti").unionByName(updated)
-        table.write(merged, epoch)
+def start_lookup_counts(requests: DataFrame, counts_root: str, checkpoint: str) -> StreamingQuery:
+    def each(batch: DataFrame, epoch: int) -> None:
+        hour = F.window("requested_at", "1 hour")["start"].alias("hour")
+        write_partial(batch.groupBy(hour, "manufacturer").agg(F.count("*").alias("requests")), counts_root, epoch)
 
-    return (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return requests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_lookup_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    latest = VersionedTable(counts_root, HOURLY).latest_before(spark)
-    return spark.createDataFrame([], HOURLY) if latest is None else latest
+    return read_partials(spark, counts_root, HOURLY).groupBy("hour", "manufacturer").agg(F.sum("requests").alias("requests"))
 
 
 LOOKUP_COUNTS_SQL = """

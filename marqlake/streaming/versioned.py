@@ -1,18 +1,45 @@
-"""A table kept as one complete version per streaming epoch.
+"""What streaming jobs write, safe against replayed epochs and new checkpoints.
 
-Micro-batch ``n`` reads the newest committed version older than ``n``,
-merges its own rows and writes version ``n``.  If the epoch is replayed
-after a failure, it reads the same older version and overwrites version
-``n`` with the same rows, so replays never double-apply a batch.  A version
-is committed once Spark's ``_SUCCESS`` marker is present.
+An epoch's number is unique only within its checkpoint, so everything that an
+epoch writes is named by ``epoch_label``: the query's id, which the checkpoint
+keeps, and the epoch.  A replayed epoch finds its own label and overwrites the
+same rows; a new checkpoint never meets old labels.
+
+* Sums are kept as partial results, one folder for each epoch, and added up on
+  read.  Nothing is held as state, and no row can come too late.
+* ``VersionedTable`` keeps a keyed table as complete versions, each merged from
+  the one before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-EPOCH_DIGITS = 12
+
+def query_id(spark: SparkSession) -> str:
+    """The id of the streaming query whose epoch is being written."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual"
+
+
+def epoch_label(spark: SparkSession, epoch: int) -> str:
+    return f"{query_id(spark)}.{epoch:012d}"
+
+
+def write_partial(df: DataFrame, root: str, epoch: int) -> None:
+    """Write one epoch's partial results."""
+    df.write.mode("overwrite").parquet(f"{root}/part={epoch_label(df.sparkSession, epoch)}")
+
+
+def read_partials(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The partial results of all epochs, to be added up."""
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    with_part = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+    return spark.read.schema(with_part).parquet(root).drop("part")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,33 +49,37 @@ def _fs(spark: SparkSession, path: str):
 
 
 class VersionedTable:
+    """Complete versions in folders ``version=<number>.<label>``.  A version
+    counts once Spark's ``_SUCCESS`` marker is there."""
+
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def path(self, epoch: int) -> str:
-        return f"{self.root}/epoch={epoch:0{EPOCH_DIGITS}d}"
-
-    def committed_epochs(self, spark: SparkSession) -> list[int]:
+    def _committed(self, spark: SparkSession) -> list[tuple[int, str]]:
         root, fs = _fs(spark, self.root)
         if not fs.exists(root):
             return []
-        jvm = spark.sparkContext._jvm
-        epochs = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("epoch="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    epochs.append(int(name.split("=", 1)[1]))
-        return sorted(epochs)
-
-    def latest_before(self, spark: SparkSession, epoch: int | None = None) -> DataFrame | None:
-        """The newest committed version older than ``epoch`` (or the newest
-        of all), or None when there is none."""
-        older = [e for e in self.committed_epochs(spark) if epoch is None or e < epoch]
-        if not older:
-            return None
-        return spark.read.schema(self.schema).parquet(self.path(older[-1]))
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(epoch))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        names = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("version=")]
+        found = (p.getName().removeprefix("version=").split(".", 1) for p in names if fs.exists(path(p, "_SUCCESS")))
+        return sorted((int(number), label) for number, label in found)
+
+    def _read(self, spark: SparkSession, version: tuple[int, str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self._path(*version))
+
+    def _path(self, number: int, label: str) -> str:
+        return f"{self.root}/version={number:012d}.{label}"
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The newest version, or None when there is none."""
+        versions = self._committed(spark)
+        return self._read(spark, versions[-1]) if versions else None
+
+    def update(self, spark: SparkSession, label: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Write the version of the epoch with this label: ``merge`` gets the
+        version before it, which for a replay is the one it got the first time."""
+        versions = self._committed(spark)
+        number = next((n for n, own in versions if own == label), versions[-1][0] + 1 if versions else 0)
+        earlier = [v for v in versions if v[0] < number]
+        merge(self._read(spark, earlier[-1]) if earlier else None).write.mode("overwrite").parquet(self._path(number, label))

@@ -37,10 +37,8 @@ def spark():
         "marqlake-tests",
         master="local[4]",
         shuffle_partitions=8,
-        conf={"spark.driver.memory": "4g"},
+        conf={"spark.driver.memory": "4g", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")},
     )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -112,16 +112,52 @@ def test_request_counts_cover_late_rows(spark, small_dir):
     assert canon(request_stream.read_lookup_counts(spark, f"{run}/counts").collect()) == canon(want.collect())
 
 
-def test_versioned_table_reads_latest_committed(spark):
-    root = session.run_dir(spark, "test-versions")
-    table = VersionedTable(root, tables.OPERATIONAL)
-    assert table.latest_before(spark) is None
-    one = spark.createDataFrame([("A", "2020-01", 1, None, 1)], tables.OPERATIONAL)
-    two = spark.createDataFrame([("A", "2020-01", 2, None, 2)], tables.OPERATIONAL)
-    table.write(one, 0)
-    table.write(two, 1)
-    assert table.latest_before(spark, 1).first()["Quantity"] == 1
-    assert table.latest_before(spark).first()["Quantity"] == 2
+def test_request_counts_do_not_depend_on_file_order_or_checkpoint(spark, small_dir):
+    run = session.run_dir(spark, "test-stream-backlog")
+    requests = tables.lookup_requests(spark, small_dir)
+    requests.repartition(60).write.parquet(f"{run}/log")  # a backlog of 60 files of mixed times
+
+    def start(log, checkpoint):
+        stream = request_stream.read_request_stream(spark, f"{run}/{log}")
+        request_stream.start_lookup_counts(stream, f"{run}/counts", f"{run}/{checkpoint}").awaitTermination()
+
+    start("log", "one")
+    assert request_stream.read_lookup_counts(spark, f"{run}/counts").agg(F.sum("requests")).first()[0] == requests.count()
+    requests.write.parquet(f"{run}/more")
+    start("more", "two")
+    assert request_stream.read_lookup_counts(spark, f"{run}/counts").agg(F.sum("requests")).first()[0] == 2 * requests.count()
+
+
+def test_new_checkpoint_keeps_earlier_rows(spark, small_dir):
+    run = session.run_dir(spark, "test-stream-checkpoints")
+    landed = _landed(spark, small_dir).drop("t")
+    bronze = tables.bronze_history(spark, small_dir)
+    initial = tables.operational_items(spark, small_dir)
+    for k in range(2):
+        landed.where(F.col("file_id") % 2 == k).write.parquet(f"{run}/landing{k}")
+        stream = feed_stream.read_landed(spark, f"{run}/landing{k}")
+        feed_stream.start_ingest(stream, f"{run}/bronze", f"{run}/quarantine", f"{run}/gate{k}").awaitTermination()
+        bronze.where(F.col("batch_id") % 2 == k).write.parquet(f"{run}/batches{k}")
+        stream = bronze_stream.read_bronze_stream(spark, f"{run}/batches{k}")
+        bronze_stream.start_serving_refresh(stream, initial, f"{run}/silver", f"{run}/lookup", f"{run}/refresh{k}").awaitTermination()
+    valid = gate.valid_rows(gate.annotated_rows(tables.feed_rows(spark, small_dir), tables.feed_files(spark, small_dir)))
+    assert canon(feed_stream.read_lake_bronze(spark, f"{run}/bronze").collect()) == canon(valid.collect())
+    assert canon(bronze_stream.read_stream_silver(spark, f"{run}/silver").collect()) == canon(bronze.collect())
+    want = keyed.upsert_by_batch(initial, bronze)
+    assert canon(bronze_stream.read_stream_lookup(spark, f"{run}/lookup").collect()) == canon(want.collect())
+
+
+def test_versioned_table_repeats_a_replayed_epoch(spark):
+    table = VersionedTable(session.run_dir(spark, "test-versions"), tables.OPERATIONAL)
+    assert table.latest(spark) is None
+
+    def add(last):
+        before = 0 if last is None else last.first()["Quantity"]
+        return spark.createDataFrame([("A", "2020-01", before + 1, None, 1)], tables.OPERATIONAL)
+
+    for label in ("a.0", "a.1", "a.1", "b.0"):  # a.1 is replayed, then a new checkpoint starts
+        table.update(spark, label, add)
+    assert table.latest(spark).first()["Quantity"] == 3
 
 
 def test_stream_reject_metrics_equal_batch(spark, small_dir):
