@@ -56,11 +56,6 @@ def year_growth_ranking(silver: DataFrame, year: int = 2023, n: int = 20) -> Dat
     )
 
 
-YEAR_GROWTH_RANKING_SQL = """
-SELECT * FROM ({growth}) WHERE year = {year} ORDER BY yoy_growth_pct DESC NULLS LAST, make LIMIT {n}
-""".replace("{growth}", gold.YOY_GROWTH_SQL)
-
-
 def growth_leaders_by_year(silver: DataFrame, n: int = 10) -> DataFrame:
     """The n fastest-growing makes of every year, with their position."""
     order = Window.partitionBy("year").orderBy(F.desc_nulls_last("yoy_growth_pct"), "make")
@@ -72,14 +67,6 @@ def growth_leaders_by_year(silver: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-GROWTH_LEADERS_BY_YEAR_SQL = """
-SELECT year, position, make, total_units, prev_year_units, yoy_growth_pct FROM (
-  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY yoy_growth_pct DESC NULLS LAST, make) AS BIGINT)
-         AS position
-  FROM ({growth})) WHERE position <= {n}
-""".replace("{growth}", gold.YOY_GROWTH_SQL)
-
-
 def top_emerging(silver: DataFrame, year: int = 2023, cutoff: int = 2015, n: int = 8) -> DataFrame:
     """A year's biggest emerging makes by units."""
     return (
@@ -90,11 +77,6 @@ def top_emerging(silver: DataFrame, year: int = 2023, cutoff: int = 2015, n: int
     )
 
 
-TOP_EMERGING_SQL = """
-SELECT * FROM ({emerging}) WHERE year = {year} ORDER BY total_units DESC, make LIMIT {n}
-""".replace("{emerging}", gold.EMERGING_BRANDS_SQL)
-
-
 def recent_trend(silver: DataFrame, n: int = 24) -> DataFrame:
     """The latest n months that have data, newest first."""
     return gold.monthly_trend(silver).orderBy(F.desc("year"), F.desc("month")).limit(n)
@@ -135,13 +117,6 @@ def concentration_bands(silver: DataFrame) -> DataFrame:
     return gold.brand_concentration(silver).select("year", "hhi_index", band.alias("band"))
 
 
-CONCENTRATION_BANDS_SQL = """
-SELECT year, hhi_index, CASE WHEN hhi_index < 1500 THEN 'competitive' WHEN hhi_index <= 2500 THEN 'moderate'
-                             WHEN hhi_index > 2500 THEN 'concentrated' END AS band
-FROM ({hhi})
-""".replace("{hhi}", gold.BRAND_CONCENTRATION_SQL)
-
-
 def concentration_change(silver: DataFrame) -> DataFrame:
     """Year-over-year change of the HHI and of the number of makes."""
     cur = gold.brand_concentration(silver).select("year", "hhi_index", "total_brands")
@@ -160,14 +135,6 @@ def concentration_change(silver: DataFrame) -> DataFrame:
     )
 
 
-CONCENTRATION_CHANGE_SQL = """
-WITH h AS ({hhi})
-SELECT c.year, c.hhi_index, c.total_brands, p.hhi_index AS prev_hhi_index,
-       ROUND(c.hhi_index - p.hhi_index, 2) AS hhi_change, c.total_brands - p.total_brands AS brands_change
-FROM h c LEFT JOIN h p ON c.year = p.year + 1
-""".replace("{hhi}", gold.BRAND_CONCENTRATION_SQL)
-
-
 def yearly_market_share(silver: DataFrame) -> DataFrame:
     """Each make's true share of its year's units."""
     yearly = gold.yearly_units(silver)
@@ -245,25 +212,12 @@ def error_summary(quarantine: DataFrame) -> DataFrame:
     return totals.unpivot([], list(ERROR_TYPES), "error_type", "count")
 
 
-ERROR_SUMMARY_SQL = """
-WITH q AS ({quality}), t AS (
-  SELECT COALESCE(SUM(rejected_count), 0) AS rejected_count, COALESCE(SUM(quantity_errors), 0) AS quantity_errors,
-         COALESCE(SUM(make_errors), 0) AS make_errors, COALESCE(SUM(year_errors), 0) AS year_errors,
-         COALESCE(SUM(month_errors), 0) AS month_errors FROM q)
-SELECT 'rejected_count' AS error_type, CAST(rejected_count AS BIGINT) AS count FROM t UNION ALL
-SELECT 'quantity_errors', CAST(quantity_errors AS BIGINT) FROM t UNION ALL
-SELECT 'make_errors', CAST(make_errors AS BIGINT) FROM t UNION ALL
-SELECT 'year_errors', CAST(year_errors AS BIGINT) FROM t UNION ALL
-SELECT 'month_errors', CAST(month_errors AS BIGINT) FROM t
-""".replace("{quality}", gold.QUALITY_METRICS_SQL)
-
-
-def concentration_series(silver: DataFrame, descending: bool = False) -> DataFrame:
-    """The HHI by year, in time order (newest first when ``descending``)."""
-    order = F.desc("year") if descending else F.asc("year")
+def concentration_series(silver: DataFrame, ascending: bool = False) -> DataFrame:
+    """The HHI by year, newest first (oldest first when ``ascending``)."""
+    order = F.asc("year") if ascending else F.desc("year")
     return gold.brand_concentration(silver).orderBy(order)
 
 
-def quality_history(quarantine: DataFrame) -> DataFrame:
+def reject_history(quarantine: DataFrame) -> DataFrame:
     """Reject metrics per run date, newest first."""
     return gold.quality_metrics(quarantine).orderBy(F.desc("ingestion_date"))

@@ -21,8 +21,9 @@ ITEM_COLUMNS = ["manufacturer", "year_month", "Quantity", "Pct"]
 
 
 def manufacturer_list(items: DataFrame) -> DataFrame:
-    """Distinct manufacturers with the number of months each has."""
-    return items.groupBy("manufacturer").agg(F.count_distinct("year_month").alias("months"))
+    """Distinct manufacturers in order, with the number of months each has."""
+    counts = items.groupBy("manufacturer").agg(F.count_distinct("year_month").alias("months"))
+    return counts.orderBy("manufacturer")
 
 
 MANUFACTURER_LIST_SQL = """

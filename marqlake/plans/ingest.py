@@ -8,6 +8,7 @@ executor is re-run without leaving partial files behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,26 +30,28 @@ class GateReport:
     quarantine_path: str
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
-    """Append ``df`` partitioned by run date and return the rows written,
-    counted while writing; an empty side writes nothing."""
-    if df.isEmpty():
-        return 0
-    observed = Observation()
-    lake.append_partitioned(df.observe(observed, F.count(F.lit(1)).alias("rows")), path, "ingestion_date")
-    return int(observed.get["rows"])
+def _write_side(annotated: DataFrame, side: Callable[[DataFrame], DataFrame], path: str) -> tuple[int, int] | None:
+    """Append one side partitioned by run date.  The same pass counts all rows
+    and the valid ones, before they are told apart.  A side without rows writes
+    nothing and counts nothing."""
+    if side(annotated).isEmpty():
+        return None
+    seen = Observation()
+    counts = F.count(F.lit(1)).alias("processed"), F.count_if("valid").alias("valid")
+    lake.append_partitioned(side(annotated.observe(seen, *counts)), path, "ingestion_date")
+    return int(seen.get["processed"]), int(seen.get["valid"])
 
 
 def gate_and_write(rows: DataFrame, files: DataFrame, bronze_path: str, quarantine_path: str) -> GateReport:
     """Gate ``rows`` (joined to their ``files``) and append both sides.
 
-    Each side is one scan of the source: gating is cheap next to holding
-    the whole annotated feed in executor storage, and the rows of each side
-    are counted by the write itself."""
+    Writing the valid rows counts the rejects too, so a clean feed is gated once."""
     annotated = gate.annotated_rows(rows, files)
-    valid = _write_counted(gate.valid_rows(annotated), bronze_path)
-    quarantined = _write_counted(gate.rejected_rows(annotated), quarantine_path)
-    return GateReport(valid + quarantined, valid, quarantined, bronze_path, quarantine_path)
+    counts = _write_side(annotated, gate.valid_rows, bronze_path)
+    if counts is None or counts[0] > counts[1]:
+        counts = _write_side(annotated, gate.rejected_rows, quarantine_path) or (0, 0)
+    processed, valid = counts
+    return GateReport(processed, valid, processed - valid, bronze_path, quarantine_path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,24 +33,26 @@ class SplitResult:
     lookup_path: str
 
 
+def publish_silver(spark: SparkSession, bronze: DataFrame, out_dir: str) -> tuple[str, DataFrame]:
+    """Replace silver by all of bronze, partitioned by ``Year``; returns the
+    version's table name and the rows as written."""
+    silver_dir = catalog.new_version(f"{out_dir}/silver")
+    bronze.select(*BRONZE_COLUMNS).hint("rebalance", "Year").write.partitionBy("Year").parquet(silver_dir)
+    version = catalog.publish_version(spark, SILVER_TABLE, silver_dir, tables.BRONZE, "Year")
+    return version, spark.read.schema(tables.BRONZE).parquet(silver_dir)
+
+
 def split(spark: SparkSession, bronze: DataFrame, existing: DataFrame, out_dir: str) -> SplitResult:
     """The split: one bronze scan feeds both outputs.
 
-    Silver is replaced in full, partitioned by ``Year``, and published under
-    ``silver``; the lookup table is upserted (greatest (batch_id, Quantity,
-    Pct) per key, no key deleted) and written clustered by manufacturer and
-    sorted by year_month.  Bronze is persisted so it is scanned once.
-    """
-    cached = bronze.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver_dir = catalog.new_version(f"{out_dir}/silver")
-        cached.hint("rebalance", "Year").write.mode("overwrite").partitionBy("Year").parquet(silver_dir)
-        version = catalog.publish_version(spark, SILVER_TABLE, silver_dir, tables.BRONZE, "Year")
-        lookup_dir = catalog.new_version(f"{out_dir}/lookup")
-        lake.write_lookup_table(keyed.upsert_by_batch(existing, cached), lookup_dir)
-        catalog.publish_version(spark, LOOKUP_TABLE, lookup_dir, tables.OPERATIONAL)
-    finally:
-        cached.unpersist()
+    Silver is replaced in full and published under ``silver``.  The lookup table
+    is upserted from the written silver, of which it needs a few columns only
+    (greatest (batch_id, Quantity, Pct) per key, no key deleted), and written
+    clustered by manufacturer and sorted by year_month."""
+    version, silver = publish_silver(spark, bronze, out_dir)
+    lookup_dir = catalog.new_version(f"{out_dir}/lookup")
+    lake.write_lookup_table(keyed.upsert_by_batch(existing, silver), lookup_dir)
+    catalog.publish_version(spark, LOOKUP_TABLE, lookup_dir, tables.OPERATIONAL)
     return SplitResult(version, lookup_dir)
 
 
@@ -92,21 +94,25 @@ def load_feed_to_operational(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lookup(spark, out)
 
 
-def publish_views(spark: SparkSession, silver: DataFrame, quarantine: DataFrame, cutoff: int = 2015) -> DataFrame:
-    """Register the six gold views under their fixed names, replacing older
-    ones; returns (view_name, rows) per view, computed lazily."""
+def publish_views(spark: SparkSession, cutoff: int = 2015) -> DataFrame:
+    """Create or replace the six gold views in the catalog, over the published
+    silver and quarantine tables; returns (view_name, rows) per view.
+
+    The views follow these tables: after the next split or ingest, every session
+    of the catalog reads the new rows through them."""
     counts = []
-    for name, view in gold.gold_views(silver, quarantine, cutoff).items():
-        view.createOrReplaceTempView(name)
+    for name, definition in gold.view_definitions(SILVER_TABLE, QUARANTINE_TABLE, cutoff).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {definition}")
         counts.append(spark.table(name).agg(F.count("*").alias("rows")).select(F.lit(name).alias("view_name"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def publish_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish_views(spark, tables.bronze_history(spark, tables_dir), tables.quarantine_history(spark, tables_dir))
+    """Publish silver, the quarantine and the six gold views over them."""
+    run = session.run_dir(spark, "publish")
+    publish_silver(spark, tables.bronze_history(spark, tables_dir), run)
+    load_quarantine(spark, tables.quarantine_history(spark, tables_dir), run)
+    return publish_views(spark)
 
 
 def load_quarantine(spark: SparkSession, quarantine: DataFrame, out_dir: str) -> str:
@@ -135,18 +141,19 @@ def expire(quarantine: DataFrame, as_of: date, days: int) -> DataFrame:
 def expire_quarantine(
     spark: SparkSession, tables_dir: str, as_of: date = date(2024, 12, 31), days: int = 30
 ) -> DataFrame:
-    """Retention: keep quarantine partitions newer than ``days`` before
-    ``as_of``.  The kept partitions are written as a new version and the
-    quarantine view is switched to it, so expired partitions leave the table
-    and their files are no longer read; running it again keeps the same
-    rows."""
-    run = session.run_dir(spark, "expire")
-    load_quarantine(spark, tables.quarantine_history(spark, tables_dir), run)
-    kept = expire(spark.table(QUARANTINE_TABLE), as_of, days)
-    out = catalog.new_version(f"{run}/quarantine_kept")
-    kept.hint("rebalance", "ingestion_date").write.partitionBy("ingestion_date").parquet(out)
-    catalog.publish_version(spark, "quarantine_current", out, tables.QUARANTINE, "ingestion_date")
-    return spark.table("quarantine_current")
+    """Retention: drop the quarantine partitions that are ``days`` or more older
+    than ``as_of``, with their files; the others stay as they are.
+
+    The job works on the quarantine table that it has loaded into its own run
+    folder, so the files it deletes are files it has written itself."""
+    path = load_quarantine(spark, tables.quarantine_history(spark, tables_dir), session.run_dir(spark, "expire"))
+    run_dates = spark.table(QUARANTINE_TABLE).select("ingestion_date").distinct()
+    kept = expire(run_dates, as_of, days)
+    for row in run_dates.subtract(kept).collect():  # one row for each run date
+        spark.sql(f"ALTER TABLE {QUARANTINE_TABLE} DROP IF EXISTS PARTITION (ingestion_date = '{row.ingestion_date}')")
+        lake.delete_folder(spark, f"{path}/ingestion_date={row.ingestion_date}")
+    spark.catalog.refreshTable(QUARANTINE_TABLE)
+    return spark.table(QUARANTINE_TABLE)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +167,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = tables.quarantine_history(spark, tables_dir)
     load_quarantine(spark, history, run)
     catalog.recover_partitions(spark, QUARANTINE_TABLE)
-    publish_views(spark, spark.table(SILVER_TABLE), spark.table(QUARANTINE_TABLE))
+    publish_views(spark)
     return spark.table("gold_market_leaders")
 
 
@@ -168,8 +175,7 @@ def gold_view_sql(spark: SparkSession, tables_dir: str, year: int = 2023) -> Dat
     """Ad hoc SQL over silver and the gold views.  Silver is a table
     partitioned by Year, so a year filter in the query prunes partitions;
     the example asks for one year's leaders with a bound parameter."""
-    split(spark, tables.bronze_history(spark, tables_dir), tables.operational_items(spark, tables_dir), session.run_dir(spark, "sql"))
-    publish_views(spark, spark.table(SILVER_TABLE), tables.quarantine_history(spark, tables_dir))
+    publish_gold_views(spark, tables_dir)
     return run_sql(
         spark,
         "SELECT year, make, total_units, total_market_share, ranking FROM gold_market_leaders "
@@ -194,18 +200,6 @@ def synth_sales(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     return rows
 
 
-PUBLISH_GOLD_VIEWS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS view_name, CAST(COUNT(*) AS BIGINT) AS rows FROM ({sql})"
-    for name, sql in [
-        ("gold_market_leaders", gold.MARKET_LEADERS_SQL),
-        ("gold_yoy_growth", gold.YOY_GROWTH_SQL),
-        ("gold_monthly_trend", gold.MONTHLY_TREND_SQL),
-        ("gold_brand_concentration", gold.BRAND_CONCENTRATION_SQL),
-        ("gold_emerging_brands", gold.EMERGING_BRANDS_SQL.format(cutoff=2015)),
-        ("gold_quality_metrics", gold.QUALITY_METRICS_SQL),
-    ]
-)
-
 REGISTER_QUARANTINE_PARTITIONS_SQL = """
 SELECT ingestion_date, CAST(COUNT(*) AS BIGINT) AS rows FROM quarantine_history GROUP BY 1
 """
@@ -255,19 +249,3 @@ def mock_feed_ingest(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     rows, files = csv_feed.feed_tables(csv_feed.read_landed_csv(spark, landing))
     ingest_plan.gate_and_write(rows, files, f"{run}/bronze", f"{run}/quarantine")
     return gate.gate_run_summary(rows, files)
-
-
-def export_lookup_store(
-    spark: SparkSession, tables_dir: str, capacity_units: float = 4000.0, share: float = 0.5
-) -> DataFrame:
-    """Upsert bronze into the lookup table (as the split does) and export it
-    into a key-value store at ``share`` of ``capacity_units`` writes per
-    second.  Without a store service this run writes a JSON-lines store in
-    its run folder and returns what the store holds."""
-    from marqlake.sources import kv_export
-
-    items = keyed.upsert_by_batch(tables.operational_items(spark, tables_dir), tables.bronze_history(spark, tables_dir))
-    store = session.run_dir(spark, "export") + "/store"
-    local = store.removeprefix("file:")
-    kv_export.export_items(items, kv_export.json_lines_store(local), capacity_units, share)
-    return spark.read.schema(tables.OPERATIONAL).json(store)

@@ -196,6 +196,15 @@ def watchlist_trend(spark: SparkSession, tables_dir: str, n: int = 300) -> DataF
     return watchlists.watchlist_trend(tables.watchlists(spark, tables_dir), _silver(spark, tables_dir), n)
 
 
+# saved queries
+def concentration_series(spark: SparkSession, tables_dir: str, ascending: bool = False) -> DataFrame:
+    return market.concentration_series(_silver(spark, tables_dir), ascending)
+
+
+def reject_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.reject_history(tables.quarantine_history(spark, tables_dir))
+
+
 # approximate aggregates
 def approx_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_monthly_trend(_silver(spark, tables_dir))

@@ -1,8 +1,8 @@
 """Export the keyed lookup table into an outside key-value store.
 
 Every task writes its partition through a client the caller supplies
-(``open_client(partition_id) -> client`` with ``put_batch(items)`` and
-``close()``), in batches, throttled by a token bucket so that all writers
+(``open_client(partition_id) -> client`` with ``put_batch(items)``,
+``commit()`` after the last batch, and ``close()``), in batches, slowed down so that all writers
 together stay at ``share`` of the store's write capacity.  A write is a
 put by key, so a task retried after a lost executor rewrites the same keys
 with the same values.  Items are hashed to writers by manufacturer and
@@ -11,8 +11,6 @@ sorted by key within each writer.
 
 from __future__ import annotations
 
-import json
-import os
 import time
 from collections.abc import Callable, Iterable, Iterator
 
@@ -20,25 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 
 
-class TokenBucket:
-    """Allows ``rate`` units per second on average, bursting to ``burst``."""
+class RateLimiter:
+    """Allows ``rate`` units per second on average.  A batch of any size goes at
+    once if earlier ones are paid for; the next one waits until it is."""
 
-    def __init__(self, rate: float, burst: float | None = None, clock: Callable[[], float] = time.monotonic):
-        self.rate = rate
-        self.capacity = burst if burst is not None else max(rate, 1.0)
-        self.tokens = self.capacity
-        self.clock = clock
-        self.last = clock()
+    def __init__(self, rate: float, clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep):
+        self.rate, self.clock, self.sleep = rate, clock, sleep
+        self.free_at = clock()
 
-    def take(self, units: float, sleep: Callable[[float], None] = time.sleep) -> None:
-        while True:
-            now = self.clock()
-            self.tokens = min(self.capacity, self.tokens + (now - self.last) * self.rate)
-            self.last = now
-            if self.tokens >= units:
-                self.tokens -= units
-                return
-            sleep((units - self.tokens) / self.rate)
+    def take(self, units: float) -> None:
+        wait = self.free_at - self.clock()
+        if wait > 0:
+            self.sleep(wait)
+        self.free_at = max(self.free_at, self.clock()) + units / self.rate
 
 
 def _batches(rows: Iterable[Row], size: int) -> Iterator[list[dict]]:
@@ -67,44 +59,15 @@ def export_items(
     def write_partition(rows: Iterable[Row]) -> None:
         context = TaskContext.get()
         client = open_client(context.partitionId() if context else 0)
-        bucket = TokenBucket(per_writer)
+        limiter = RateLimiter(per_writer)
         try:
             for batch in _batches(rows, batch_size):
-                bucket.take(len(batch))
+                limiter.take(len(batch))
                 client.put_batch(batch)
+            client.commit()
         finally:
             client.close()
 
     items.repartition(writers, "manufacturer").sortWithinPartitions("manufacturer", "year_month").foreachPartition(
         write_partition
     )
-
-
-class JsonLinesStore:
-    """A key-value store kept as JSON-lines files in a folder, one file per
-    writer; a rewrite of a partition replaces its file.  For local runs and
-    tests, where no store service is available."""
-
-    def __init__(self, folder: str, partition: int):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{partition:05d}.jsonl")
-        context = TaskContext.get()
-        attempt = context.attemptNumber() if context else 0
-        # each attempt writes its own file; the last to finish replaces the part
-        self.staging = f"{self.path}.{attempt}.tmp"
-        self.handle = open(self.staging, "w", encoding="utf-8")
-
-    def put_batch(self, items: list[dict]) -> None:
-        for item in items:
-            self.handle.write(json.dumps(item) + "\n")
-
-    def close(self) -> None:
-        self.handle.close()
-        os.replace(self.staging, self.path)
-
-
-def json_lines_store(folder: str) -> Callable[[int], JsonLinesStore]:
-    def open_client(partition: int) -> JsonLinesStore:
-        return JsonLinesStore(folder, partition)
-
-    return open_client

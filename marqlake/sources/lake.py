@@ -63,20 +63,6 @@ def append_partitioned(df: DataFrame, path: str, column: str) -> None:
     df.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are.
-
-    A re-run of the same input rewrites the same partitions, so replays never
-    duplicate rows."""
-    (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
 def write_lookup_table(items: DataFrame, path: str) -> None:
     """Write the keyed lookup table clustered by manufacturer and sorted by
     year_month inside each file, so a lookup by manufacturer (and a
@@ -91,3 +77,9 @@ def write_lookup_table(items: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .parquet(path)
     )
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

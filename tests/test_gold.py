@@ -110,5 +110,5 @@ def test_single_lookup_uses_prefix_and_pushes_filters(spark, small_dir):
 
 
 def test_series_orders(spark, silver):
-    years = [r["year"] for r in market.concentration_series(silver, descending=True).collect()]
+    years = [r["year"] for r in market.concentration_series(silver).collect()]
     assert years == [2016, 2015, 2014]

@@ -8,9 +8,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, canon, close, duck
 from marqlake import session
-from marqlake.operators import gate, keyed
+from marqlake.operators import gate, gold, keyed
 from marqlake.plans import ingest, lakehouse
 from marqlake.sources import catalog, tables
 
@@ -85,11 +85,27 @@ def test_expiry_keeps_recent_partitions_and_is_repeatable(spark, small_dir):
     assert again.count() == kept.count()
 
 
-def test_publish_replaces_the_six_views(spark, small_dir):
+def test_published_views_follow_the_tables(spark, small_dir):
+    bronze, quarantine = tables.bronze_history(spark, small_dir), tables.quarantine_history(spark, small_dir)
     counts = {r["view_name"]: r["rows"] for r in lakehouse.publish_gold_views(spark, small_dir).collect()}
-    assert len(counts) == 6
-    assert_same_rows(lakehouse.publish_gold_views(spark, small_dir), duck(small_dir), lakehouse.PUBLISH_GOLD_VIEWS_SQL)
-    assert spark.table("gold_market_leaders").count() == counts["gold_market_leaders"]
+    want = gold.gold_views(bronze, quarantine)
+    assert counts == {name: view.count() for name, view in want.items()}
+    added = spark.createDataFrame([(2026, 1, "New make", 5, None, "20260101", 99)], tables.BRONZE)
+    more = bronze.unionByName(added)
+    lakehouse.split(spark, more, tables.operational_items(spark, small_dir), session.run_dir(spark, "s4"))
+    other = spark.newSession()
+    for name, view in gold.gold_views(more, quarantine).items():
+        got = other.table(name)
+        assert got.columns == view.columns
+        pairs = zip(canon(got.collect()), canon(view.collect()), strict=True)
+        assert all(close(a, b) for a, b in pairs), name
+
+
+def test_expiry_deletes_its_files(spark, small_dir):
+    kept = {f.split("ingestion_date=")[1][:8] for f in lakehouse.expire_quarantine(spark, small_dir).inputFiles()}
+    folder = lakehouse.expire_quarantine(spark, small_dir).inputFiles()[0].split("/ingestion_date=")[0]
+    left = {r["ingestion_date"] for r in spark.read.schema(tables.QUARANTINE).parquet(folder).select("ingestion_date").distinct().collect()}
+    assert left == kept and min(left) > "20241201"
 
 
 def test_daily_refresh_republishes_leaders(spark, small_dir):
