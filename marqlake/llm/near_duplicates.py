@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marqlake.llm.graph import connected_components
+from marqlake.llm.membership import maybe_in
 from marqlake.llm.textarrays import TextSlice, ascii_lower, mix64, shingles, slices, words
 
 BANDS, ROWS = 40, 5  # two sets with a similarity of 0.8 miss each other once in 10 million
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, folder: str, words: int = 5, percent: int =
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part.first : part.first + len(found)], pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
 
     wanted = pairs.select(F.col("node").alias("doc_id")).union(pairs.select("centre")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").where(maybe_in(F.col("doc_id"), wanted)).join(wanted, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(to_sets, "node long, shingles array<long>"), "sets")
     other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
     links = pairs.join(sets, "node").join(other, "centre").where(_confirm(percent)("shingles", "others"))
