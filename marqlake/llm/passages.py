@@ -8,13 +8,17 @@ documents can have something in common:
    smallest among all 16-byte substrings.  Equal strings have equal anchors.
 2. Anchors meet by hash.  Where the whole surroundings of an anchor equal those
    in an earlier document, all of them are repeats.
-3. Surroundings that share an anchor but differ are suffix-sorted together,
-   one copy of each, which shows the strings that they have in common.
+3. Where surroundings differ, their strings are taken in runs of neighbouring
+   starts.  A run is of interest only if the bytes that all its strings have in
+   common occur in another document too, and equal runs need one copy only.
+   What is left is suffix-sorted together, which shows the common strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from marqlake.llm.textarrays import TextSlice, mix64, prefix_hashes, slices, spa
 
 ANCHOR_BYTES = 16
 SORTED_BYTES = 1 << 20  # about how much text is suffix-sorted at once
+RUN = 12  # neighbouring starts in a run
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -77,19 +82,41 @@ def _all_anchors(docs: DataFrame, length: int) -> DataFrame:
 def _surroundings(length: int):
     """Cut the surroundings of the given anchor positions out of the texts."""
 
-    @F.arrow_udf("array<struct<start: int, bytes: binary>>")
+    @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         out = []
         for text, at in zip(texts, places):
             data = text.as_py().encode()
-            starts = [max(0, p - length + ANCHOR_BYTES) for p in at.as_py()]
-            out.append([{"start": s, "bytes": data[s : p + length]} for s, p in zip(starts, at.as_py())])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("bytes", pa.binary())])))
+            out.append([data[max(0, p - length + ANCHOR_BYTES) : p + length] for p in at.as_py()])
+        return pa.array(out, pa.list_(pa.binary()))
 
     return cut
 
 
-def _repeats(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
+def _runs(rows: list[tuple[int, int, bytes]], length: int, ranges: list, pieces: list) -> None:
+    """Sort out the surroundings (doc_id, anchor position, bytes) of one anchor:
+    ``ranges`` gets what certainly repeats, ``pieces`` what is to be sorted."""
+    cores: dict[tuple[int, bytes], dict[tuple[int, bytes], list[tuple[int, int]]]] = {}
+    for doc_id, at, data in rows:
+        begin = max(0, at - length + ANCHOR_BYTES)
+        for low in range(at - length + ANCHOR_BYTES, at + 1, RUN):
+            high = min(low + RUN - 1, at)  # the last start of the run
+            start, last = max(low, begin), min(high, begin + len(data) - length)
+            if start <= last:
+                core = low - at, data[high - begin : low + length - begin]
+                piece = start - at, data[start - begin : last + length - begin]
+                cores.setdefault(core, {}).setdefault(piece, []).append((doc_id, start))
+    for found in cores.values():
+        firsts = []
+        for (_, data), holders in found.items():
+            first = min(holders)
+            ranges += [(doc_id, start, start + len(data)) for doc_id, start in holders if doc_id > first[0]]
+            firsts.append((*first, data))
+        if len({doc_id for doc_id, _, _ in firsts}) > 1:
+            pieces += firsts
+
+
+def _repeats(ids: np.ndarray, starts: np.ndarray, pieces: Sequence[bytes], length: int) -> Iterator[tuple[int, int, int]]:
     """(doc_id, start, end) of repeated strings in pieces of documents, joined
     where they overlap in one piece."""
     sizes = np.array([len(x) + 1 for x in pieces])
@@ -118,23 +145,23 @@ def _repeats(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: i
 
 def _sort_shard(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in the order of their anchors; an anchor is never divided."""
-        anchor, ids, starts, pieces, size = None, [], [], [], 0
+        """Rows come in the order of their anchors."""
+        ranges, pieces = [], []
 
         def sort() -> pa.RecordBatch:
-            rows = list(_repeats(np.array(ids), np.array(starts), pieces, length)) if pieces else []
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "end"])
-
-        for batch in batches:
-            for a, doc_id, start, piece in zip(*(column.to_pylist() for column in batch.columns)):
-                if a != anchor and size > SORTED_BYTES:
-                    yield sort()
-                    ids, starts, pieces, size = [], [], [], 0
-                anchor = a
-                ids.append(doc_id)
-                starts.append(start)
-                pieces.append(piece)
-                size += len(piece)
+            if pieces:
+                ids, starts, data = zip(*pieces)
+                ranges.extend(_repeats(np.array(ids), np.array(starts), data, length))
+            columns = [pa.array([r[k] for r in ranges], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))]
+            ranges.clear()
+            pieces.clear()
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end"])
+
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, same_anchor in groupby(rows, key=itemgetter(0)):
+            _runs([row[1:] for row in same_anchor], length, ranges, pieces)
+            if len(pieces) * length > SORTED_BYTES:
+                yield sort()
         yield sort()
 
     return run
@@ -158,8 +185,9 @@ def repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFra
     start = F.greatest(F.col("at") - (length - ANCHOR_BYTES), F.lit(0)).alias("start")
     copied = met.where("copy").select("doc_id", start, (F.col("at") + length).alias("end"))
     places = met.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
-    cut = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places.anchor", _surroundings(length)("text", "places.at").alias("piece"))
-    pieces = cut.select("doc_id", F.inline(F.arrays_zip("anchor", "piece"))).select("anchor", "doc_id", "piece.start", "piece.bytes")
+    cut = docs.select("doc_id", "text").join(places, "doc_id")
+    cut = cut.select("doc_id", "places.anchor", "places.at", _surroundings(length)("text", "places.at").alias("bytes"))
+    pieces = cut.select("doc_id", F.inline(F.arrays_zip("anchor", "at", "bytes"))).select("anchor", "doc_id", "at", "bytes")
     dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
     return copied.union(dealt.mapInArrow(_sort_shard(length), "doc_id long, start int, end int"))
 
