@@ -18,6 +18,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -161,7 +162,7 @@ def encode(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Col
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
-    return to_ids(text)
+    return to_ids.asNondeterministic()(text)  # else each use of the column would run it again
 
 
 def decode(ids: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
@@ -170,6 +171,8 @@ def decode(ids: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Colu
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
         codec = _codec(ranks.value, pattern)
-        return pa.array([codec.decode(x.as_py() or []) for x in lists], pa.binary())
+        lists = pc.fill_null(lists, [])
+        ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(lists).to_numpy())
+        return pa.array([codec.decode(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
 
     return to_bytes(ids)

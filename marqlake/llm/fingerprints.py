@@ -79,7 +79,7 @@ def fingerprint(text: Column) -> Column:
     def digest(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in digests(texts)], pa.binary())
 
-    return digest(text)
+    return digest.asNondeterministic()(text)  # else each use of the column would run it again
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -97,4 +97,5 @@ def predict(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Colu
     if not langs:
         return nothing
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    nearest = nearest.asNondeterministic()  # else each use of the column would run it again
     return F.when(has_letter, nearest(F.lower(text))).otherwise(nothing)
