@@ -172,7 +172,7 @@ def decode(ids: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Colu
     def to_bytes(lists: pa.Array) -> pa.Array:
         codec = _codec(ranks.value, pattern)
         lists = pc.fill_null(lists, [])
-        ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(lists).to_numpy())
-        return pa.array([codec.decode(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
+        return pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
 
     return to_bytes(ids)
