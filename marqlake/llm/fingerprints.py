@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +93,29 @@ def likeness(a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
+def packed(text: Column) -> Column:
+    """Texts as compressed binary (null stays null), for a shuffle that has to
+    carry them whole."""
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress(x.as_py()) if x.is_valid else None for x in texts.cast(pa.binary())], pa.binary())
+
+    return pack.asNondeterministic()(text)
+
+
+def unpacked(data: Column) -> Column:
+    """The texts that ``packed`` compressed."""
+
+    @F.arrow_udf("string")
+    def unpack(column: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        return pa.array([decompress(x.as_py()).decode() if x.is_valid else None for x in column], pa.string())
+
+    return unpack.asNondeterministic()(data)
+
+
 def with_next(df: DataFrame, key: str, columns: dict[str, str], ranges: int) -> DataFrame:
     """Add the given columns of the next row in descending order of ``key``
     (after the last row: the first), under the new names.

@@ -39,10 +39,11 @@ def fingerprint_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The copy's second half is replaced by the beginning of the next document
     in descending order of doc_id."""
-    docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, tables_dir).select("doc_id", fingerprints.packed(text).alias("text"), fingerprints.fingerprint(text).alias("fingerprint"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = fingerprints.with_next(docs, "doc_id", {"next_text": "text", "next_fingerprint": "fingerprint"}, ranges)
+    docs = docs.withColumns({name: fingerprints.unpacked(F.col(name)) for name in ("text", "next_text")})
     n = F.char_length("text").cast("long")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (n - half).cast("int")), F.substring("next_text", F.lit(1), half))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import base64
 import os
+import hashlib
 import random
 import re
 
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from llm_texts import prose
-from marqlake.llm import bpe, fingerprints, language, mixing, personal_data, quality_model, quality_rules
+from marqlake.llm import bpe, fingerprints, language, mixing, personal_data, quality_model, quality_rules, queries
 from marqlake.llm.cuckoo import CuckooFilter
 from marqlake.llm.line_dedup import LineIndex, drop_repeated_lines
 from marqlake.llm.near_duplicates import near_duplicates
@@ -41,6 +42,17 @@ def test_fingerprints_tell_edits_from_other_texts(corpus):
     assert all(1 >= x > far[k] >= 0 for k, x in by_id(near, "near").items())
 
 
+def test_rewritten_copies_end_with_the_next_text(spark, corpus, folder):
+    texts = ["", None, "odd", "\u00e9" * 9, prose(1, 50), LONG, "same", "same"]
+    corpus(texts).write.parquet(f"{folder}/documents.parquet")
+    found = by_id(queries.fingerprint_stability(spark, folder), "n_chars", "edited_sha256", "near_edited")
+    for k, text in enumerate(t or "" for t in texts):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + (texts[k - 1] or "")[:half]
+        assert found[k][:2] == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert edited != text or found[k][2] == 1
+
+
 def test_near_duplicates_equal_brute_force(corpus, folder):
     rng = random.Random(5)
     texts = [prose(k, 120) for k in range(12)]
