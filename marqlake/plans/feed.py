@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marqlake.operators import gate, gold
-from marqlake.sources import tables
+from marqlake.sources import csv_feed, tables
 
 
 def validate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +42,8 @@ def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate.resent_files(tables.feed_rows(spark, tables_dir), tables.feed_files(spark, tables_dir))
+
+
+def csv_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows of all delivered CSV lines."""
+    return csv_feed.feed_rows_of(tables.csv_lines(spark, tables_dir))

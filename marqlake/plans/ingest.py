@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marqlake import session
 from marqlake.operators import gate
-from marqlake.sources import lake, tables
+from marqlake.sources import csv_feed, lake, tables
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,44 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_quarantine(spark, report.quarantine_path)
 
 
+GATED_FILES = "file_id long, processed long, valid long, quarantined long, units long"
+
+
+def ingest_new(spark: SparkSession, files: DataFrame, lines: DataFrame, lake_dir: str) -> DataFrame:
+    """Gate the CSV files that no run has gated and append their rows to the
+    lake; returns one row of counts per new file.
+
+    Gated files are recorded in the lake once both sides are written.  A run that
+    follows an interrupted one leaves out what the lake already holds of a file."""
+    runs = f"{lake_dir}/gated_files"
+    known = spark.read.schema(GATED_FILES).parquet(f"{runs}/*") if lake.path_exists(spark, runs) else spark.createDataFrame([], GATED_FILES)
+    new = files.where("gated_at is null").join(known, "file_id", "left_anti")
+    lines = lines.join(new.select("file_id"), "file_id", "left_semi")
+    headers = csv_feed.headers_of(lines).select("file_id", csv_feed.header_text(F.col("names")).alias("header"))
+    new = new.join(headers, "file_id", "left").withColumn("source", F.lit(None).cast("string"))
+    annotated = gate.annotated_rows(csv_feed.feed_rows_of(lines), new)
+    key = ["ingestion_date", "file_id"]
+    ids = gate.file_facts(new).select(*key)
+
+    bronze, quarantine = f"{lake_dir}/bronze", f"{lake_dir}/quarantine"
+    for side, read, path in ((gate.valid_rows, read_bronze, bronze), (gate.rejected_rows, read_quarantine, quarantine)):
+        held = read(spark, path).join(ids, key, "left_semi").select(*key).distinct()
+        lake.append_partitioned(side(annotated).join(held, key, "left_anti"), path, "ingestion_date")
+
+    valid = read_bronze(spark, bronze).join(ids, key, "left_semi").groupBy("file_id").agg(F.count("*").alias("valid"), F.sum("Quantity").alias("units"))
+    rejected = read_quarantine(spark, quarantine).join(ids, key, "left_semi").groupBy("file_id").agg(F.count("*").alias("quarantined"))
+    counts = ids.select("file_id").join(valid, "file_id", "left").join(rejected, "file_id", "left").na.fill(0)
+    run = session.new_folder(runs)
+    counts.select("file_id", (F.col("valid") + F.col("quarantined")).alias("processed"), "valid", "quarantined", "units").write.parquet(run)
+    return spark.read.schema(GATED_FILES).parquet(run)
+
+
+def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly ingest of the delivered CSV files into a lake of its own."""
+    files, lines = tables.csv_files(spark, tables_dir), tables.csv_lines(spark, tables_dir)
+    return ingest_new(spark, files, lines, session.run_dir(spark, "new-files"))
+
+
 def _log(spark: SparkSession, label: str, report: GateReport) -> None:
     logger = spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("marqlake")
     logger.info(

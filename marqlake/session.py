@@ -63,3 +63,7 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/marqlake-runs/{label}-{uuid.uuid4().hex[:12]}"
 
+
+def new_folder(parent: str) -> str:
+    """A new, unique folder path under a given one."""
+    return f"{parent}/{uuid.uuid4().hex[:12]}"

@@ -1,30 +1,94 @@
-"""Delivered CSV files -> landing records (feed rows with their file's facts).
-
-Each delivered file is read whole (``wholetext``): a file's header and line
-numbers are facts of the file, and files are bounded deliveries, so the
-cluster parallelises over files.  Lines are parsed with ``from_csv`` (quotes
-and embedded commas handled), and cells are bound to the header by exact
-name, so a reordered header changes nothing and extra columns are ignored.
-A line whose cell count differs from its header's keeps its raw text as
-``bad_line``.  Blank lines are skipped.
+"""Delivered CSV text -> feed rows.
+
+A file's first line that is not blank is its header, and the cells of the later
+lines are bound to it by name, so a reordered header changes nothing and extra
+columns are ignored.  A file can have any number of columns.  A cell that opens
+with a quote runs to the next quote that is not doubled; other quotes are plain
+text.  A line with an open quote, or with more or fewer cells than its header,
+keeps its raw text as ``bad_line``.
+
+``feed_rows_of`` takes lines, so one large file is spread over many tasks.  The
+folder readers take each file whole (``wholetext``), which suits bounded
+deliveries and lets a stream find the header of every line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marqlake.functions import contract
 
-# Widest line parsed into cells; a longer line counts as malformed.
-MAX_CELLS = 64
-_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-_QUOTED = r'"([^"]|"")*"'
+# possessive, so that a long cell needs no deep stack
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_CELL = rf',({_QUOTED}[^,]*+|"[\s\S]*+|[^,]*+)'
 
 
-def _cell_count(line: F.Column) -> F.Column:
-    """Cells on a line: unquoted commas plus one."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
+def _clean(line: Column, first: Column) -> Column:
+    """The line without a byte order mark (a file's first line) and without a
+    carriage return at its end."""
+    return F.regexp_replace(F.when(first, F.regexp_replace(line, "^\ufeff", "")).otherwise(line), r"\r\z", "")
+
+
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t")) == ""
+
+
+def _cells(line: Column) -> Column:
+    """The raw cells of a line, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
+
+
+def _is_open(cell: Column) -> Column:
+    return cell.startswith('"') & ~cell.rlike("^" + _QUOTED)
+
+
+def _value(cell: Column) -> Column:
+    """A cell's text with its quotes resolved."""
+    parts = rf"^{_QUOTED}([\s\S]*)"
+    quoted = F.concat(F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"')), F.regexp_extract(cell, parts, 2))
+    return F.when(cell.rlike("^" + _QUOTED), quoted).otherwise(cell)
+
+
+def _layout(names: Column) -> Column:
+    """Where a header has each field: under its exact name, else in lower case; 0 is nowhere."""
+    places = [F.coalesce(F.nullif(F.array_position(names, f), F.lit(0)), F.array_position(names, f.lower())) for f in contract.FIELDS]
+    return F.struct(F.size(names).alias("size"), *(p.cast("int").alias(f) for p, f in zip(places, contract.FIELDS)))
+
+
+def _bound(rows: DataFrame) -> DataFrame:
+    """Replace ``line`` and ``layout`` by the five fields and ``bad_line``."""
+    rows = rows.withColumn("cells", _cells(F.col("line")))
+    rows = rows.withColumn("malformed", (F.size("cells") != F.col("layout.size")) | F.exists("cells", _is_open))
+    fields = {f: F.nullif(_value(F.get("cells", F.col("layout")[f] - 1)), F.lit("")) for f in contract.FIELDS}
+    fields = {f: F.when(~F.col("malformed"), value) for f, value in fields.items()}
+    rows = rows.withColumns({**fields, "bad_line": F.when(F.col("malformed"), F.col("line"))})
+    return rows.drop("line", "layout", "cells", "malformed")
+
+
+def _text_lines(lines: DataFrame) -> DataFrame:
+    """Lines (file_id, line_no, line) without blank ones."""
+    return lines.select("file_id", "line_no", _clean(F.col("line"), F.col("line_no") == 1).alias("line")).where(~_is_blank(F.col("line")))
+
+
+def headers_of(lines: DataFrame) -> DataFrame:
+    """One row per file with a line that is not blank: ``header_line`` (its
+    number) and ``names``."""
+    first = _text_lines(lines).groupBy("file_id").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    return first.select("file_id", F.col("first.line_no").alias("header_line"), F.transform(_cells(F.col("first.line")), _value).alias("names"))
+
+
+def feed_rows_of(lines: DataFrame) -> DataFrame:
+    """Feed rows of delivered lines (file_id, line_no, line)."""
+    headers = headers_of(lines).select("file_id", "header_line", _layout(F.col("names")).alias("layout"))
+    rows = _text_lines(lines).join(headers, "file_id").where("line_no > header_line").drop("header_line")
+    return _bound(rows).select("file_id", "line_no", *contract.FIELDS, "bad_line")
+
+
+def header_text(names: Column) -> Column:
+    """Parsed header names as a plain comma-separated header; a comma inside a
+    name becomes a space."""
+    return F.array_join(F.transform(names, lambda name: F.replace(name, F.lit(","), F.lit(" "))), ",")
 
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -49,43 +113,24 @@ def read_landed_csv_stream(spark: SparkSession, path: str, max_files_per_trigger
 def parse_landed_csv(raw: DataFrame) -> DataFrame:
     """Parse whole-file text rows (``value`` plus the file's ``_metadata``)
     into landing records."""
+    lines = F.transform(F.split("value", "\n", -1), lambda line, k: F.struct((k + 1).cast("long").alias("line_no"), _clean(line, k == 0).alias("line")))
     files = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.split("value", r"\r?\n", -1).alias("lines"),
+        F.filter(lines, lambda x: ~_is_blank(x["line"])).alias("lines"),
     )
-    numbered = files.select(
+    files = files.withColumn("names", F.transform(_cells(F.get("lines", F.lit(0))["line"]), _value))
+    files = files.withColumn("layout", _layout(F.col("names")))
+    rows = files.select(
         F.xxhash64("file_name").alias("file_id"),
         "file_name",
         "landed_at",
         F.regexp_extract(F.regexp_extract("file_name", r"([^/]*)$", 1), r"^([A-Za-z]+)_sales_", 1).alias("source"),
-        F.col("lines")[0].alias("header"),
-        F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"),
-    ).where(F.col("line") != "")
-    names = F.split("header", ",", -1)
-    cells = F.from_csv("line", _SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = numbered.select(
-        "*",
-        (F.col("pos") + 2).cast("long").alias("line_no"),
-        (_cell_count(F.col("line")) != F.size(names)).alias("malformed"),
-        cells.alias("cells"),
-    )
-    cell_list = F.array(*[F.col(f"cells.c{i}") for i in range(MAX_CELLS)])
-
-    def bound(field: str) -> F.Column:
-        idx = F.array_position(names, field)
-        return F.when(~F.col("malformed") & (idx > 0), F.element_at(cell_list, idx.cast("int")))
-
-    return parsed.select(
-        "file_id",
-        "line_no",
-        *[bound(f).alias(f) for f in contract.FIELDS],
-        F.when(F.col("malformed"), F.col("line")).alias("bad_line"),
-        "landed_at",
-        "header",
-        "source",
-        "file_name",
+        header_text(F.col("names")).alias("header"),
+        "layout",
+        F.inline(F.slice("lines", F.lit(2), F.greatest(F.size("lines") - 1, F.lit(0)))),
     )
+    return _bound(rows).select("file_id", "line_no", *contract.FIELDS, "bad_line", "landed_at", "header", "source", "file_name")
 
 
 def feed_tables(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -86,6 +86,23 @@ WATCHLISTS = T.StructType(
     ]
 )
 
+CSV_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("gated_at", T.TimestampType()),
+    ]
+)
+
+CSV_LINES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "feed_files": FEED_FILES,
     "feed_rows": FEED_ROWS,
@@ -94,6 +111,8 @@ SCHEMAS = {
     "operational_items": OPERATIONAL,
     "lookup_requests": LOOKUP_REQUESTS,
     "watchlists": WATCHLISTS,
+    "csv_files": CSV_FILES,
+    "csv_lines": CSV_LINES,
 }
 
 
@@ -133,3 +152,11 @@ def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "watchlists")
+
+
+def csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "csv_files")
+
+
+def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "csv_lines")

@@ -4,10 +4,15 @@ lines, blank lines.  The files are made up for the test."""
 from __future__ import annotations
 
 import os
+from itertools import groupby
+
+import pytest
 
 from marqlake import session
+from marqlake.functions import contract
 from marqlake.operators import gate
-from marqlake.sources import csv_feed
+from marqlake.plans import feed, ingest
+from marqlake.sources import csv_feed, tables
 
 FILES = {
     "hourly_sales_20250101_010203_1.csv": "Year,Month,Make,Quantity,Pct\n2016,1,Toyota,100,5.0\n\n2016,2,\"Kia, Ltd\",7,\n",
@@ -75,3 +80,81 @@ def test_csv_files_gated_as_they_land_equal_batch(spark):
     assert canon(feed_stream.read_lake_quarantine(spark, f"{run}/quarantine").collect()) == canon(
         gate.rejected_rows(annotated).collect()
     )
+
+
+def _split(line: str) -> tuple[list[str], bool]:
+    """Cells of a line, read character by character, and whether a quote stays open."""
+    cells, at, still_open = [], 0, False
+    while True:
+        cell = ""
+        if line[at : at + 1] == '"':
+            at, still_open = at + 1, True
+            while at < len(line):
+                if line[at] != '"':
+                    cell, at = cell + line[at], at + 1
+                elif line[at + 1 : at + 2] == '"':
+                    cell, at = cell + '"', at + 2
+                else:
+                    at, still_open = at + 1, False
+                    break
+        while at < len(line) and line[at] != ",":
+            cell, at = cell + line[at], at + 1
+        cells.append(cell)
+        if at == len(line):
+            return cells, still_open
+        at += 1
+
+
+def _plain_rows(lines) -> list[tuple]:
+    found = []
+    for file_id, own in groupby(sorted(lines), lambda row: row[0]):
+        names = None
+        for _, n, line in own:
+            line = line.removeprefix("\ufeff" if n == 1 else "").removesuffix("\r")
+            if not line.strip(" \t"):
+                continue
+            cells, still_open = _split(line)
+            if names is None:
+                names = cells
+            elif still_open or len(cells) != len(names):
+                found.append((file_id, n, *[None] * 5, line))
+            else:
+                at = [names.index(f) if f in names else names.index(f.lower()) if f.lower() in names else None for f in contract.FIELDS]
+                found.append((file_id, n, *[None if k is None else cells[k] or None for k in at], None))
+    return found
+
+
+# made-up lines with quotes in odd places
+LINES = [
+    (1, 1, "\ufeff \t"), (1, 2, '"Year",Month,"Ma""ke",Make,make,Quantity,Pct\r'), (1, 3, '1,2,"a,""b""" c"d,x"y,,3,\r'),
+    (1, 4, '1,2,3,"open,5,6,7'), (1, 5, '1,2,3,"open"",5,6,7'), (1, 6, "1,2"), (1, 7, ",,,,,,"), (1, 8, '1,2,3,"' + "long " * 50_000 + '",5,6,7'),
+    (2, 1, ",".join([*(f"c{k}" for k in range(70)), "Make"])), (2, 2, "," * 70 + "far"), (3, 1, "Year"), (4, 1, ""),
+]
+
+
+def test_odd_lines_equal_a_plain_parser(spark):
+    lines = spark.createDataFrame(LINES, "file_id long, line_no long, line string")
+    assert sorted(map(tuple, csv_feed.feed_rows_of(lines).collect()), key=repr) == sorted(_plain_rows(LINES), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_delivered_lines_equal_a_plain_parser(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    lines = [tuple(row) for row in tables.csv_lines(spark, tables_dir).collect()]
+    assert sorted(map(tuple, feed.csv_feed_rows(spark, tables_dir).collect()), key=repr) == sorted(_plain_rows(lines), key=repr)
+
+
+def test_only_new_files_are_gated(spark, small_dir):
+    files, lines = tables.csv_files(spark, small_dir), tables.csv_lines(spark, small_dir)
+    lake = session.run_dir(spark, "test-new-files")
+    some = files.where("file_id % 2 = 0")
+    first = ingest.ingest_new(spark, some, lines, lake).collect()
+    rest = ingest.ingest_new(spark, files, lines, lake).collect()
+    new = {row.file_id for row in files.where("gated_at is null").collect()}
+    assert first and rest and sorted(r.file_id for r in first + rest) == sorted(new)
+    rows = csv_feed.feed_rows_of(lines).groupBy("file_id").count().collect()
+    assert {r.file_id: r.processed for r in first + rest if r.processed} == {r.file_id: r["count"] for r in rows if r.file_id in new}
+    before = ingest.read_bronze(spark, f"{lake}/bronze").count(), ingest.read_quarantine(spark, f"{lake}/quarantine").count()
+    assert before == (sum(r.valid for r in first + rest), sum(r.quarantined for r in first + rest))
+    assert ingest.ingest_new(spark, files, lines, lake).count() == 0
+    assert before == (ingest.read_bronze(spark, f"{lake}/bronze").count(), ingest.read_quarantine(spark, f"{lake}/quarantine").count())
