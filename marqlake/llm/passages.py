@@ -6,8 +6,8 @@ documents can have something in common:
 
 1. Each string of that length has an anchor: its eight-byte hash that is
    smallest among all 16-byte substrings.  Equal strings have equal anchors.
-2. Anchors meet by hash.  Where the whole surroundings of an anchor equal those
-   in an earlier document, all of them are repeats.
+2. Anchors meet by hash.  The surroundings of an anchor are all strings that have
+   it.  Where they equal those in an earlier document, all of them are repeats.
 3. Where surroundings differ, their strings are taken in runs of neighbouring
    starts.  A run is of interest only if the bytes that all its strings have in
    common occur in another document too, and equal runs need one copy only.
@@ -22,14 +22,17 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
+from marqlake.llm.fingerprints import packed
 from marqlake.llm.suffix_array import suffix_array
 from marqlake.llm.textarrays import TextSlice, mix64, prefix_hashes, slices, span_hashes
 
 ANCHOR_BYTES = 16
-SORTED_BYTES = 1 << 20  # about how much text is suffix-sorted at once
+SORTED_BYTES = 1 << 14  # about how much text is suffix-sorted at once; more would leave the processor's cache
 RUN = 12  # neighbouring starts in a run
 
 
@@ -45,11 +48,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.nd
 
 
 def anchors(part: TextSlice, length: int) -> tuple[np.ndarray, ...]:
-    """Text index, position, anchor hash and a hash of the surroundings: all
-    strings of ``length`` bytes that can have this anchor."""
+    """Text index, position, anchor hash, a hash of the surroundings, and how many
+    bytes before and after the position they begin and end."""
     n, width = len(part.data), length - ANCHOR_BYTES + 1
     if n < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     sums = prefix_hashes(part.data)
     at = np.arange(n - ANCHOR_BYTES + 1)
     value = span_hashes(sums, at, at + ANCHOR_BYTES)
@@ -58,47 +61,49 @@ def anchors(part: TextSlice, length: int) -> tuple[np.ndarray, ...]:
     least[at[: len(least)] + length > ends[: len(least)]] = 0  # strings lie in one text
     padded = np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)))
     at = np.flatnonzero((_sliding(padded, width, np.maximum, 0) == value) & (value > 0))
+    value = value[at]
+    before, strings = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    for k in range(width):  # the strings that have this anchor start next to each other
+        own = padded[at + width - 1 - k] == value
+        before[own] = k
+        strings += own
+    after = strings - 1 - before + length
+    around = mix64(span_hashes(sums, at - before, at + after) + before.astype(np.uint64))
     text = np.searchsorted(part.offsets, at, "right") - 1
-    start = np.maximum(at - width + 1, part.offsets[text])
-    end = np.minimum(at + length, part.offsets[text + 1])
-    around = mix64(span_hashes(sums, start, end) + (at - start).astype(np.uint64))
-    return text, at - part.offsets[text], value[at], around
+    return text, at - part.offsets[text], value, around, before, after
 
 
 def _all_anchors(docs: DataFrame, length: int) -> DataFrame:
+    bits = length.bit_length()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for part in slices(batch.column(1)):
-                text, at, value, around = anchors(part, length)
-                # position and 32 bits of the surroundings' hash in one number keep the shuffled rows small
-                packed = around >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
-                columns = [pa.array(x) for x in (ids[part.first + text], value.view(np.int64), packed.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "packed"])
-
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long, packed long")
+                text, at, value, around, before, after = anchors(part, length)
+                # the extent takes the place of the hash's last bits, which keeps the shuffled rows small
+                around = around.view(np.int64) >> 2 * bits << 2 * bits | before << bits | after
+                columns = [pa.array(x) for x in (ids[part.first + text], value.view(np.int64), around, at.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "around", "at"])
 
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long, around long, at int")
 
-def _surroundings(length: int):
-    """Cut the surroundings of the given anchor positions out of the texts."""
-
-    @F.arrow_udf("array<binary>")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for text, at in zip(texts, places):
-            data = text.as_py().encode()
-            out.append([data[max(0, p - length + ANCHOR_BYTES) : p + length] for p in at.as_py()])
-        return pa.array(out, pa.list_(pa.binary()))
 
-    return cut
+@F.arrow_udf(ArrayType(BinaryType()))
+def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Cut the places (start, end) out of the compressed texts."""
+    out, decompress = [], zstandard.ZstdDecompressor().decompress
+    for text, spans in zip(texts, places):
+        data = decompress(text.as_py())
+        out.append([data[span["start"] : span["end"]] for span in spans.as_py()])
+    return pa.array(out, pa.list_(pa.binary()))
 
 
-def _runs(rows: list[tuple[int, int, bytes]], length: int, ranges: list, pieces: list) -> None:
-    """Sort out the surroundings (doc_id, anchor position, bytes) of one anchor:
-    ``ranges`` gets what certainly repeats, ``pieces`` what is to be sorted."""
+def _runs(rows: list[tuple[int, int, int, bytes]], length: int, ranges: list, pieces: list) -> None:
+    """Sort out the surroundings (doc_id, anchor position, start, bytes) of one
+    anchor: ``ranges`` gets what certainly repeats, ``pieces`` what is to be sorted."""
     cores: dict[tuple[int, bytes], dict[tuple[int, bytes], list[tuple[int, int]]]] = {}
-    for doc_id, at, data in rows:
-        begin = max(0, at - length + ANCHOR_BYTES)
+    for doc_id, at, begin, data in rows:
         for low in range(at - length + ANCHOR_BYTES, at + 1, RUN):
             high = min(low + RUN - 1, at)  # the last start of the run
             start, last = max(low, begin), min(high, begin + len(data) - length)
@@ -106,6 +111,7 @@ def _runs(rows: list[tuple[int, int, bytes]], length: int, ranges: list, pieces:
                 core = low - at, data[high - begin : low + length - begin]
                 piece = start - at, data[start - begin : last + length - begin]
                 cores.setdefault(core, {}).setdefault(piece, []).append((doc_id, start))
+    open_runs = []
     for found in cores.values():
         firsts = []
         for (_, data), holders in found.items():
@@ -113,7 +119,15 @@ def _runs(rows: list[tuple[int, int, bytes]], length: int, ranges: list, pieces:
             ranges += [(doc_id, start, start + len(data)) for doc_id, start in holders if doc_id > first[0]]
             firsts.append((*first, data))
         if len({doc_id for doc_id, _, _ in firsts}) > 1:
-            pieces += firsts
+            open_runs += firsts
+    for doc_id, start, data in sorted(open_runs):
+        if pieces and pieces[-1][0] == doc_id:
+            _, begin, last = pieces[-1]
+            shared = begin + len(last) - start
+            if shared == length - 1 and last[-shared:] == data[:shared]:  # the next run of the same text
+                pieces[-1] = doc_id, begin, last + data[shared:]
+                continue
+        pieces.append((doc_id, start, data))
 
 
 def _repeats(ids: np.ndarray, starts: np.ndarray, pieces: Sequence[bytes], length: int) -> Iterator[tuple[int, int, int]]:
@@ -170,24 +184,24 @@ def _sort_shard(length: int):
 def repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFrame:
     """Byte ranges (doc_id, start, end) covered by strings of ``length`` bytes that
     also start in a document with a smaller id.  Ranges may overlap."""
-    spark = docs.sparkSession
-    around, at = F.shiftright("packed", 32), F.col("packed").bitwiseAND(0xFFFFFFFF).cast("int")
+    spark, bits = docs.sparkSession, length.bit_length()
     same_anchor, same_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    met = _all_anchors(docs, length).select("doc_id", "anchor", around.alias("around"), at.alias("at"))
+    met = _all_anchors(docs, length)
     met = met.withColumn("least", F.min("doc_id").over(same_anchor)).withColumn("most", F.max("doc_id").over(same_anchor))
     met = met.where("least < most").withColumn("kinds", F.min("around").over(same_anchor) != F.max("around").over(same_anchor))
     # of equal surroundings only those in the first document, at their first place there, are looked at further
     met = met.withColumn("first", F.min(F.struct("doc_id", "at")).over(same_around))
     met = met.withColumn("copy", F.col("doc_id") > F.col("first.doc_id")).withColumn("open", F.col("kinds") & (F.col("first") == F.struct("doc_id", "at")))
-    met.where("copy or open").select("doc_id", "anchor", "at", "copy").write.parquet(f"{folder}/anchors")
+    before, after = (F.shiftright("around", by).bitwiseAND((1 << bits) - 1).cast("int") for by in (bits, 0))
+    met = met.where("copy or open").select("doc_id", (F.col("at") - before).alias("start"), (F.col("at") + after).alias("end"), "copy", F.when(~F.col("copy"), F.struct("anchor", "at")).alias("open"))
+    met.write.parquet(f"{folder}/anchors")
     met = spark.read.parquet(f"{folder}/anchors")
 
-    start = F.greatest(F.col("at") - (length - ANCHOR_BYTES), F.lit(0)).alias("start")
-    copied = met.where("copy").select("doc_id", start, (F.col("at") + length).alias("end"))
-    places = met.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
-    cut = docs.select("doc_id", "text").join(places, "doc_id")
-    cut = cut.select("doc_id", "places.anchor", "places.at", _surroundings(length)("text", "places.at").alias("bytes"))
-    pieces = cut.select("doc_id", F.inline(F.arrays_zip("anchor", "at", "bytes"))).select("anchor", "doc_id", "at", "bytes")
+    copied = met.where("copy").select("doc_id", "start", "end")
+    places = met.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("open.anchor", "open.at", "start", "end")).alias("places"))
+    cut = docs.where("text is not null").select("doc_id", packed(F.col("text")).alias("text")).join(places, "doc_id")
+    cut = cut.select("doc_id", "places", _cut("text", "places").alias("bytes"))
+    pieces = cut.select("doc_id", F.inline(F.arrays_zip("places", "bytes"))).select("places.anchor", "doc_id", "places.at", "places.start", "bytes")
     dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
     return copied.union(dealt.mapInArrow(_sort_shard(length), "doc_id long, start int, end int"))
 
