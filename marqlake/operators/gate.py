@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marqlake.functions import contract
-from marqlake.functions.keys import batch_id, utc_date_key, utc_wall_clock
+from marqlake.functions.keys import batch_id, utc_date_key
 
 VALID_COLUMNS = ["file_id", "line_no", "Year", "Month", "Make", "Quantity", "Pct", "ingestion_date", "batch_id"]
 QUARANTINE_COLUMNS = [
@@ -135,16 +135,13 @@ def missing_columns_by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def late_rows_by_lag(valid: DataFrame, files: DataFrame) -> DataFrame:
-    """Valid rows counted by months between their sales period and landing."""
-    landed = files.select(
-        "file_id",
-        (F.year(utc_wall_clock("landed_at")) * 12 + F.month(utc_wall_clock("landed_at"))).alias("landed_index"),
-    )
+def late_rows_by_lag(valid: DataFrame) -> DataFrame:
+    """Valid rows counted by months between their sales period and landing.
+    Rows of files without a landing time are left out."""
+    landed = F.to_date("ingestion_date", "yyyyMMdd")
     return (
-        valid.where(F.col("Month").between(1, 12))
-        .join(landed, "file_id")
-        .withColumn("months_late", (F.col("landed_index") - (F.col("Year") * 12 + F.col("Month"))).cast("long"))
+        valid.where(F.col("Month").between(1, 12) & F.col("ingestion_date").isNotNull())
+        .withColumn("months_late", (F.year(landed) * 12 + F.month(landed) - (F.col("Year") * 12 + F.col("Month"))).cast("long"))
         .groupBy("months_late")
         .agg(
             F.count("*").alias("rows"),

@@ -161,10 +161,9 @@ def _monthly_make_units(silver: DataFrame) -> DataFrame:
 
 def monthly_market_share(silver: DataFrame) -> DataFrame:
     """Each make's share of its month's units, next to the reported shares."""
-    monthly = _monthly_make_units(silver)
-    totals = monthly.groupBy("year", "month").agg(F.sum("units").alias("month_total"))
-    return monthly.join(totals, ["year", "month"]).select(
-        "year", "month", "make", "units", pct_of("units", "month_total").alias("share_pct"), "reported_pct"
+    month_total = F.sum("units").over(Window.partitionBy("year", "month"))  # one row per make by now
+    return _monthly_make_units(silver).select(
+        "year", "month", "make", "units", pct_of("units", month_total).alias("share_pct"), "reported_pct"
     )
 
 

@@ -12,7 +12,7 @@ adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marqlake.functions.keys import utc_wall_clock
@@ -31,11 +31,11 @@ SELECT manufacturer, CAST(COUNT(DISTINCT year_month) AS BIGINT) AS months FROM o
 """
 
 
-def _kpis(items: DataFrame, keys: list) -> DataFrame:
+def _kpis(items: DataFrame, keys: list, share: Column | str = "Pct") -> DataFrame:
     best = F.min_by("year_month", F.struct((-F.col("Quantity")).alias("q"), F.col("year_month")))
     return items.groupBy(*keys).agg(
         F.sum("Quantity").alias("total_units"),
-        F.avg("Pct").alias("avg_share"),
+        F.avg(share).alias("avg_share"),
         best.alias("best_month"),
     )
 
@@ -72,19 +72,12 @@ def brand_kpi_labels(items: DataFrame) -> DataFrame:
     The share is averaged as an exact decimal here, so a mean that lies on a
     rounding tie (such as 0.935) is labelled the same whatever order the
     rows are summed in."""
-    exact_share = F.avg(F.col("Pct").cast("decimal(30,10)"))
-    labels = items.groupBy("manufacturer").agg(exact_share.alias("exact_share"))
-    return (
-        brand_kpis(items)
-        .join(labels, "manufacturer")
-        .select(
-            "manufacturer",
-            F.format_number("total_units", 0).alias("units_label"),
-            F.when(
-                F.col("exact_share").isNotNull(), F.format_string("%.2f%%", F.bround("exact_share", 2).cast("double"))
-            ).alias("share_label"),
-            "best_month",
-        )
+    share_text = F.format_string("%.2f%%", F.bround("avg_share", 2).cast("double"))
+    return _kpis(items, ["manufacturer"], F.col("Pct").cast("decimal(30,10)")).select(
+        "manufacturer",
+        F.format_number("total_units", 0).alias("units_label"),
+        F.when(F.col("avg_share").isNotNull(), share_text).alias("share_label"),
+        "best_month",
     )
 
 
@@ -141,29 +134,35 @@ WHERE r.manufacturer <> '' AND (r.year_filter IS NULL OR r.year_filter = '' OR s
 
 def lookup_status(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Route, HTTP status and item count of every logged request."""
+    return _with_status(requests.select("request_id", "manufacturer", "year_filter"), items).select(
+        "request_id", "route", "status", "items"
+    )
+
+
+def _with_status(r: DataFrame, items: DataFrame) -> DataFrame:
+    """The requests with their route, status and item count added."""
     per_brand = items.groupBy("manufacturer").agg(F.count("*").alias("all_items"))
     per_prefix = _item_prefixes(items)
     listing = items.select("manufacturer").distinct().agg(F.count("*")).scalar()
-    r = requests.select("request_id", "manufacturer", "year_filter")
     brand = r.where(F.col("manufacturer") != "")
     unfiltered = (
         brand.where(~_has_filter())
         .join(per_brand, "manufacturer", "left")
-        .select("request_id", F.coalesce("all_items", F.lit(0)).alias("items"))
+        .select(*r.columns, F.coalesce("all_items", F.lit(0)).alias("items"))
     )
     filtered = (
         brand.where(_has_filter())
         .join(per_prefix, (brand["manufacturer"] == per_prefix["manufacturer"]) & (brand["year_filter"] == per_prefix["prefix"]), "left")
-        .select("request_id", F.coalesce("items", F.lit(0)).alias("items"))
+        .select(*(brand[name] for name in r.columns), F.coalesce("items", F.lit(0)).alias("items"))
     )
     brand_rows = unfiltered.unionByName(filtered).select(
-        "request_id",
+        *r.columns,
         F.lit("brand").alias("route"),
         F.when(F.col("items") > 0, 200).otherwise(404).alias("status"),
         F.col("items").cast("long"),
     )
     list_rows = r.where(F.col("manufacturer") == "").select(
-        "request_id", F.lit("list").alias("route"), F.lit(200).alias("status"), listing.cast("long").alias("items")
+        *r.columns, F.lit("list").alias("route"), F.lit(200).alias("status"), listing.cast("long").alias("items")
     )
     return brand_rows.unionByName(list_rows)
 
@@ -183,11 +182,9 @@ FROM lookup_requests r LEFT JOIN c USING (request_id)
 
 def lookup_traffic_daily(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Requests, distinct manufacturer texts and 404s per UTC day."""
-    status = lookup_status(requests, items).select("request_id", "status")
     day = F.to_date(utc_wall_clock("requested_at"))
     return (
-        requests.select("request_id", "manufacturer", day.alias("day"))
-        .join(status, "request_id")
+        _with_status(requests.select("manufacturer", "year_filter", day.alias("day")), items)
         .groupBy("day")
         .agg(
             F.count("*").alias("requests"),

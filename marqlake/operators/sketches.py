@@ -2,19 +2,16 @@
 
 ``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
 mergeable quantile summary) are Spark built-ins with partial aggregation.
-Heavy hitters use the Misra-Gries summary: every task keeps at most ``k``
-counters, summaries merge by adding counters, and each estimate undercounts
-the true count by at most N / (k + 1), N being the number of rows.
+So is ``approx_top_k``, a summary of frequent items with a fixed number of
+counters, whose error is at most 3.5 / counters of the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_monthly_trend(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,48 +34,18 @@ def approx_units_percentiles(silver: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-
-
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            for item, n in values.value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > k:
-                # subtract the (k+1)-th largest count from every counter and
-                # drop those that reach zero
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: n - cut for i, n in counters.items() if n > cut}
-        rows = [(i, n, 0) for i, n in counters.items()] + [(None, 0, total)]
-        yield pd.DataFrame(rows, columns=["item", "count", "total"])
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.0025) -> DataFrame:
     """Values of ``column`` whose share of rows is at least ``share``, found
     in one scan.
 
-    With k = ceil(1 / error) counters per task the merged estimate is at
-    most error * N below the true count and never above it.  A value is
-    reported when its estimate reaches (share - error) * N: every value with
-    the given share is reported, none below share - 2 * error.
+    The summary's estimates are within error * N of the true counts, N being
+    the number of rows.  A value is reported when its estimate reaches
+    (share - error) * N: every value with the given share is reported, none
+    below share - 2 * error.
     """
-    k = int(-(-1 // error))
-    summaries = df.select(column).mapInPandas(_misra_gries(column, k), _SUMMARY)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    n = merged.where(F.col("item").isNull()).agg(F.sum("total")).scalar()
-    return merged.where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * n)).select(
+    most = math.ceil(1 / (share - 2 * error)) + 1  # so many values can be reported; one more for NULL
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(max(most, math.ceil(3.5 / error))))
+    found = df.agg(top.alias("top"), F.count("*").alias("n")).select(F.inline("top"), "n")
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * F.col("n"))).select(
         F.col("item").alias(column), F.col("count").alias("requests")
     )

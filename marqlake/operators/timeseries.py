@@ -152,17 +152,14 @@ FROM l
 def missing_months(silver: DataFrame) -> DataFrame:
     """Calendar months strictly inside a make's lifetime with no row.
 
-    Each make's candidate months are generated from its own first and last
-    period (bounded by its span), then the months that have rows are
-    removed with an anti join on (make, period)."""
+    Each period is compared with the make's next one, and only the gap
+    between the two is expanded."""
     present = silver.where(F.col("Month").between(1, 12)).select(
         F.col("Make").alias("make"), period_index("Year", "Month").alias("p")
     ).distinct()
-    spans = present.groupBy("make").agg(F.min("p").alias("a"), F.max("p").alias("b"))
-    candidates = spans.where(F.col("b") - F.col("a") >= 2).select(
-        "make", F.explode(F.sequence(F.col("a") + 1, F.col("b") - 1)).alias("p")
-    )
-    return candidates.join(present, ["make", "p"], "left_anti").select(
+    following = F.lead("p").over(Window.partitionBy("make").orderBy("p"))
+    gaps = present.withColumn("next", following).where(F.col("next") - F.col("p") >= 2)
+    return gaps.select("make", F.explode(F.sequence(F.col("p") + 1, F.col("next") - 1)).alias("p")).select(
         "make", F.floor(F.col("p") / 12).cast("long").alias("year"), (F.col("p") % 12 + 1).cast("long").alias("month")
     )
 

@@ -28,7 +28,7 @@ def missing_columns_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = tables.feed_files(spark, tables_dir)
     annotated = gate.annotated_rows(tables.feed_rows(spark, tables_dir), files)
-    return gate.late_rows_by_lag(gate.valid_rows(annotated), files)
+    return gate.late_rows_by_lag(gate.valid_rows(annotated))
 
 
 def feed_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
