@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PIECES = 1 << 19
-KEPT_PAIRS = 1 << 20
+KEPT_PAIRS = 1 << 18
 
 
 class ByteBpe:
