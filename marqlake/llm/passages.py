@@ -10,7 +10,8 @@ documents can have something in common:
    it.  Where they equal those in an earlier document, all of them are repeats.
 3. Where surroundings differ, their strings are taken in runs of neighbouring
    starts.  A run is of interest only if the bytes that all its strings have in
-   common occur in another document too, and equal runs need one copy only.
+   common occur in another document too, and of equal runs only those in the
+   first document are needed.
    What is left is suffix-sorted together, which shows the common strings.
 """
 
@@ -117,7 +118,7 @@ def _runs(rows: list[tuple[int, int, int, bytes]], length: int, ranges: list, pi
         for (_, data), holders in found.items():
             first = min(holders)
             ranges += [(doc_id, start, start + len(data)) for doc_id, start in holders if doc_id > first[0]]
-            firsts.append((*first, data))
+            firsts += [(doc_id, start, data) for doc_id, start in holders if doc_id == first[0]]
         if len({doc_id for doc_id, _, _ in firsts}) > 1:
             open_runs += firsts
     for doc_id, start, data in sorted(open_runs):
@@ -189,9 +190,8 @@ def repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFra
     met = _all_anchors(docs, length)
     met = met.withColumn("least", F.min("doc_id").over(same_anchor)).withColumn("most", F.max("doc_id").over(same_anchor))
     met = met.where("least < most").withColumn("kinds", F.min("around").over(same_anchor) != F.max("around").over(same_anchor))
-    # of equal surroundings only those in the first document, at their first place there, are looked at further
-    met = met.withColumn("first", F.min(F.struct("doc_id", "at")).over(same_around))
-    met = met.withColumn("copy", F.col("doc_id") > F.col("first.doc_id")).withColumn("open", F.col("kinds") & (F.col("first") == F.struct("doc_id", "at")))
+    # of equal surroundings only those in the first document are looked at further, at all their places there
+    met = met.withColumn("copy", F.col("doc_id") > F.min("doc_id").over(same_around)).withColumn("open", F.col("kinds") & ~F.col("copy"))
     before, after = (F.shiftright("around", by).bitwiseAND((1 << bits) - 1).cast("int") for by in (bits, 0))
     met = met.where("copy or open").select("doc_id", (F.col("at") - before).alias("start"), (F.col("at") + after).alias("end"), "copy", F.when(~F.col("copy"), F.struct("anchor", "at")).alias("open"))
     met.write.parquet(f"{folder}/anchors")

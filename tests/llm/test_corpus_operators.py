@@ -170,21 +170,39 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda k: text[k:])
 
 
-def test_passages_equal_brute_force(corpus, folder):
-    rng = random.Random(8)
-    shared = [prose(k, 12) for k in range(100, 104)]
-    texts = [prose(k, 30) + rng.choice(shared)[rng.randint(0, 20) :] + prose(k + 50, 9) for k in range(30)]
-    texts += [texts[3], "é" * 60, "é" * 70, None, "", "z" * 49, "z" * 50, "x" + "z" * 50, "ab" * 100, "ab" * 90]
+def without_repeats(texts):
+    """What is left of each text, how many bytes are gone, and in how many runs."""
     seen, want = set(), {}
     for k, data in enumerate((t or "").encode() for t in texts):
         strings = [data[i : i + 50] for i in range(len(data) - 49)]
         gone = {i + j for i, s in enumerate(strings) if s in seen for j in range(50)}
         seen.update(strings)
         want[k] = bytes(b for i, b in enumerate(data) if i not in gone), len(gone), len([i for i in gone if i - 1 not in gone])
+    return want
+
+
+def left_of(docs):
+    return {k: (bytes(v[0]), *v[1:]) for k, v in by_id(docs, "kept", "n_removed", "n_spans").items()}
+
+
+def test_passages_equal_brute_force(corpus, folder):
+    rng = random.Random(8)
+    shared = [prose(k, 12) for k in range(100, 104)]
+    texts = [prose(k, 30) + rng.choice(shared)[rng.randint(0, 20) :] + prose(k + 50, 9) for k in range(30)]
+    texts += [texts[3], "é" * 60, "é" * 70, None, "", "z" * 49, "z" * 50, "x" + "z" * 50, "ab" * 100, "ab" * 90]
     docs = corpus([*texts, (None, texts[0])]).withColumn("start", F.lit("an extra column"))
-    found = {k: (bytes(v[0]), *v[1:]) for k, v in by_id(drop_repeated_passages(docs, folder), "kept", "n_removed", "n_spans").items()}
+    found = left_of(drop_repeated_passages(docs, folder))
     assert found.pop(None)[1:] == (0, 0)
-    assert found == want
+    assert found == without_repeats(texts)
+
+
+def test_passages_that_one_document_holds_twice(corpus, folder):
+    texts = []
+    for k in range(20):
+        passage = prose(k, 40)[: 55 + 3 * k]
+        twice = prose(k + 200, 9) + passage + prose(k + 300, 9)
+        texts += [prose(k + 400, 9) + passage + prose(k + 500, 9), twice + prose(k + 600, 9) + twice]
+    assert left_of(drop_repeated_passages(corpus(texts), folder)) == without_repeats(texts)
 
 
 def test_languages(spark, corpus):
