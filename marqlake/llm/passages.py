@@ -13,6 +13,12 @@ documents can have something in common:
    common occur in another document too, and of equal runs only those in the
    first document are needed.
    What is left is suffix-sorted together, which shows the common strings.
+4. An anchor with very many places, as at the edges of a passage that much of the
+   corpus quotes, would make one sort too large.  Its strings meet by their own
+   hash instead.
+
+No task takes all places of a common anchor or string: they are dealt out by
+document first, and only what is new in its part meets the rest.
 """
 
 from __future__ import annotations
@@ -35,6 +41,9 @@ from marqlake.llm.textarrays import TextSlice, mix64, prefix_hashes, slices, spa
 ANCHOR_BYTES = 16
 SORTED_BYTES = 1 << 14  # about how much text is suffix-sorted at once; more would leave the processor's cache
 RUN = 12  # neighbouring starts in a run
+CROWD = 10_000  # places from which on an anchor's strings are not sorted but hashed
+PARTS = 256  # of the documents that share a common anchor or string
+SAMPLED_DOCS = 2_000
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -182,28 +191,61 @@ def _sort_shard(length: int):
     return run
 
 
-def repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFrame:
+def _common_anchors(docs: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Anchors that have at least about ``crowd`` places, judging by a sample."""
+    share = min(1.0, SAMPLED_DOCS / max(1, docs.count()))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    often = _all_anchors(sample, length).groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= max(10, crowd * share))
+    return often.select("anchor", F.lit(True).alias("common"))
+
+
+def _part(common: Column) -> Column:
+    """Where the places of something common are dealt to; 0 takes all others."""
+    return F.when(common, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) + 1).otherwise(0).cast("int")
+
+
+def _equal_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """Strings of the pieces that a document with a smaller id has too."""
+    rows = pieces.select("anchor", "doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("k"))
+    string = F.xxhash64(F.substring("bytes", F.col("k") + 1, F.lit(length)))
+    rows = rows.select("anchor", string.alias("string"), "doc_id", (F.col("start") + F.col("k")).alias("start"), _part(F.lit(True)).alias("part"))
+    repeats = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("anchor", "string", "part"))
+    rows = rows.withColumn("part", F.when(repeats, F.col("part")).otherwise(0))  # the first of each part meet in 0
+    repeats = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("anchor", "string", "part"))
+    rows = rows.withColumn("repeats", (F.col("part") > 0) | repeats)
+    return rows.where("repeats").select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_passages(docs: DataFrame, folder: str, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """Byte ranges (doc_id, start, end) covered by strings of ``length`` bytes that
     also start in a document with a smaller id.  Ranges may overlap."""
     spark, bits = docs.sparkSession, length.bit_length()
-    same_anchor, same_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    met = _all_anchors(docs, length)
+    same_anchor, same_around = Window.partitionBy("anchor", "part"), Window.partitionBy("anchor", "part", "around")
+    met = _all_anchors(docs, length).join(F.broadcast(_common_anchors(docs, length, crowd)), "anchor", "left")
+    met = met.select("doc_id", "anchor", "around", "at", _part(F.col("common")).alias("part"))
     met = met.withColumn("least", F.min("doc_id").over(same_anchor)).withColumn("most", F.max("doc_id").over(same_anchor))
-    met = met.where("least < most").withColumn("kinds", F.min("around").over(same_anchor) != F.max("around").over(same_anchor))
+    met = met.withColumn("crowded", (F.col("part") > 0) | (F.count("*").over(same_anchor) >= crowd)).where("part > 0 or least < most")
+    met = met.withColumn("kinds", (F.col("part") > 0) | (F.min("around").over(same_anchor) != F.max("around").over(same_anchor)))
     # of equal surroundings only those in the first document are looked at further, at all their places there
     met = met.withColumn("copy", F.col("doc_id") > F.min("doc_id").over(same_around)).withColumn("open", F.col("kinds") & ~F.col("copy"))
     before, after = (F.shiftright("around", by).bitwiseAND((1 << bits) - 1).cast("int") for by in (bits, 0))
-    met = met.where("copy or open").select("doc_id", (F.col("at") - before).alias("start"), (F.col("at") + after).alias("end"), "copy", F.when(~F.col("copy"), F.struct("anchor", "at")).alias("open"))
+    open_at = F.when(~F.col("copy"), F.struct("anchor", "at", "crowded"))
+    met = met.where("copy or open").select("doc_id", (F.col("at") - before).alias("start"), (F.col("at") + after).alias("end"), "copy", open_at.alias("open"))
     met.write.parquet(f"{folder}/anchors")
     met = spark.read.parquet(f"{folder}/anchors")
 
     copied = met.where("copy").select("doc_id", "start", "end")
-    places = met.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("open.anchor", "open.at", "start", "end")).alias("places"))
+    places = met.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("open.*", "start", "end")).alias("places"))
     cut = docs.where("text is not null").select("doc_id", packed(F.col("text")).alias("text")).join(places, "doc_id")
     cut = cut.select("doc_id", "places", _cut("text", "places").alias("bytes"))
-    pieces = cut.select("doc_id", F.inline(F.arrays_zip("places", "bytes"))).select("places.anchor", "doc_id", "places.at", "places.start", "bytes")
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return copied.union(dealt.mapInArrow(_sort_shard(length), "doc_id long, start int, end int"))
+    pieces = cut.select("doc_id", F.inline(F.arrays_zip("places", "bytes")))
+    pieces = pieces.select("places.anchor", "doc_id", "places.at", "places.start", "bytes", "places.crowded")
+    pieces.write.option("compression", "zstd").parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+
+    dealt = pieces.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+    found = dealt.mapInArrow(_sort_shard(length), "doc_id long, start int, end int")
+    return copied.union(found).union(_equal_strings(pieces.where("crowded"), length))
 
 
 def _without(text: Column, ranges: Column) -> Column:
@@ -225,13 +267,13 @@ def _without(text: Column, ranges: Column) -> Column:
     return remove(text, ranges)
 
 
-def drop_repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, folder: str, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """Add ``kept`` (the bytes that are left of ``text``), ``n_removed`` and
     ``n_spans`` (runs of removed bytes) to every row, or replace them.
 
     A null text is empty.  Rows without an id lose nothing, and rows that share
     an id are not repeats of each other."""
-    ranges = repeated_passages(docs, folder, length).distinct()
+    ranges = repeated_passages(docs, folder, length, crowd).distinct()
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_ranges"))
     rows = docs.select("doc_id", F.struct("*").alias("_row")).join(ranges, "doc_id", "left")
     rows = rows.select("_row", _without(F.col("_row.text"), F.col("_ranges")).alias("_left")).select("_row.*", "_left")

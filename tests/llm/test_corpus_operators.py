@@ -205,6 +205,15 @@ def test_passages_that_one_document_holds_twice(corpus, folder):
     assert left_of(drop_repeated_passages(corpus(texts), folder)) == without_repeats(texts)
 
 
+def test_a_passage_that_many_documents_quote_is_never_sorted_at_once(spark, corpus, folder):
+    passage = prose(1, 20)
+    texts = [prose(k, 12) + (passage if k % 3 else "") + prose(k + 200, 12) for k in range(10, 100)]
+    assert left_of(drop_repeated_passages(corpus(texts), folder, crowd=12)) == without_repeats(texts)
+    pieces = spark.read.parquet(f"{folder}/pieces").groupBy("anchor", "crowded").count()
+    assert pieces.where("crowded and count > 12").count() > 0
+    assert pieces.where("not crowded and count >= 12").count() == 0
+
+
 def test_languages(spark, corpus):
     forms = {"aa": "la ciu dor mente que", "bb": "der sch ung keit ver"}
     words = {name: [a + b for a in form.split() for b in form.split()] for name, form in forms.items()}
