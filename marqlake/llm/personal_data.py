@@ -33,6 +33,8 @@ GENERATORS = {
 }
 FEATURES = ("chars", "digits", "separators", "dots", "groups", "plus", "brackets", "at_sign", "card_digits", "checksum", "letters_after", "named_before")
 NAMED = r"(?i)(mail|phone|tel|fax|mobil|call|card|visa|ip|address|contact)\W*$"
+#: Shapes of addresses and phone numbers that the strict patterns miss.
+LIKELY = r"[(\[](at|dot)[)\]]|^\(?[0-9]{2,4}\)|^[0-9]{1,4}[ .-]{1,2}\(?[0-9]{2,4}\)?[ .-]{1,2}([0-9]{3,4}[ .-])?[0-9]{4}$"
 MIN_PRECISION = 0.99
 
 
@@ -115,12 +117,27 @@ def _tree(lines: Iterator[str], x: Column) -> Column:
     return F.when(x[int(feature)] <= float(threshold), below).otherwise(_tree(lines, x))
 
 
+def _looser(examples: DataFrame) -> DataFrame:
+    """Candidates (held_out, x) in e-mail addresses with their signs written out and
+    in phone numbers without '+', made from strict matches and what stands around them."""
+    rows = examples.select("held_out", "t", F.inline("strict")).where("match like '%@%' or match like '+%'")
+    written_out = F.replace(F.regexp_replace("match", r"\.(?=[^@]*$)", " (dot) "), F.lit("@"), F.lit(" (at) "))
+    before = F.substring("t", F.greatest(F.col("start") - 19, F.lit(1)), F.least(F.col("start"), F.lit(20)))
+    match = F.when(F.col("match").startswith("+"), F.expr("substring(match, 2)")).otherwise(written_out)
+    rows = rows.select("held_out", before.alias("before"), match.alias("match"), F.substring("t", F.col("end") + 1, F.lit(1)).alias("after"))
+    rows = rows.select("held_out", F.char_length("before").alias("start"), F.char_length(F.concat("before", "match")).alias("end"), F.concat("before", "match", "after").alias("t"))
+    rows = rows.select("held_out", "start", "end", F.explode(candidates(F.col("t"))).alias("c"))
+    return rows.where("c.start < end and c.end > start").select("held_out", "c.x")
+
+
 class SpanScorer:
     """Boosted trees over candidate spans and the threshold that they must pass.
 
     Learns from at most about ``max_docs`` documents, chosen by a hash of their
-    text.  A candidate that meets a strict match is an example of personal data,
-    any other is a counter-example.  The threshold is the lowest score from which
+    text.  Examples of personal data are candidates that meet a strict match, and
+    strict matches rewritten into looser forms.  Other candidates are
+    counter-examples, unless their shape or a word before them speaks for personal
+    data: what those are is for the trees to say.  The threshold is the lowest score from which
     on the share of examples is ``MIN_PRECISION`` in the fifth that is held out.
     With examples of one sort only, nothing is ever added."""
 
@@ -128,16 +145,19 @@ class SpanScorer:
         share = min(1.0, max_docs / max(1, docs.count()))
         place = F.pmod(F.xxhash64(text), F.lit(1_000_000))
         sample = docs.where(place < share * 1_000_000).select(F.col(text).alias("t"), (F.xxhash64(text, F.lit(1)) % 5 == 0).alias("held_out"))
-        sample = sample.select("held_out", F.concat(*strict_spans(F.col("t")).values()).alias("strict"), candidates(F.col("t")).alias("found"))
-        rows = F.transform("found", lambda c: F.struct(c["x"].alias("x"), _overlaps(c, F.col("strict")).cast("double").alias("label")))
-        rows = sample.select("held_out", F.inline(rows))
+        sample = sample.select("held_out", "t", F.concat(*strict_spans(F.col("t")).values()).alias("strict"), candidates(F.col("t")).alias("found"))
+        named = FEATURES.index("named_before")
+        unsure = lambda c: c["match"].rlike(LIKELY) | (c["x"][named] > 0)
+        rows = F.transform("found", lambda c: F.struct(c["x"].alias("x"), _overlaps(c, F.col("strict")).cast("double").alias("label"), unsure(c).alias("unsure")))
+        rows = sample.select("held_out", F.inline(rows)).where("label = 1 or not unsure").select("held_out", "x", "label")
+        rows = rows.union(_looser(sample).withColumn("label", F.lit(1.0)))
         rows = rows.select("held_out", "label", "x", *(F.col("x")[k].alias(name) for k, name in enumerate(FEATURES))).cache()
         self.trees, self.threshold = None, 2.0
         if rows.where(~F.col("held_out")).select("label").distinct().count() == 2:
             vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(~F.col("held_out")))
             model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(vectors)
             self.trees = [(w, tree.toDebugString.splitlines()[1:]) for w, tree in zip(model.treeWeights, model.trees)]
-            scored = rows.where("held_out").groupBy(F.round(self.score(F.col("x")), 3).alias("score"))
+            scored = rows.where("held_out").groupBy((F.floor(self.score(F.col("x")) * 1000) / 1000).alias("score"))
             good = 0.0, 0.0
             for score, right, n in sorted(scored.agg(F.sum("label"), F.count("*")).collect(), reverse=True):  # at most 1,001 rows
                 good = good[0] + right, good[1] + n

@@ -153,6 +153,20 @@ def test_personal_data_spans(corpus):
     assert [spans(k) for k in range(7)] == [[("email", 7, 28)], [("ip", 3, 13)], [("card", 5, 24)], [("phone", 5, 22)], [], [], []]
 
 
+def test_personal_data_in_looser_forms_is_added(corpus):
+    # all addresses and numbers are made up for this test
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    phone = lambda: f"1 ({digits(3)}) 555-{digits(4)}"
+    texts = [f"{prose(k, 9)} +{phone()} {prose(k, 5)} me{k}@mail.example.com {prose(k, 5)} {digits(9)} or 2024-01-{digits(2)}" for k in range(150)]
+    texts += [f"{prose(k, 9)} {phone()} {prose(k, 5)} you{k} (at) mail (dot) example (dot) com" for k in range(150, 450)]
+    docs = corpus(texts)
+    found = by_id(personal_data.find(docs, personal_data.SpanScorer(docs)), "added")
+    for k, text in enumerate(texts):
+        want = [] if k < 150 else [("email", text.index(f"you{k}"), len(text)), ("phone", text.index("1 ("), text.index("1 (") + 16)]
+        assert sorted(map(tuple, found[k])) == want
+
+
 def test_quality_rules(corpus):
     clean, line = prose(4, 60), "one line of text that comes twice\n"
     texts = [clean, clean.upper(), " ".join(w + "***" for w in clean.split()), line * 2 + clean, "too short", None, "", LONG, "same words again " * 30]
