@@ -8,6 +8,7 @@ from marqlake.llm.textarrays import mix64
 
 SLOTS = 4
 LOAD = 0.8
+MAX_ROUNDS = 1000  # of moving keys, before a filter gets more buckets
 
 
 class CuckooFilter:
@@ -19,14 +20,17 @@ class CuckooFilter:
         self.tags = tags  # buckets x SLOTS; 0 is a free slot
 
     @classmethod
-    def of(cls, keys: np.ndarray) -> CuckooFilter:
-        """A filter of the given distinct keys."""
-        buckets = 1 << max(1, int(np.ceil(np.log2(max(1, len(keys)) / SLOTS / LOAD))))
+    def of(cls, keys: np.ndarray, buckets: int = 0) -> CuckooFilter:
+        """A filter of the given distinct keys, with at least so many buckets (a
+        power of two).  If too many keys share their places, it gets twice as many."""
+        buckets = max(buckets, 1 << max(1, int(np.ceil(np.log2(max(1, len(keys)) / SLOTS / LOAD)))))
         made = cls(np.zeros((buckets, SLOTS), np.uint16))
         tag, at, _ = made._places(keys)
         used = np.zeros(buckets, np.int64)
         rng = np.random.default_rng(0)
-        while len(tag):
+        for _ in range(MAX_ROUNDS):
+            if not len(tag):
+                return made
             order = np.argsort(at, kind="stable")
             tag, at = tag[order], at[order]
             turn = np.arange(len(at)) - np.searchsorted(at, at)
@@ -41,7 +45,7 @@ class CuckooFilter:
             made.tags[at[full], slot[full]] = tag[full]
             tag[full] = out
             at = made._other(tag, at)
-        return made
+        return cls.of(keys, 2 * buckets)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CuckooFilter:

@@ -112,6 +112,14 @@ def test_cuckoo_filter_holds_and_forgets():
     assert not CuckooFilter.of(keys[:0]).contains(keys).any()
 
 
+def test_small_cuckoo_filters_take_keys_that_share_their_places():
+    import numpy as np
+
+    for seed in range(1000):
+        keys = np.random.default_rng(seed).integers(1, 2**63, 6).astype(np.uint64)
+        assert CuckooFilter.of(keys).contains(keys).all()
+
+
 def test_line_dedup_is_reversible(spark, corpus, folder):
     shared = "a line that several documents hold"
     first = corpus([f"{shared}\nown line number one\nshort", f"  {shared.upper()} \t\nshort\n", None, ""])
