@@ -65,7 +65,7 @@ def test_landed_csv_goes_through_the_gate(spark):
 
 
 def test_csv_files_gated_as_they_land_equal_batch(spark):
-    from conftest import canon
+    from same_rows import canon
     from marqlake.streaming import feed as feed_stream
 
     landing = _land(spark)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark import TaskContext
 
-from conftest import canon
+from same_rows import canon
 from marqlake import session
 from marqlake.operators import keyed
 from marqlake.sources import kv_export, tables

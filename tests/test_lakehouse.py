@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, canon, close, duck
+from same_rows import assert_same_rows, canon, close, duck
 from marqlake import session
 from marqlake.operators import gate, gold, keyed
 from marqlake.plans import ingest, lakehouse

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import canon
+from same_rows import canon
 from marqlake import session
 from marqlake.operators import gate, gold, keyed
 from marqlake.sources import tables
