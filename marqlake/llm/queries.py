@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marqlake.llm import bpe, fingerprints, language, mixing, personal_data, quality_model, quality_rules
+from marqlake.llm.collocations import collocations
 from marqlake.llm.line_dedup import LineIndex, drop_repeated_lines
 from marqlake.llm.near_duplicates import near_duplicates
 from marqlake.llm.passages import drop_repeated_passages
@@ -160,3 +161,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.predict(F.col("text"), profiles)
     docs = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return docs.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words in every language."""
+    return collocations(documents(spark, tables_dir), run_dir(spark, "collocations"))

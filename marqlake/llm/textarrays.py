@@ -97,19 +97,38 @@ def ascii_lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data | 32, data)
 
 
-def words(part: TextSlice, classes: np.ndarray = WORD_CLASSES) -> Words:
-    """Words are the longest runs of bytes of one class other than 0.  By
-    default only space and the bytes 0x09 to 0x0D separate words."""
+def word_spans(part: TextSlice, classes: np.ndarray = WORD_CLASSES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text index of each word: the longest runs of bytes of one
+    class other than 0.  By default only space and the bytes 0x09 to 0x0D
+    separate words."""
     kind = np.zeros(len(part.data) + 2, np.uint8)
     kind[1:-1] = classes[part.data]
     edge = kind[1:] != kind[:-1]
     edge[part.offsets] = True  # a word ends where its text does
     start = np.flatnonzero(edge & (kind[1:] > 0))
     end = np.flatnonzero(edge & (kind[:-1] > 0))
-    text = np.searchsorted(part.offsets, start, "right") - 1
+    return start, end, np.searchsorted(part.offsets, start, "right") - 1
+
+
+def words(part: TextSlice, classes: np.ndarray = WORD_CLASSES) -> Words:
+    """The words of ``word_spans`` with their hashes."""
+    start, end, text = word_spans(part, classes)
     return Words(start, end, text, span_hashes(prefix_hashes(part.data), start, end))
 
 
+def span_bytes(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The positions of all bytes in the spans [start, end), one span after another."""
+    sizes = end - start
+    return np.arange(sizes.sum()) + np.repeat(start - (np.cumsum(sizes) - sizes), sizes)
+
+
+def span_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts of the spans [start, end)."""
+    offsets = np.append(0, np.cumsum(end - start)).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[span_bytes(start, end)])]
+    return pa.LargeStringArray.from_buffers(len(start), *buffers[1:]).cast(pa.string())
+
+
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text index and hash of every run of ``size`` words inside one text."""
     n = max(0, len(found.hash) - size + 1)
