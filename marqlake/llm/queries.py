@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marqlake.llm import bpe, fingerprints, language, mixing, personal_data, quality_model, quality_rules
 from marqlake.llm.collocations import collocations
+from marqlake.llm.divergence import source_divergence
 from marqlake.llm.line_dedup import LineIndex, drop_repeated_lines
 from marqlake.llm.near_duplicates import near_duplicates
 from marqlake.llm.passages import drop_repeated_passages
@@ -166,3 +167,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 firmest phrases of two and three words in every language."""
     return collocations(documents(spark, tables_dir), run_dir(spark, "collocations"))
+
+
+def source_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which words."""
+    return source_divergence(documents(spark, tables_dir), run_dir(spark, "divergence"))
