@@ -25,6 +25,7 @@ from marqlake.llm.textarrays import TextSlice, ascii_lower, slices, span_bytes,
 SCALE = 1_000_000_000
 SMOOTHING = 5
 BLOCK_CELLS = 1 << 22  # shares of one block of terms
+SLICE_BYTES = 1 << 22  # text counted at once
 
 _CLASSES = np.zeros(256, np.uint8)
 _CLASSES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
@@ -92,7 +93,7 @@ def _term_counts(docs: DataFrame) -> DataFrame:
             lang, source = np.array(batch.column(0).to_pylist(), object), np.array(batch.column(1).to_pylist(), object)
             group = np.cumsum(np.append(False, (lang[1:] != lang[:-1]) | (source[1:] != source[:-1]))[: len(lang)])
             row = np.searchsorted(group, np.arange(group[-1] + 1)) if len(group) else group  # a row of each group
-            for part in slices(batch.column(2)):
+            for part in slices(batch.column(2), SLICE_BYTES):
                 for owner, terms, n, texts in count_terms(part, group[part.first : part.first + len(part.offsets) - 1]):
                     rows = pa.array(row[owner])
                     columns = [batch.column(0).take(rows), batch.column(1).take(rows), terms, pa.array(n), pa.array(texts)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marqlake.llm import bpe, fingerprints, language, mixing, personal_data, quality_model, quality_rules
 from marqlake.llm.collocations import collocations
 from marqlake.llm.divergence import source_divergence
+from marqlake.llm.jaccard_join import jaccard_join
 from marqlake.llm.line_dedup import LineIndex, drop_repeated_lines
 from marqlake.llm.near_duplicates import near_duplicates
 from marqlake.llm.passages import drop_repeated_passages
@@ -172,3 +173,8 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language are apart, and by which words."""
     return source_divergence(documents(spark, tables_dir), run_dir(spark, "divergence"))
+
+
+def shingle_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their word triples."""
+    return jaccard_join(documents(spark, tables_dir), run_dir(spark, "links"), words=3, percent=90)
