@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 1 << 19
+KEPT_PIECES = 1 << 17
 KEPT_PAIRS = 1 << 18
 
 
@@ -165,6 +165,26 @@ def encode(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Col
     return to_ids.asNondeterministic()(text)  # else each use of the column would run it again
 
 
+def round_trip(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
+    """Struct of each text's token ids and the bytes that they stand for.
+
+    One function does both, so that a task holds one codec."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks.value, pattern)
+        ids, ends, decoded = array("i"), [0], []
+        for text in texts:
+            own = list(codec.encode(text.as_py() or ""))
+            ids.extend(own)
+            ends.append(len(ids))
+            decoded.append(codec.decode(own))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()(text)  # else each use of the column would run it again
+
+
 def decode(ids: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
     """The bytes that the token ids stand for (null: none)."""
 

@@ -110,12 +110,12 @@ def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into tokens and decode them again."""
     ranks = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    docs = documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    docs = documents(spark, tables_dir).select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("trip"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
