@@ -9,9 +9,13 @@ digests, and equal texts have equal digests.
 
 from __future__ import annotations
 
+import hashlib
+import math
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ BUCKETS = 128
 LENGTH_STEPS = 8  # digest steps for each doubling of the length
 TRIPLETS = ((1, 2), (1, 3), (2, 3))  # second and third byte, after the first
 DIGEST_BYTES = 1 + BUCKETS // 4
+ROWS_AT_ONCE = 500  # texts that are unpacked together
 FAR_LENGTH = 16  # length steps beyond which the difference no longer grows
 
 
@@ -105,15 +110,46 @@ def packed(text: Column) -> Column:
     return pack.asNondeterministic()(text)
 
 
-def unpacked(data: Column) -> Column:
-    """The texts that ``packed`` compressed."""
+def packed_with_fingerprint(text: Column) -> Column:
+    """Struct of each text, compressed, and its digest (null: empty)."""
 
-    @F.arrow_udf("string")
-    def unpack(column: pa.Array) -> pa.Array:
-        decompress = zstandard.ZstdDecompressor().decompress
-        return pa.array([decompress(x.as_py()).decode() if x.is_valid else None for x in column], pa.string())
+    @F.arrow_udf("struct<text: binary, fingerprint: binary>")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        data = pa.array([compress((x.as_py() or "").encode()) for x in texts], pa.binary())
+        return pa.StructArray.from_arrays([data, pa.array([row.tobytes() for row in digests(texts)], pa.binary())], ["text", "fingerprint"])
+
+    return pack.asNondeterministic()(text)
 
-    return unpack.asNondeterministic()(data)
+
+def half_rewritten(own: Column, following: Column) -> Column:
+    """What happens to a text's digest when the beginning of another text takes the
+    place of its second half.
+
+    Both columns come from ``packed_with_fingerprint``.  Gives a struct: n_chars,
+    edited_sha256 (of the edited text), edited_fingerprint, near_edited and
+    near_next, the likeness to the edited and to the other text."""
+    fields = {"n_chars": pa.int64(), "edited_sha256": pa.string(), "edited_fingerprint": pa.binary(), "near_edited": pa.float64(), "near_next": pa.float64()}
+
+    @F.arrow_udf("struct<n_chars: long, edited_sha256: string, edited_fingerprint: binary, near_edited: double, near_next: double>")
+    def rewrite(left: pa.Array, right: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        parts = []
+        for first in range(0, len(left), ROWS_AT_ONCE):
+            here, there = left[first : first + ROWS_AT_ONCE], right[first : first + ROWS_AT_ONCE]
+            sizes, edited = [], []
+            for a, b in zip(here.field("text"), there.field("text")):
+                text = decompress(a.as_py()).decode()
+                half = len(text) // 2
+                sizes.append(len(text))
+                edited.append(text[: len(text) - half] + decompress(b.as_py()).decode()[:half])
+            before, after = _from_binary(here.field("fingerprint")), digests(pa.array(edited, pa.string()))
+            columns = [sizes, [hashlib.sha256(x.encode()).hexdigest() for x in edited], [x.tobytes() for x in after]]
+            columns += [likenesses(before, after), likenesses(before, _from_binary(there.field("fingerprint")))]
+            parts.append(pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())], list(fields)))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(fields.items())))
+
+    return rewrite.asNondeterministic()(own, following)
 
 
 def with_next(df: DataFrame, key: str, columns: dict[str, str], ranges: int) -> DataFrame:
@@ -127,13 +163,10 @@ def with_next(df: DataFrame, key: str, columns: dict[str, str], ranges: int) ->
     order = F.coalesce(F.col(key), F.lit(-(2**63)))
     df = df.select(F.struct("*").alias("row"), order.alias("_key"))
     cuts = df.approxQuantile("_key", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    cuts = np.unique(cuts)
-
-    @F.arrow_udf("int")
-    def range_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts, keys.to_numpy(zero_copy_only=False), "right"), pa.int32())
-
-    df = df.withColumn("_range", range_of("_key"))
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    in_ranges = Bucketizer(splits=splits, inputCol="_at_key", outputCol="_range")
+    df = in_ranges.transform(df.withColumn("_at_key", F.col("_key").cast("double"))).drop("_at_key")
+    df = df.withColumn("_range", F.col("_range").cast("int"))
     tops = sorted(df.groupBy("_range").agg(F.max("_key")).collect())  # at most one row for each range
     if not tops:
         tops = [(0, 0)]

@@ -42,24 +42,18 @@ def fingerprint_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The copy's second half is replaced by the beginning of the next document
     in descending order of doc_id."""
-    text = F.coalesce("text", F.lit(""))
-    docs = documents(spark, tables_dir).select("doc_id", fingerprints.packed(text).alias("text"), fingerprints.fingerprint(text).alias("fingerprint"))
+    docs = documents(spark, tables_dir).select("doc_id", fingerprints.packed_with_fingerprint(F.col("text")).alias("own"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = fingerprints.with_next(docs, "doc_id", {"next_text": "text", "next_fingerprint": "fingerprint"}, ranges)
-    docs = docs.withColumns({name: fingerprints.unpacked(F.col(name)) for name in ("text", "next_text")})
-    n = F.char_length("text").cast("long")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), (n - half).cast("int")), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", n.alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    docs = docs.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    docs = fingerprints.with_next(docs, "doc_id", {"next": "own"}, ranges)
+    docs = docs.select("doc_id", "own.fingerprint", fingerprints.half_rewritten(F.col("own"), F.col("next")).alias("edit"))
     return docs.select(
         "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "edit.n_chars",
+        "edit.edited_sha256",
         F.lower(F.hex("fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        F.lower(F.hex("edit.edited_fingerprint")).alias("edited_fingerprint"),
+        "edit.near_edited",
+        "edit.near_next",
     )
 
 
