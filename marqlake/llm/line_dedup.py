@@ -4,14 +4,14 @@ A ``LineIndex`` is a folder of tables that grows with every change:
 
 * ``refs`` is the exact reference table: one row for each document and distinct
   line key.  A key's references are its rows.
-* ``state`` has cuckoo filters of all keys, by shard of the key space, and the
-  keys that a filter, or their own batch, had seen before.
+* ``state`` has a cuckoo filter of every batch's keys, by shard of the key space,
+  and the keys that an older filter, or their own batch, had seen before.
 * ``removed`` has the documents taken out again.
 
 A new batch is checked against the filters, shard by shard.  Only keys that may
 be known need the exact table, and most lines of a corpus are new.  Taking
-documents out also takes their last references out of the filters, so a line
-that was a repeat can become unique again.
+documents out also takes keys out of their batch's filter once no document of the
+batch holds them, so a line that was a repeat can become unique again.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ MIN_CHARS = 10
 SPACE = b" \t\n\x0b\x0c\r"
 
 _REFS = "key binary, shard int, doc_id long"
-_STATE = "shard int, filter binary, key binary"
+_STATE = "shard int, batch int, filter binary, key binary"
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -77,12 +77,17 @@ def _joined(read):
     return run
 
 
-def _state(shard: int, filters: list[CuckooFilter], keys: list[bytes]) -> pa.Table:
+def _filters(table: pa.Table) -> dict[int, CuckooFilter]:
+    """A shard's filters by batch."""
+    return {batch: CuckooFilter.from_bytes(data) for batch, data in zip(table["batch"].to_pylist(), table["filter"].to_pylist())}
+
+
+def _state(shard: int, filters: dict[int, CuckooFilter], keys: list[bytes]) -> pa.Table:
     """A shard's filters and the keys that may repeat, one a row."""
-    data = [f.to_bytes() for f in filters]
-    n = len(data) + len(keys)
-    columns = [[shard] * n, data + [None] * len(keys), [None] * len(data) + keys]
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["shard", "filter", "key"])
+    data, free = [f.to_bytes() for f in filters.values()], [None] * len(keys)
+    columns = [[shard] * (len(data) + len(keys)), [*filters, *free], data + free, [None] * len(data) + keys]
+    types = pa.int32(), pa.int32(), pa.binary(), pa.binary()
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "batch", "filter", "key"])
 
 
 class LineIndex:
@@ -110,22 +115,23 @@ class LineIndex:
         self._write(last.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(by_shard, _STATE), "state")
 
     def refs(self) -> DataFrame:
-        """The references of all documents that are in the index."""
+        """The references of all documents that are in the index, with their batch."""
         refs, gone = self._read("refs").alias("r"), self._read("removed").alias("g")
-        return refs.join(gone, F.expr("r.doc_id = g.doc_id and r.version < g.version"), "left_anti").drop("version")
+        return refs.join(gone, F.expr("r.doc_id = g.doc_id and r.version < g.version"), "left_anti").withColumnRenamed("version", "batch")
 
     def insert(self, docs: DataFrame) -> None:
         """Add documents (doc_id, text); rows without an id are left out."""
         self.version += 1
+        batch = self.version
         self._write(_keys_of(docs, self.shards), "refs")
 
         def probe(shard: tuple, filters: pa.Table, keys: pa.Table) -> pa.Table:
-            held = [CuckooFilter.from_bytes(data) for data in filters["filter"].to_pylist()]
+            held = _filters(filters)
             half = _first_half(keys["key"])
             known = np.zeros(len(half), bool)
-            for cuckoo in held:
+            for cuckoo in held.values():
                 known |= cuckoo.contains(half)
-            held.append(CuckooFilter.of(np.unique(half[~known])))
+            held[batch] = CuckooFilter.of(np.unique(half))
             return _state(shard[0].as_py(), held, keys["key"].filter(pa.array(known | keys["again"].to_numpy())).to_pylist())
 
         # one row for each key, combined before the shuffle, so a frequent line weighs no more than a rare one
@@ -135,16 +141,14 @@ class LineIndex:
     def remove(self, docs: DataFrame) -> None:
         """Take the documents with these ids out again."""
         ids, refs = docs.select("doc_id").distinct(), self.refs()
-        staying = refs.join(ids, "doc_id", "left_anti").select("key")
-        leaving = refs.join(ids, "doc_id", "left_semi").select("key", "shard").distinct().join(staying, "key", "left_anti")
+        staying = refs.join(ids, "doc_id", "left_anti").select("key", "batch")
+        leaving = refs.join(ids, "doc_id", "left_semi").select("key", "shard", "batch").distinct().join(staying, ["key", "batch"], "left_anti")
 
         def forget(shard: tuple, filters: pa.Table, keys: pa.Table) -> pa.Table:
-            held = [CuckooFilter.from_bytes(data) for data in filters["filter"].to_pylist()]
-            half = _first_half(keys["key"])
-            for cuckoo in held:
-                inside = cuckoo.contains(half)
-                cuckoo.remove(half[inside])
-                half = half[~inside]
+            held = _filters(filters)
+            half, batch = _first_half(keys["key"]), keys["batch"].to_numpy()
+            for own, cuckoo in held.items():
+                cuckoo.remove(half[batch == own])
             return _state(shard[0].as_py(), held, [])
 
         self.version += 1
