@@ -11,6 +11,7 @@ budget: some whole epochs and the beginning of the next one.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,29 +41,36 @@ def share_out(budget: int, weights: Sequence[float], limits: Sequence[int]) -> l
         for k in full:
             given[k] = limits[k]
             budget -= limits[k]
-        open_parts = [k for k in open_parts if k not in full]
+        taken = set(full)
+        open_parts = [k for k in open_parts if k not in taken]
     return given
 
 
 def leaf_budgets(limits: Mapping[Path, int], budget: int, weights: Mapping[Path, float]) -> dict[Path, int]:
     """Tokens for each leaf.  ``weights`` holds weights relative to siblings, by
     the path of a node at any level; a node without one weighs 1."""
-
-    def fill(prefix: Path, leaves: dict[Path, int], budget: int) -> dict[Path, int]:
-        if prefix in leaves:
-            return {prefix: min(budget, leaves[prefix])}
-        depth = len(prefix) + 1
-        children = sorted({leaf[:depth] for leaf in leaves}, key=json.dumps)
-        below = [{leaf: n for leaf, n in leaves.items() if leaf[:depth] == child} for child in children]
-
-        def reach(node: Path, leaves: dict[Path, int]) -> int:
-            """What the leaves below a node can give, without those of weight 0."""
-            return sum(n for leaf, n in leaves.items() if all(weights.get(leaf[:k], 1) > 0 for k in range(len(node), len(leaf) + 1)))
-
-        parts = share_out(budget, [weights.get(c, 1) for c in children], [reach(c, b) for c, b in zip(children, below)])
-        return {leaf: n for child, part, own in zip(children, parts, below) for leaf, n in fill(child, own, part).items()}
-
-    return fill((), dict(limits), budget) if limits else {}
+    children: dict[Path, set[Path]] = {}
+    reach: Counter[Path] = Counter()  # what the leaves below a node can give, without those of weight 0
+    for leaf, n in limits.items():
+        for depth in range(len(leaf)):
+            children.setdefault(leaf[:depth], set()).add(leaf[: depth + 1])
+        for depth in range(len(leaf), -1, -1):
+            if weights.get(leaf[:depth], 1) <= 0:
+                break
+            reach[leaf[:depth]] += n
+    given = {(): min(budget, reach[()])}
+    nodes = [()]
+    for node in nodes:  # grows while it is read
+        below = sorted(children.get(node, ()), key=json.dumps)
+        given |= zip(below, share_out(given[node], [weights.get(c, 1) for c in below], [reach[c] for c in below]))
+        nodes += below
+    return {leaf: given[leaf] for leaf in limits}
+
+
+def _measured(df: DataFrame) -> DataFrame:
+    """A table with one row for each leaf, as rows whose size Spark knows.  Joins
+    then broadcast it if that size allows, before anything else is shuffled."""
+    return df.sparkSession.createDataFrame(df.toArrow())
 
 
 def mix(docs: DataFrame, levels: Sequence[Column], tokens: Column, weights: Mapping[Path, float], budget: int | None = None, max_epochs: int = 4, seed: int = 0) -> DataFrame:
@@ -82,16 +90,16 @@ def mix(docs: DataFrame, levels: Sequence[Column], tokens: Column, weights: Mapp
     budget = sum(have.values()) if budget is None else budget
     given = leaf_budgets({path: n * max_epochs for path, n in have.items()}, budget, weights)
     plan = [(r.leaf, *divmod(given[path], max(1, r.n))) for r, path in zip(found, have)]
-    plan = spark.createDataFrame(plan, "leaf string, whole long, rest long")
+    plan = _measured(spark.createDataFrame(plan, "leaf string, whole long, rest long"))
 
     # the last epoch's order, and where each leaf's budget ends in it: first the slot, then the place in the slot
     place = F.xxhash64(F.lit(seed), "whole", "row.doc_id", F.xxhash64("row.text"))
     rows = rows.join(plan, "leaf").withColumn("place", place).withColumn("slot", F.shiftright("place", 64 - SLOTS.bit_length() + 1))
     cut = _crossing(rows.where("rest > 0").groupBy("leaf", "rest", "slot").agg(F.sum("size").alias("size")), ["leaf"], "slot", F.col("rest"))
-    cut = cut.select("leaf", F.col("slot").alias("cut_slot"), (F.col("rest") - F.col("before")).alias("in_slot"))
+    cut = _measured(cut.select("leaf", F.col("slot").alias("cut_slot"), (F.col("rest") - F.col("before")).alias("in_slot")))
     last = rows.join(cut, "leaf").where("slot = cut_slot").groupBy("leaf", "in_slot", "place").agg(F.sum("size").alias("size"))
     last = _crossing(last, ["leaf"], "place", F.col("in_slot"))
-    last = last.select("leaf", F.col("place").alias("end"), (F.col("in_slot") - F.col("before")).alias("part"))
+    last = _measured(last.select("leaf", F.col("place").alias("end"), (F.col("in_slot") - F.col("before")).alias("part")))
 
     rows = rows.join(last, "leaf", "left")
     epochs = F.col("whole") + F.when(F.col("place") <= F.col("end"), 1).otherwise(0)
