@@ -62,6 +62,10 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
     return total.withColumn("place", place - 1).where(F.col("place") < size).drop("n")
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Column:
     """Struct of the predicted language and a score from 0 to 1: one minus the
     distance over the largest possible one.
@@ -96,6 +100,5 @@ def predict(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Colu
     nothing = F.struct(F.lit(NO_LANGUAGE).alias("lang"), F.lit(0.0).alias("score"))
     if not langs:
         return nothing
-    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     nearest = nearest.asNondeterministic()  # else each use of the column would run it again
-    return F.when(has_letter, nearest(F.lower(text))).otherwise(nothing)
+    return F.when(has_letter(text), nearest(F.lower(text))).otherwise(nothing)

@@ -89,6 +89,13 @@ def test_mix_fills_siblings_before_other_branches(spark):
     assert mixing.mix(docs.limit(0), [F.col("domain")], F.col("n"), {}).count() == 0
 
 
+def test_budgets_of_many_leaves():
+    limits = {(str(k % 7), str(k)): 1 + k % 50 for k in range(100_000)}
+    given = mixing.leaf_budgets(limits, 1_000_000, {("3",): 2.0, ("4", "11"): 0.0})
+    assert sum(given.values()) == 1_000_000 and given["4", "11"] == 0
+    assert all(given[leaf] <= n for leaf, n in limits.items())
+
+
 def test_quality_model_on_held_out_rows(corpus):
     good = [prose(k, 80) for k in range(120)]
     bad = [" ".join(w.upper() + "!!" for w in prose(k, 80).split()) for k in range(200, 320)]
@@ -138,6 +145,20 @@ def test_line_dedup_is_reversible(spark, corpus, folder):
     assert texts()[10] == ("own line number ten", 2)
 
 
+def test_removed_lines_leave_the_others_known(spark, corpus, folder):
+    from marqlake.llm import line_dedup
+
+    lines = lambda name: "\n".join(f"line {name} number {k}" for k in range(60_000))
+    first, second = corpus([(1, lines("one"))]), corpus([(2, lines("two"))])
+    index = LineIndex(spark, folder, shards=1)
+    index.insert(first)
+    index.insert(second)  # some of these lines look known to the first filter
+    index.remove(second)
+    filters = spark.read.parquet(f"{folder}/state/{index.version}").where("filter is not null and batch = 1").collect()
+    keys = line_dedup._keys_of(first, 1).select("key").toArrow()["key"]
+    assert CuckooFilter.from_bytes(filters[0]["filter"]).contains(line_dedup._first_half(keys)).all()
+
+
 def test_byte_bpe_equals_the_library(spark, corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as f:
@@ -147,8 +168,9 @@ def test_byte_bpe_equals_the_library(spark, corpus):
     parts = ["a", "the", "ing", "日本", "é", " ", "  ", "\n", "12", "!!", "ция", "\x00", "😀", "aaaa", "abab", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)] + [None, "", "ab" * 20_000, LONG]
     shared = bpe.load_ranks(spark, path)
-    docs = corpus(texts).withColumn("ids", bpe.encode(F.col("text"), shared))
-    found = by_id(docs.withColumn("back", bpe.decode(F.col("ids"), shared)), "ids", "back")
+    docs = corpus(texts).withColumn("ids", bpe.encode(F.col("text"), shared)).withColumn("trip", bpe.round_trip(F.col("text"), shared))
+    assert docs.where("trip.ids != ids").count() == 0
+    found = by_id(docs.withColumn("back", bpe.decode(F.col("ids"), shared)).where(F.col("back") == F.col("trip.decoded")), "ids", "back")
     assert all((library.encode_ordinary(t or ""), (t or "").encode()) == (ids, bytes(back)) for t, (ids, back) in zip(texts, map(found.get, range(len(texts)))))
 
 
@@ -249,6 +271,14 @@ def test_languages(spark, corpus):
     assert corpus(["abc"]).select(language.predict(F.col("text"), profiles.limit(0))["lang"]).first()[0] == "und"
 
 
+def test_pipeline_keeps_documents_without_labels(spark, corpus):
+    import corpus_pipeline
+
+    docs = corpus([(1, prose(1, 9)), (2, "12 !"), (3, None), (4, "é")]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted((row.doc_id, row.lang) for row in kept.collect()) == [(1, None), (4, None)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "text of no one"), (2, prose(7, 50)), (2, prose(7, 50)), (3, "12")]])
 def test_pipeline_stages_take_odd_rows(spark, corpus, folder, rows):
     import corpus_pipeline
