@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marqlake.llm import bpe, language, queries
@@ -20,9 +20,11 @@ from marqlake.session import run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter, and give the others the language that
-    their text shows.  Profiles come from the documents' own language labels."""
+    their text shows.  Profiles come from the documents' own language labels; if
+    there are none, documents keep the label that they have."""
     found = language.predict(F.col("text"), language.learn_profiles(docs))["lang"]
-    return docs.withColumn("lang", found).where(F.col("lang") != language.NO_LANGUAGE)
+    lang = F.when(found == language.NO_LANGUAGE, F.col("lang")).otherwise(found)
+    return docs.where(language.has_letter(F.col("text"))).withColumn("lang", lang)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,11 +35,12 @@ def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and no second
-    row of the same document.  Rows without an id all stay."""
+    """Keep the first document of each group of near duplicates, and of rows that
+    share an id the one with the least values.  Rows without an id all stay."""
     found = near_duplicates(docs, run_dir(spark, "near-duplicates"))
     first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    in_order = Window.partitionBy("doc_id").orderBy(*(c for c in docs.columns if c != "doc_id"))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(in_order)).where("_row = 1").drop("_row")
     return kept.union(docs.where("doc_id is null"))
 
 
@@ -49,9 +52,9 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as token ids; ``exact`` says that they decode to the same text."""
     ranks = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", "ids", (bpe.decode(F.col("ids"), ranks) == F.col("text")).alias("exact"))
+    exact = F.col("trip.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    trips = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text"), ranks).alias("trip"))
+    return trips.select("doc_id", "lang", "source", "trip.ids", exact.alias("exact"))
 
 
 STAGES = [
