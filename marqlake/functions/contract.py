@@ -24,6 +24,8 @@ A line whose cell count differed from its header's -> only ``Row:malformed``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,18 @@ MESSAGES = {
     "blank": "Value error, Manufacturer name cannot be empty.",
     "not_float": "Input should be a valid number, unable to parse string as a number",
 }
+
+
+@dataclass(frozen=True)
+class Leniency:
+    """Deviations that the contract puts up with; none by default."""
+
+    header_case: bool = False  # a header may name the fields in any letter case
+    percent_sign: bool = False  # one '%' may directly follow the numeral of Pct
+
+
+STRICT, RELAXED = Leniency(), Leniency(header_case=True, percent_sign=True)
+
 MALFORMED_ERROR = "Row:malformed"
 MALFORMED_MESSAGE = "Row: malformed"
 
@@ -73,7 +87,7 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | c.isin(MISSING_TOKENS)
 
 
-def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line") -> DataFrame:
+def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line", leniency: Leniency = STRICT) -> DataFrame:
     """Add typed values, per-field error codes and the verdict to raw rows.
 
     ``rows`` carries the five text cells, the file's header line and the
@@ -86,10 +100,11 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
     inside generated code.
     """
     base = rows.columns
-    names = F.split(F.col(header), ",", -1)
+    spelled = F.lower if leniency.header_case else lambda name: name
+    names = F.split(spelled(F.col(header)), ",", -1)
     stripped = rows.select(
         *base,
-        *[F.coalesce(F.array_contains(names, f), F.lit(False)).alias(f"h_{f}") for f in FIELDS],
+        *[F.coalesce(F.array_contains(names, spelled(F.lit(f))), F.lit(False)).alias(f"h_{f}") for f in FIELDS],
         *[is_missing(F.col(f)).alias(f"m_{f}") for f in FIELDS],
         *[strip_whitespace(F.col(f)).alias(f"s_{f}") for f in FIELDS],
     )
@@ -103,10 +118,11 @@ def annotate(rows: DataFrame, header: str = "header", bad_line: str = "bad_line"
         slow = F.when(text.rlike(INTEGER_PATTERN), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("long"))
         return F.coalesce(F.when(plain, text.try_cast("long")), slow)
 
+    share = F.regexp_replace("s_Pct", r"%\z", "") if leniency.percent_sign else F.col("s_Pct")
     parsed = stripped.select(
         "*",
         *[whole(f).alias(f"v_{f}") for f in INTEGER_FIELDS],
-        F.when(F.col("s_Pct").rlike(FLOAT_PATTERN), F.col("s_Pct").try_cast("double")).alias("v_Pct"),
+        F.when(share.rlike(FLOAT_PATTERN), share.try_cast("double")).alias("v_Pct"),
     )
 
     malformed = F.col(bad_line).isNotNull()

@@ -204,10 +204,10 @@ def resent_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 
-def _gate_cte() -> str:
+def _gate_cte(rows: str = "feed_rows", gate: str = "gate", relaxed: bool = False) -> str:
     """DuckDB common table expression ``gate``: every feed row with its raw
     cells, typed values (v*), error codes (c*), errors, verdict, run date and
-    batch number."""
+    batch number.  ``relaxed`` applies the lenient contract."""
     ws = contract.WHITESPACE
     tokens = ", ".join("'" + t + "'" for t in contract.MISSING_TOKENS)
 
@@ -233,14 +233,14 @@ def _gate_cte() -> str:
         f"CASE WHEN NOT hm THEN 'missing' WHEN Make IS NULL OR Make IN ({tokens}) THEN 'not_string' "
         f"WHEN {sm} = '' THEN 'blank' END"
     )
-    sp = strip("Pct")
+    sp = f"regexp_replace({strip('Pct')}, '%\\z', '')" if relaxed else strip("Pct")
     vp = f"CASE WHEN regexp_full_match({sp}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({sp} AS DOUBLE) END"
     cp = (
         f"CASE WHEN NOT hp THEN 'missing' WHEN Pct IS NULL OR Pct IN ({tokens}) THEN NULL "
         f"WHEN ({vp}) IS NULL THEN 'not_float' END"
     )
     has = ", ".join(
-        f"COALESCE(list_contains(string_split(f.header, ','), '{name}'), false) AS {alias}"
+        f"COALESCE(list_contains(string_split({'lower(f.header)' if relaxed else 'f.header'}, ','), '{name.lower() if relaxed else name}'), false) AS {alias}"
         for name, alias in [("Year", "hy"), ("Month", "hmo"), ("Make", "hm"), ("Quantity", "hq"), ("Pct", "hp")]
     )
     msg = "CASE {c} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in contract.MESSAGES.items()) + " END"
@@ -249,10 +249,10 @@ def _gate_cte() -> str:
         for f, c in [("Year", "cy"), ("Month", "cmo"), ("Make", "cm"), ("Quantity", "cq"), ("Pct", "cp")]
     )
     return f"""
-g0 AS (SELECT r.*, f.landed_at, f.source, {has} FROM feed_rows r LEFT JOIN feed_files f USING (file_id)),
-g1 AS (SELECT g0.*, {vy} AS vy, {cy} AS cy, {vmo} AS vmo, {cmo} AS cmo, {sm} AS vm, {cm} AS cm,
-              {vq} AS vq, {cq} AS cq, {vp} AS vp, {cp} AS cp FROM g0),
-gate AS (SELECT g1.*,
+{gate}_0 AS (SELECT r.*, f.landed_at, f.source, {has} FROM {rows} r LEFT JOIN feed_files f USING (file_id)),
+{gate}_1 AS (SELECT {gate}_0.*, {vy} AS vy, {cy} AS cy, {vmo} AS vmo, {cmo} AS cmo, {sm} AS vm, {cm} AS cm,
+              {vq} AS vq, {cq} AS cq, {vp} AS vp, {cp} AS cp FROM {gate}_0),
+{gate} AS (SELECT {gate}_1.*,
        CASE WHEN bad_line IS NOT NULL THEN ['Row:malformed'] ELSE list_filter([
          CASE WHEN cy IS NOT NULL THEN 'Year:' || cy END, CASE WHEN cmo IS NOT NULL THEN 'Month:' || cmo END,
          CASE WHEN cm IS NOT NULL THEN 'Make:' || cm END, CASE WHEN cq IS NOT NULL THEN 'Quantity:' || cq END,
@@ -260,7 +260,7 @@ gate AS (SELECT g1.*,
        CASE WHEN bad_line IS NOT NULL THEN 'Row: malformed' ELSE concat_ws('; ', {readable}) END AS validation_errors,
        strftime(timezone('UTC', landed_at), '%Y%m%d') AS ingestion_date,
        CAST(strftime(timezone('UTC', landed_at), '%Y%m%d%H%M%S') AS BIGINT) * 100 + file_id % 100 AS batch_id
-FROM g1)
+FROM {gate}_1)
 """
 
 
@@ -286,6 +286,10 @@ QUARANTINE_FEED_ROWS_SQL = f"""WITH {GATE_CTE}
 SELECT file_id, line_no, Year, Month, Make, Quantity, Pct, validation_errors, ingestion_date
 FROM gate WHERE len(errors) > 0"""
 
+_REJECTED = "(SELECT file_id, line_no, Year, Month, Make, Quantity, Pct, bad_line FROM gate WHERE len(errors) > 0)"
+REPLAY_QUARANTINE_SQL = f"""WITH {GATE_CTE}, {_gate_cte(_REJECTED, "again", relaxed=True)}
+SELECT {_TYPED}, ingestion_date, batch_id FROM again WHERE len(errors) = 0"""
+
 GATE_RUN_SUMMARY_SQL = f"""WITH {GATE_CTE},
 c AS (SELECT file_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE len(errors) = 0) AS v FROM gate GROUP BY 1)
 SELECT f.file_id, strftime(timezone('UTC', f.landed_at), '%Y%m%d') AS ingestion_date,

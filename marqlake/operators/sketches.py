@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,24 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float
     return found.where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * F.col("n"))).select(
         F.col("item").alias(column), F.col("count").alias("requests")
     )
+
+
+SKETCH_BITS = 14  # a standard error of 0.8 %
+
+
+def daily_makes(bronze: DataFrame) -> DataFrame:
+    """A summary for each run date: its rows and a mergeable sketch of its makes."""
+    return bronze.groupBy("ingestion_date").agg(F.count("*").alias("rows"), F.hll_sketch_agg("Make", F.lit(SKETCH_BITS)).alias("makes"))
+
+
+def trailing_makes(daily: DataFrame, days: tuple[int, ...] = (7, 30, 365)) -> DataFrame:
+    """Rows and about how many makes the last ``days`` calendar days had, for every
+    run date.  Reads one small row for each run date, never bronze."""
+    daily = daily.withColumn("day", F.unix_date(F.to_date("ingestion_date", "yyyyMMdd")))
+    windows = []
+    for n in days:
+        past = Window.orderBy("day").rangeBetween(1 - n, 0)
+        makes = F.hll_sketch_estimate(F.hll_union_agg("makes").over(past))
+        windows.append(F.struct(F.lit(n).cast("long").alias("days"), F.sum("rows").over(past).alias("rows"), makes.alias("active_makes")))
+    found = daily.select("ingestion_date", F.array(*windows).alias("windows"))
+    return found.select("ingestion_date", F.inline("windows"))

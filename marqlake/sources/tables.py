@@ -103,6 +103,17 @@ CSV_LINES = T.StructType(
     ]
 )
 
+LOOKUP_HISTORY = T.StructType(
+    [
+        T.StructField("manufacturer", T.StringType()),
+        T.StructField("year_month", T.StringType()),
+        T.StructField("valid_from", T.LongType()),
+        T.StructField("valid_to", T.LongType()),
+        T.StructField("Quantity", T.LongType()),
+        T.StructField("Pct", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "feed_files": FEED_FILES,
     "feed_rows": FEED_ROWS,

@@ -71,6 +71,10 @@ class VersionedTable:
     def _path(self, number: int, label: str) -> str:
         return f"{self.root}/version={number:012d}.{label}"
 
+    def labels(self, spark: SparkSession) -> list[str]:
+        """The labels of all versions, in order."""
+        return [label for _, label in self._committed(spark)]
+
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The newest version, or None when there is none."""
         versions = self._committed(spark)
