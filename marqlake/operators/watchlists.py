@@ -86,21 +86,23 @@ def watchlist_trend(lists: DataFrame, silver: DataFrame, n: int = 300) -> DataFr
     """For each list, its first n raw silver rows by (year_month,
     manufacturer, quantity).
 
-    Within one make the order is (year_month, quantity), so only a make's own
-    first n rows can reach any list's first n.  Each make is cut to n rows
-    first (a row-number filter that Spark also applies map-side), which
-    bounds the join however many lists share a hot make."""
+    Rows are counted by make and month first.  The counts tell in which month a
+    list has its n rows, and only rows up to that month are joined.  A month that
+    comes after a make's own first n rows is in no list."""
     rows = silver.select(
         year_month("Year", "Month").alias("year_month"),
         F.col("Make").alias("manufacturer"),
         F.col("Quantity").alias("quantity"),
     )
-    per_make = Window.partitionBy("manufacturer").orderBy("year_month", "quantity")
-    head = rows.withColumn("k", F.row_number().over(per_make)).where(F.col("k") <= n).drop("k")
-    wanted = _elements(lists).distinct()
+    months = rows.groupBy("manufacturer", "year_month").agg(F.count("*").alias("rows"))
+    by_month = Window.partitionBy("manufacturer").orderBy("year_month")
+    months = months.withColumn("upto", F.sum("rows").over(by_month)).where(F.col("upto") - F.col("rows") < n).drop("upto")
+    wanted = _elements(lists).distinct().join(months, "manufacturer")
+    earlier = F.sum("rows").over(Window.partitionBy("list_id").orderBy("year_month")) - F.sum("rows").over(Window.partitionBy("list_id", "year_month"))
+    wanted = wanted.withColumn("earlier", earlier).where(F.col("earlier") < n).select("list_id", "manufacturer", "year_month")
     per_list = Window.partitionBy("list_id").orderBy("year_month", "manufacturer", "quantity")
     return (
-        wanted.join(head, "manufacturer")
+        wanted.join(rows, ["manufacturer", "year_month"])
         .withColumn("k", F.row_number().over(per_list))
         .where(F.col("k") <= n)
         .select("list_id", "year_month", "manufacturer", "quantity")

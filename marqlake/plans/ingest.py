@@ -1,17 +1,15 @@
 """Batch ingest: gate delivered feed rows into bronze and the quarantine.
 
-Each side is gated from the source and appended to its folder partitioned
-by run date, and the write counts its rows.  A side with no rows writes
-nothing.  The writes go through Spark's committer, so a task lost with an
+The rows are gated once, and each side is appended to its folder partitioned
+by run date.  A side with no rows writes nothing.  The writes go through Spark's committer, so a task lost with an
 executor is re-run without leaving partial files behind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marqlake import session
@@ -30,28 +28,23 @@ class GateReport:
     quarantine_path: str
 
 
-def _write_side(annotated: DataFrame, side: Callable[[DataFrame], DataFrame], path: str) -> tuple[int, int] | None:
-    """Append one side partitioned by run date.  The same pass counts all rows
-    and the valid ones, before they are told apart.  A side without rows writes
-    nothing and counts nothing."""
-    if side(annotated).isEmpty():
-        return None
-    seen = Observation()
-    counts = F.count(F.lit(1)).alias("processed"), F.count_if("valid").alias("valid")
-    lake.append_partitioned(side(annotated.observe(seen, *counts)), path, "ingestion_date")
-    return int(seen.get["processed"]), int(seen.get["valid"])
-
-
 def gate_and_write(rows: DataFrame, files: DataFrame, bronze_path: str, quarantine_path: str) -> GateReport:
     """Gate ``rows`` (joined to their ``files``) and append both sides.
 
-    Writing the valid rows counts the rejects too, so a clean feed is gated once."""
-    annotated = gate.annotated_rows(rows, files)
-    counts = _write_side(annotated, gate.valid_rows, bronze_path)
-    if counts is None or counts[0] > counts[1]:
-        counts = _write_side(annotated, gate.rejected_rows, quarantine_path) or (0, 0)
-    processed, valid = counts
-    return GateReport(processed, valid, processed - valid, bronze_path, quarantine_path)
+    The gate runs once, into a staging folder that both sides are written from.  A
+    side without rows writes nothing."""
+    spark = rows.sparkSession
+    staged = session.run_dir(spark, "gated")
+    gated = gate.gated_columns(gate.annotated_rows(rows, files))
+    gated.write.partitionBy("valid").parquet(staged)
+    gated = spark.read.schema(gated.schema).parquet(staged)
+    counts = {row.valid: row["count"] for row in gated.groupBy("valid").count().collect()}
+    valid, rejected = counts.get(True, 0), counts.get(False, 0)
+    if valid:
+        lake.append_partitioned(gate.valid_rows(gated.where("valid")), bronze_path, "ingestion_date", valid)
+    if rejected:
+        lake.append_partitioned(gate.rejected_rows(gated.where("not valid")), quarantine_path, "ingestion_date", rejected)
+    return GateReport(valid + rejected, valid, rejected, bronze_path, quarantine_path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -106,7 +99,7 @@ def ingest_new(spark: SparkSession, files: DataFrame, lines: DataFrame, lake_dir
     lake; returns one row of counts per new file.
 
     Gated files are recorded in the lake once both sides are written.  A run that
-    follows an interrupted one leaves out what the lake already holds of a file."""
+    follows an interrupted one leaves out the lines that the lake already holds."""
     runs = f"{lake_dir}/gated_files"
     known = spark.read.schema(GATED_FILES).parquet(f"{runs}/*") if lake.path_exists(spark, runs) else spark.createDataFrame([], GATED_FILES)
     new = files.where("gated_at is null").join(known, "file_id", "left_anti")
@@ -119,8 +112,8 @@ def ingest_new(spark: SparkSession, files: DataFrame, lines: DataFrame, lake_dir
 
     bronze, quarantine = f"{lake_dir}/bronze", f"{lake_dir}/quarantine"
     for side, read, path in ((gate.valid_rows, read_bronze, bronze), (gate.rejected_rows, read_quarantine, quarantine)):
-        held = read(spark, path).join(ids, key, "left_semi").select(*key).distinct()
-        lake.append_partitioned(side(annotated).join(held, key, "left_anti"), path, "ingestion_date")
+        held = read(spark, path).join(ids, key, "left_semi").select(*key, "line_no").distinct()
+        lake.append_partitioned(side(annotated).join(held, [*key, "line_no"], "left_anti"), path, "ingestion_date")
 
     valid = read_bronze(spark, bronze).join(ids, key, "left_semi").groupBy("file_id").agg(F.count("*").alias("valid"), F.sum("Quantity").alias("units"))
     rejected = read_quarantine(spark, quarantine).join(ids, key, "left_semi").groupBy("file_id").agg(F.count("*").alias("quarantined"))

@@ -107,12 +107,13 @@ def read_landed_csv_stream(spark: SparkSession, path: str, max_files_per_trigger
         .option("latestFirst", "false")
         .text(path, wholetext=True)
     )
-    return parse_landed_csv(raw)
+    return parse_landed_csv(raw).where("line_no is not null")
 
 
 def parse_landed_csv(raw: DataFrame) -> DataFrame:
     """Parse whole-file text rows (``value`` plus the file's ``_metadata``)
-    into landing records."""
+    into landing records.  A file without data lines gives one record that has
+    the file's facts only."""
     lines = F.transform(F.split("value", "\n", -1), lambda line, k: F.struct((k + 1).cast("long").alias("line_no"), _clean(line, k == 0).alias("line")))
     files = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -128,13 +129,13 @@ def parse_landed_csv(raw: DataFrame) -> DataFrame:
         F.regexp_extract(F.regexp_extract("file_name", r"([^/]*)$", 1), r"^([A-Za-z]+)_sales_", 1).alias("source"),
         header_text(F.col("names")).alias("header"),
         "layout",
-        F.inline(F.slice("lines", F.lit(2), F.greatest(F.size("lines") - 1, F.lit(0)))),
+        F.inline_outer(F.slice("lines", F.lit(2), F.greatest(F.size("lines") - 1, F.lit(0)))),
     )
     return _bound(rows).select("file_id", "line_no", *contract.FIELDS, "bad_line", "landed_at", "header", "source", "file_name")
 
 
 def feed_tables(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landing records into the feed row table and the file table."""
-    rows = landed.select("file_id", "line_no", *contract.FIELDS, "bad_line")
+    rows = landed.where("line_no is not null").select("file_id", "line_no", *contract.FIELDS, "bad_line")
     files = landed.select("file_id", "file_name", "source", "landed_at", "header").distinct()
     return rows, files

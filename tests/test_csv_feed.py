@@ -31,6 +31,16 @@ def _land(spark) -> str:
     return folder
 
 
+def test_a_file_with_a_header_only_is_reported(spark):
+    folder = _land(spark)
+    with open(os.path.join(folder.removeprefix("file:"), "hourly_sales_20250102_010203_1.csv"), "w", encoding="utf-8") as f:
+        f.write("Year,Month,Make,Quantity,Pct\n")
+    rows, files = csv_feed.feed_tables(csv_feed.read_landed_csv(spark, folder))
+    assert rows.count() == 5 and files.count() == 4
+    counts = gate.gate_run_summary(rows, files).select("processed", "valid", "quarantined").collect()
+    assert sum(tuple(r) == (0, 0, 0) for r in counts) == 1
+
+
 def test_cells_bind_by_header_name(spark):
     landed = csv_feed.read_landed_csv(spark, _land(spark))
     got = {(r["file_name"].rsplit("/", 1)[-1][:8], r["line_no"]): r for r in landed.collect()}
@@ -158,3 +168,13 @@ def test_only_new_files_are_gated(spark, small_dir):
     assert before == (sum(r.valid for r in first + rest), sum(r.quarantined for r in first + rest))
     assert ingest.ingest_new(spark, files, lines, lake).count() == 0
     assert before == (ingest.read_bronze(spark, f"{lake}/bronze").count(), ingest.read_quarantine(spark, f"{lake}/quarantine").count())
+
+
+def test_an_interrupted_ingest_goes_on_line_by_line(spark, small_dir):
+    files, lines = tables.csv_files(spark, small_dir), tables.csv_lines(spark, small_dir)
+    whole, broken = (session.run_dir(spark, label) for label in ("whole", "broken"))
+    counts = sorted(map(tuple, ingest.ingest_new(spark, files, lines, whole).collect()))
+    part = spark.read.parquet(f"{whole}/bronze").where("line_no % 3 = 0")  # all that a broken append left behind
+    part.write.partitionBy("ingestion_date").parquet(f"{broken}/bronze")
+    assert sorted(map(tuple, ingest.ingest_new(spark, files, lines, broken).collect())) == counts
+    assert ingest.read_bronze(spark, f"{broken}/bronze").count() == sum(row[2] for row in counts)
