@@ -27,8 +27,8 @@ from marqlake.llm.membership import BITS, bitmap, held
 from marqlake.llm.textarrays import TextSlice, ascii_lower, mix64, slices, span_bytes, span_strings, words
 
 NO_LANGUAGE = "und"
-TASK_KEYS = 1 << 21  # phrases that a task holds before it writes a filter
-SHARD_KEYS = 1 << 20  # occurrences of words for each shard
+TASK_KEYS = 1 << 20  # phrases that a task holds before it writes a filter
+SHARD_KEYS = 1 << 19  # occurrences of words for each shard
 
 _BREAKS = np.zeros(256, bool)  # bytes that end a piece; no phrase goes across them
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
