@@ -14,6 +14,7 @@ import base64
 from array import array
 from functools import lru_cache
 from itertools import chain
+from typing import Iterator
 
 import ahocorasick
 import numpy as np
@@ -139,48 +140,37 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(2)
-def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
-    return ByteBpe(rank_file, pattern)
-
-
 def load_ranks(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Share a rank file with the tasks; its size is that of the vocabulary."""
     with open(path, "rb") as f:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
-    """Token ids of each text (null or empty: no ids)."""
+# Each function makes its codec when a task begins, which takes about a second, and
+# gives the memory back when the task ends.
 
-    @F.arrow_udf("array<int>")
-    def to_ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value, pattern)
-        ids, ends = array("i"), [0]
-        for text in texts:
-            ids.extend(codec.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
-    return to_ids.asNondeterministic()(text)  # else each use of the column would run it again
+def encode(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
+    """Token ids of each text (null or empty: no ids)."""
+    return round_trip(text, ranks, pattern)["ids"]
 
 
 def round_trip(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
-    """Struct of each text's token ids and the bytes that they stand for.
-
-    One function does both, so that a task holds one codec."""
+    """Struct of each text's token ids and the bytes that they stand for (null or
+    empty: no ids and no bytes)."""
 
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value, pattern)
-        ids, ends, decoded = array("i"), [0], []
-        for text in texts:
-            own = list(codec.encode(text.as_py() or ""))
-            ids.extend(own)
-            ends.append(len(ids))
-            decoded.append(codec.decode(own))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = ByteBpe(ranks.value, pattern)
+        for texts in batches:
+            ids, ends, decoded = array("i"), [0], []
+            for text in texts:
+                own = list(codec.encode(text.as_py() or ""))
+                ids.extend(own)
+                ends.append(len(ids))
+                decoded.append(codec.decode(own))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
     return there_and_back.asNondeterministic()(text)  # else each use of the column would run it again
 
@@ -189,10 +179,11 @@ def decode(ids: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Colu
     """The bytes that the token ids stand for (null: none)."""
 
     @F.arrow_udf("binary")
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value, pattern)
-        lists = pc.fill_null(lists, [])
-        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
-        return pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
+    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = ByteBpe(ranks.value, pattern)
+        for lists in batches:
+            lists = pc.fill_null(lists, [])
+            flat, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
+            yield pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
 
     return to_bytes(ids)

@@ -78,6 +78,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
         yield TextSlice(row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row])
         row = stop
+    del texts, ends, data
+    pa.default_memory_pool().release_unused()  # a worker lives on after its task
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
