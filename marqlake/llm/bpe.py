@@ -155,6 +155,27 @@ def encode(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Col
     return round_trip(text, ranks, pattern)["ids"]
 
 
+def checked_ids(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
+    """Struct of each text's token ids and whether they decode to the same text.
+    The decoded bytes stay in the task."""
+
+    @F.arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = ByteBpe(ranks.value, pattern)
+        for texts in batches:
+            ids, ends, exact = array("i"), [0], []
+            for text in texts:
+                text = text.as_py() or ""
+                own = list(codec.encode(text))
+                ids.extend(own)
+                ends.append(len(ids))
+                exact.append(codec.decode(own) == text.encode())
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return check.asNondeterministic()(text)  # else each use of the column would run it again
+
+
 def round_trip(text: Column, ranks: Broadcast[bytes], pattern: str = PATTERN) -> Column:
     """Struct of each text's token ids and the bytes that they stand for (null or
     empty: no ids and no bytes)."""

@@ -169,7 +169,8 @@ def test_byte_bpe_equals_the_library(spark, corpus):
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)] + [None, "", "ab" * 20_000, LONG]
     shared = bpe.load_ranks(spark, path)
     docs = corpus(texts).withColumn("ids", bpe.encode(F.col("text"), shared)).withColumn("trip", bpe.round_trip(F.col("text"), shared))
-    assert docs.where("trip.ids != ids").count() == 0
+    docs = docs.withColumn("checked", bpe.checked_ids(F.col("text"), shared))
+    assert docs.where("trip.ids != ids or checked.ids != ids or not checked.exact").count() == 0
     found = by_id(docs.withColumn("back", bpe.decode(F.col("ids"), shared)).where(F.col("back") == F.col("trip.decoded")), "ids", "back")
     assert all((library.encode_ordinary(t or ""), (t or "").encode()) == (ids, bytes(back)) for t, (ids, back) in zip(texts, map(found.get, range(len(texts)))))
 
