@@ -52,9 +52,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as token ids; ``exact`` says that they decode to the same text."""
     ranks = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
-    exact = F.col("trip.decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    trips = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text"), ranks).alias("trip"))
-    return trips.select("doc_id", "lang", "source", "trip.ids", exact.alias("exact"))
+    return docs.select("doc_id", "lang", "source", bpe.checked_ids(F.col("text"), ranks).alias("found")).select("doc_id", "lang", "source", "found.*")
 
 
 STAGES = [
