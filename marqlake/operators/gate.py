@@ -156,27 +156,34 @@ def feed_duplicates(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_id", "line_no").agg(F.count("*").alias("copies")).where("copies >= 2")
 
 
-def resent_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Files whose content repeats an earlier delivery exactly.
+CONTENT = ["line_no", "Year", "Month", "Make", "Quantity", "Pct", "bad_line"]
 
-    A file's content is the set of its distinct lines.  Each file gets a
-    fingerprint (line count and two independent 64-bit hash sums over its
-    distinct lines), which groups candidate copies in one shuffle without
-    collecting any file.  Each candidate is then compared line by line with
-    the first file of its group, so a hash collision cannot report a false
-    copy.
-    """
-    line_cols = ["line_no", "Year", "Month", "Make", "Quantity", "Pct", "bad_line"]
-    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in line_cols])
-    lines = rows.select("file_id", *line_cols).distinct()
-    hashed = lines.withColumn("h1", F.xxhash64(nulls, *line_cols)).withColumn(
-        "h2", F.xxhash64(F.lit("second"), nulls, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in line_cols])
+
+def content_prints(rows: DataFrame) -> DataFrame:
+    """A fingerprint of each file's content, the set of its distinct lines: their
+    number and two independent 64-bit hash sums over them (``lines``, ``s1``, ``s2``).
+
+    No file is collected: its lines are added up in partial sums."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in CONTENT])
+    hashed = rows.select("file_id", *CONTENT).distinct().withColumn("h1", F.xxhash64(nulls, *CONTENT)).withColumn(
+        "h2", F.xxhash64(F.lit("second"), nulls, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CONTENT])
     )
-    prints = hashed.groupBy("file_id").agg(
+    return hashed.groupBy("file_id").agg(
         F.count("*").alias("lines"),
         F.sum(F.col("h1").cast("decimal(38,0)")).alias("s1"),
         F.sum(F.col("h2").cast("decimal(38,0)")).alias("s2"),
     )
+
+
+def resent_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Files whose content repeats an earlier delivery exactly.
+
+    Fingerprints group candidate copies in one shuffle.  Each candidate is
+    then compared line by line with the first file of its group, so a hash
+    collision cannot report a false copy.
+    """
+    lines = rows.select("file_id", *CONTENT).distinct()
+    prints = content_prints(rows)
     ordered = prints.join(files.select("file_id", "landed_at"), "file_id")
     first = ordered.groupBy("lines", "s1", "s2").agg(
         F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id"),
@@ -191,7 +198,7 @@ def resent_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
     orig_lines = lines.withColumnRenamed("file_id", "original_file_id")
     cond = [copy_lines["original_file_id"] == orig_lines["original_file_id"]] + [
-        copy_lines[c].eqNullSafe(orig_lines[c]) for c in line_cols
+        copy_lines[c].eqNullSafe(orig_lines[c]) for c in CONTENT
     ]
     matched = (
         copy_lines.join(orig_lines, cond, "left_semi").groupBy("file_id").agg(F.count("*").alias("matched"))

@@ -1,4 +1,5 @@
-"""Make-name hygiene: spellings that split one make's figures.
+"""Make-name hygiene: spellings that split one make's figures, and known makes for
+misspelt lookups.
 
 Folding a name (Unicode NFKD decomposition, combining marks removed, lower
 case) has no Spark built-in, so it is a vectorised pandas UDF.  It runs only
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marqlake.functions import contract
+
 
 def fold_text(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text)
@@ -50,3 +53,37 @@ SELECT lower(strip_accents(Make)) AS folded, list_sort(list(Make)) AS variants,
        CAST(SUM(u) AS BIGINT) AS units
 FROM n GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+def suggest_makes(requests: DataFrame, items: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For every requested name that no item has, the known make spelled most like it.
+
+    Names are compared folded, with ``%20`` as a space and without outer white
+    space.  The known make with the fewest edits wins, the first in binary order on
+    a tie; beyond ``max_distance`` edits there is no suggestion.
+
+    Pairs are found without comparing all names: cut into ``max_distance + 1``
+    pieces, a known name shares at least one piece with any name within that
+    distance, moved by at most that many places."""
+    form = F.btrim(fold_make(F.replace("manufacturer", F.lit("%20"), F.lit(" "))), F.lit(contract.WHITESPACE_CHARS))
+    known = items.select("manufacturer").distinct()
+    asked = requests.where("manufacturer != ''").groupBy("manufacturer").agg(F.count("*").alias("requests"))
+    missed = asked.join(known, "manufacturer", "left_anti").withColumn("form", form)
+    makes = known.withColumn("make_form", form).groupBy("make_form").agg(F.min("manufacturer").alias("suggestion"))
+
+    pieces = max_distance + 1
+    start, end = F.floor(F.col("size") * F.col("piece") / pieces), F.floor(F.col("size") * (F.col("piece") + 1) / pieces)
+    each_piece = F.explode(F.sequence(F.lit(0), F.lit(max_distance))).alias("piece")
+    parts = makes.select("*", F.length("make_form").alias("size"), each_piece)
+    parts = parts.withColumn("part", F.substring("make_form", (start + 1).cast("int"), (end - start).cast("int")))
+
+    length = F.length("form")
+    sizes = F.explode(F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)).alias("size")
+    probes = missed.select("form").distinct().select("form", sizes).select("*", each_piece)
+    probes = probes.withColumn("at", F.explode(F.sequence(F.greatest(start - max_distance, F.lit(0)), start + max_distance)))
+    probes = probes.withColumn("part", F.substring("form", (F.col("at") + 1).cast("int"), (end - start).cast("int"))).drop("at").distinct()
+
+    pairs = probes.join(parts, ["size", "piece", "part"]).select("form", "make_form", "suggestion").distinct()
+    near = pairs.withColumn("distance", F.levenshtein("form", "make_form").cast("long")).where(F.col("distance") <= max_distance)
+    best = near.groupBy("form").agg(F.min(F.struct("distance", "suggestion")).alias("best"))
+    return missed.join(best, "form", "left").select("manufacturer", "requests", "best.suggestion", "best.distance")

@@ -47,3 +47,8 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows of all delivered CSV lines."""
     return csv_feed.feed_rows_of(tables.csv_lines(spark, tables_dir))
+
+
+def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows of all delivered CSV lines, where a quoted cell can go on in the next line."""
+    return csv_feed.feed_records_of(tables.csv_lines(spark, tables_dir))

@@ -223,5 +223,9 @@ def make_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return makes.make_spelling_variants(_silver(spark, tables_dir))
 
 
+def suggest_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.suggest_makes(tables.lookup_requests(spark, tables_dir), tables.operational_items(spark, tables_dir))
+
+
 def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synth.inject_faults(_silver(spark, tables_dir))

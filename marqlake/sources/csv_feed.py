@@ -7,14 +7,15 @@ with a quote runs to the next quote that is not doubled; other quotes are plain
 text.  A line with an open quote, or with more or fewer cells than its header,
 keeps its raw text as ``bad_line``.
 
-``feed_rows_of`` takes lines, so one large file is spread over many tasks.  The
-folder readers take each file whole (``wholetext``), which suits bounded
+``feed_rows_of`` takes every line as a record of its own.  ``feed_records_of``
+lets a quoted cell hold line breaks, so that a record can cross lines.  Both take
+lines, so one large file is spread over many tasks.  The folder readers take each file whole (``wholetext``), which suits bounded
 deliveries and lets a stream find the header of every line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marqlake.functions import contract
@@ -68,7 +69,7 @@ def _bound(rows: DataFrame) -> DataFrame:
 
 def _text_lines(lines: DataFrame) -> DataFrame:
     """Lines (file_id, line_no, line) without blank ones."""
-    return lines.select("file_id", "line_no", _clean(F.col("line"), F.col("line_no") == 1).alias("line")).where(~_is_blank(F.col("line")))
+    return lines.withColumn("line", _clean(F.col("line"), F.col("line_no") == 1)).where(~_is_blank(F.col("line")))
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
@@ -78,11 +79,81 @@ def headers_of(lines: DataFrame) -> DataFrame:
     return first.select("file_id", F.col("first.line_no").alias("header_line"), F.transform(_cells(F.col("first.line")), _value).alias("names"))
 
 
+def _below_headers(lines: DataFrame) -> DataFrame:
+    headers = headers_of(lines).select("file_id", "header_line", _layout(F.col("names")).alias("layout"))
+    return _bound(_text_lines(lines).join(headers, "file_id").where("line_no > header_line").drop("header_line"))
+
+
 def feed_rows_of(lines: DataFrame) -> DataFrame:
     """Feed rows of delivered lines (file_id, line_no, line)."""
-    headers = headers_of(lines).select("file_id", "header_line", _layout(F.col("names")).alias("layout"))
-    rows = _text_lines(lines).join(headers, "file_id").where("line_no > header_line").drop("header_line")
-    return _bound(rows).select("file_id", "line_no", *contract.FIELDS, "bad_line")
+    return _below_headers(lines).select("file_id", "line_no", *contract.FIELDS, "bad_line")
+
+
+def feed_records_of(lines: DataFrame) -> DataFrame:
+    """Feed rows of delivered lines whose quoted cells can hold line breaks.
+
+    ``line_no`` is the line where a record starts, ``lines`` how many it covers.  A
+    quote that is never closed makes the rest of its file one malformed record."""
+    return _below_headers(records_of(lines)).select("file_id", "line_no", "lines", *contract.FIELDS, "bad_line")
+
+
+BLOCK_LINES = 50_000
+
+
+def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Join the lines of each record: (file_id, line_no, line, lines).
+
+    Whether a line starts a record depends on all quotes before it.  Blocks of a
+    file's lines are scanned side by side for both cases, a quote open before the
+    block or none; a second scan over one row per block tells which case holds."""
+    block, file = ["file_id", "block"], Window.partitionBy("file_id").orderBy("block")
+    in_block = Window.partitionBy(*block).orderBy("line_no")
+    text = _clean(F.col("line"), F.col("line_no") == 1)
+    quoted = text.contains('"')
+    rows = lines.select(
+        "file_id",
+        "line_no",
+        "line",
+        F.floor(F.col("line_no") / block_lines).alias("block"),
+        _is_blank(text).alias("blank"),
+        (quoted & F.exists(_cells(text), _is_open)).alias("if_closed"),
+        (~quoted | F.exists(_cells(F.concat(F.lit('"'), text)), _is_open)).alias("if_open"),
+    )
+    rows = _scan_quotes(rows, block, "line_no").withColumns(
+        {"inside_if_closed": F.lag("if_closed", 1, False).over(in_block), "inside_if_open": F.lag("if_open", 1, True).over(in_block)}
+    )
+    starts = {case: F.when(~F.col(f"inside_{case}") & ~F.col("blank"), F.col("line_no")) for case in ("if_closed", "if_open")}
+    blocks = rows.groupBy(*block).agg(
+        *(F.max_by(case, "line_no").alias(case) for case in starts), *(F.max(start).alias(f"start_{case}") for case, start in starts.items())
+    )
+    blocks = _scan_quotes(blocks, ["file_id"], "block").withColumn("inside", F.lag("if_closed", 1, False).over(file))
+    last_start = F.when(F.col("inside"), F.col("start_if_open")).otherwise(F.col("start_if_closed"))
+    blocks = blocks.select(*block, "inside", F.max(last_start).over(file.rowsBetween(Window.unboundedPreceding, -1)).alias("open_record"))
+
+    start = F.when(F.col("inside"), starts["if_open"]).otherwise(starts["if_closed"])
+    within = F.when(F.col("inside"), F.col("inside_if_open")).otherwise(F.col("inside_if_closed"))
+    rows = rows.join(blocks, block).withColumn("record", F.coalesce(F.last(start, ignorenulls=True).over(in_block), "open_record"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    records = rows.where(within | ~F.col("blank")).groupBy("file_id", "record").agg(parts.alias("parts"))
+    return records.select(
+        "file_id", F.col("record").alias("line_no"), F.array_join("parts.line", "\n").alias("line"), F.size("parts").cast("long").alias("lines")
+    )
+
+
+def _scan_quotes(rows: DataFrame, key: list[str], at: str) -> DataFrame:
+    """Turn what each row does to an open or closed quote into what all rows of
+    its ``key`` up to it do.
+
+    ``if_closed`` and ``if_open`` say whether a quote is open afterwards if none, or
+    one, was open before.  A row fixes the state, flips it or keeps it, so the state
+    is that of the last fixing row, flipped as often as the rows since have done."""
+    upto = Window.partitionBy(*key).orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closed, opened = F.col("if_closed"), F.col("if_open")
+    rows = rows.withColumn("flips", F.sum((closed & ~opened).cast("long")).over(upto))
+    fixed = F.when(closed == opened, closed.cast("long") + F.col("flips"))
+    rows = rows.withColumn("fixed", F.last(fixed, ignorenulls=True).over(upto))
+    state = lambda before: (F.coalesce("fixed", F.lit(before)) + F.col("flips")) % 2 == 1
+    return rows.withColumns({"if_closed": state(0), "if_open": state(1)}).drop("flips", "fixed")
 
 
 def header_text(names: Column) -> Column:

@@ -33,13 +33,16 @@ def write_partial(df: DataFrame, root: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/part={epoch_label(df.sparkSession, epoch)}")
 
 
-def read_partials(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The partial results of all epochs, to be added up."""
+def read_labelled(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The partial results of all epochs, each with its epoch's label as ``part``."""
     path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema)
     with_part = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
-    return spark.read.schema(with_part).parquet(root).drop("part")
+    return spark.read.schema(with_part).parquet(root) if fs.exists(path) else spark.createDataFrame([], with_part)
+
+
+def read_partials(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The partial results of all epochs, to be added up."""
+    return read_labelled(spark, root, schema).drop("part")
 
 
 def _fs(spark: SparkSession, path: str):

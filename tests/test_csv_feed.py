@@ -4,6 +4,7 @@ lines, blank lines.  The files are made up for the test."""
 from __future__ import annotations
 
 import os
+import random
 from itertools import groupby
 
 import pytest
@@ -154,6 +155,59 @@ def test_delivered_lines_equal_a_plain_parser(spark, request, folder):
     assert sorted(map(tuple, feed.csv_feed_rows(spark, tables_dir).collect()), key=repr) == sorted(_plain_rows(lines), key=repr)
 
 
+def _plain_records(lines) -> list[tuple]:
+    """Records read character by character: a line goes on while its last cell is open."""
+    found = []
+    for file_id, own in groupby(sorted(lines), lambda row: row[0]):
+        records, text, start = [], None, 0
+        for _, n, line in own:
+            line = line.removeprefix("\ufeff" if n == 1 else "")
+            if text is None and not line.removesuffix("\r").strip(" \t"):
+                continue
+            text, start = (line, n) if text is None else (text + "\n" + line, start)
+            if not _split(text)[1]:
+                records.append((start, n - start + 1, text))
+                text = None
+        if text is not None:
+            records.append((start, n - start + 1, text))
+        names = None
+        for start, covered, text in records:
+            text = text.removesuffix("\r")
+            cells, still_open = _split(text)
+            if names is None:
+                names = cells
+            elif still_open or len(cells) != len(names):
+                found.append((file_id, start, covered, *[None] * 5, text))
+            else:
+                at = [names.index(f) if f in names else names.index(f.lower()) if f.lower() in names else None for f in contract.FIELDS]
+                found.append((file_id, start, covered, *[None if k is None else cells[k] or None for k in at], None))
+    return found
+
+
+def _random_lines(files: int) -> list[tuple]:
+    """Made-up lines with many quotes, blank lines and carriage returns."""
+    rng = random.Random(5)
+    text = lambda: "".join(rng.choices(['"', '""', ",", "a", " ", "\r"], [3, 1, 4, 6, 1, 1], k=rng.randrange(9)))
+    return [(f, n, "Year,Make" if n == 1 and f % 3 else text()) for f in range(files) for n in range(1, rng.randrange(2, 40))]
+
+
+@pytest.mark.parametrize("block_lines", [1, 3, csv_feed.BLOCK_LINES])
+def test_records_across_lines_equal_a_plain_parser(spark, monkeypatch, block_lines):
+    lines = LINES + [(f + 10, n, line) for f, n, line in _random_lines(150)]
+    frame = spark.createDataFrame(lines, "file_id long, line_no long, line string")
+    monkeypatch.setattr(csv_feed.records_of, "__defaults__", (block_lines,))
+    got = sorted(map(tuple, csv_feed.feed_records_of(frame).collect()), key=repr)
+    assert got == sorted(_plain_records(lines), key=repr)
+    assert any(row[2] > 3 and row[8] is None for row in got)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_delivered_records_equal_a_plain_parser(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    lines = [tuple(row) for row in tables.csv_lines(spark, tables_dir).collect()]
+    assert sorted(map(tuple, feed.csv_records(spark, tables_dir).collect()), key=repr) == sorted(_plain_records(lines), key=repr)
+
+
 def test_only_new_files_are_gated(spark, small_dir):
     files, lines = tables.csv_files(spark, small_dir), tables.csv_lines(spark, small_dir)
     lake = session.run_dir(spark, "test-new-files")
