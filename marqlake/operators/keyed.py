@@ -60,11 +60,24 @@ def upsert_by_batch(existing: DataFrame, bronze: DataFrame) -> DataFrame:
 DELIVERY_ORDER = ["fresh", "landed_at", "file_id", "line_no"]
 
 
+def prior_state(items: DataFrame) -> DataFrame:
+    """Items from before the first delivery, which any feed row replaces."""
+    return items.select(
+        *KEY,
+        F.lit(0).alias("fresh"),
+        F.lit(None).cast("timestamp").alias("landed_at"),
+        F.lit(None).cast("long").alias("file_id"),
+        F.lit(None).cast("long").alias("line_no"),
+        "Quantity",
+        "Pct",
+        "batch_id",
+    )
+
+
 def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
     """The upsert of valid feed rows, keeping the delivery order of each
     key's winner (``fresh``, ``landed_at``, ``file_id``, ``line_no``) so that
-    later upserts compare against it.  ``existing`` rows without those
-    columns are prior items, which any feed candidate replaces."""
+    later upserts compare against it."""
     landed = files.select("file_id", "landed_at")
     fresh = valid.join(landed, "file_id").select(
         F.col("Make").alias("manufacturer"),
@@ -77,17 +90,6 @@ def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> D
         "Pct",
         "batch_id",
     )
-    if "fresh" not in existing.columns:
-        existing = existing.select(
-            *KEY,
-            F.lit(0).alias("fresh"),
-            F.lit(None).cast("timestamp").alias("landed_at"),
-            F.lit(None).cast("long").alias("file_id"),
-            F.lit(None).cast("long").alias("line_no"),
-            "Quantity",
-            "Pct",
-            "batch_id",
-        )
     order = F.struct(*DELIVERY_ORDER, "Quantity", "Pct", "batch_id")
     return (
         existing.select(*fresh.columns)
@@ -102,7 +104,7 @@ def upsert_by_delivery(existing: DataFrame, valid: DataFrame, files: DataFrame)
     """Upsert valid feed rows: a key with candidates takes the one from the
     latest landed file, then the greatest file_id, then the greatest line_no;
     other keys keep their existing row."""
-    return delivery_state(existing, valid, files).select(*ITEM_COLUMNS)
+    return delivery_state(prior_state(existing), valid, files).select(*ITEM_COLUMNS)
 
 
 def dedup_silver(silver: DataFrame) -> DataFrame:

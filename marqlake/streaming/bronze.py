@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marqlake.operators import keyed
 from marqlake.sources import tables
-from marqlake.streaming.versioned import VersionedTable, epoch_label, read_partials, write_partial
+from marqlake.streaming.versioned import BucketedTable, epoch_label, read_partials, write_partial
 
 MAKE_MONTH = T.StructType(
     [
@@ -50,9 +50,9 @@ def start_serving_refresh(
     Each epoch writes its bronze rows into the Year partitions it touches,
     under a sub-partition named for the epoch (dynamic overwrite, so a
     replay replaces rather than repeats them), and upserts the lookup table
-    (greatest (batch_id, Quantity, Pct) per key) as a new version built on
-    the previous one."""
-    table = VersionedTable(lookup_root, tables.OPERATIONAL)
+    (greatest (batch_id, Quantity, Pct) per key) in the buckets of its makes."""
+    table = BucketedTable(lookup_root, tables.OPERATIONAL, "manufacturer")
+    table.start_from(initial_items)
 
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -66,7 +66,7 @@ def start_serving_refresh(
                 .partitionBy("Year", "stream_batch")
                 .parquet(silver_path)
             )
-            table.update(spark, label, lambda last: keyed.upsert_by_batch(initial_items if last is None else last, batch))
+            table.update(batch.select("Make"), label, lambda before: keyed.upsert_by_batch(before, batch))
         finally:
             batch.unpersist()
 
@@ -100,5 +100,5 @@ def monthly_trend_from_state(spark: SparkSession, state_root: str) -> DataFrame:
 
 def read_stream_lookup(spark: SparkSession, lookup_root: str) -> DataFrame:
     """The newest lookup table written by ``start_serving_refresh``."""
-    latest = VersionedTable(lookup_root, tables.OPERATIONAL).latest(spark)
+    latest = BucketedTable(lookup_root, tables.OPERATIONAL, "manufacturer").latest(spark)
     return spark.createDataFrame([], tables.OPERATIONAL) if latest is None else latest

@@ -9,8 +9,8 @@ checkpoint, so a restart skips files already processed, and writes through
 * rows go into a ``stream_batch`` sub-partition named by the stream and the
   epoch, written with dynamic partition overwrite, so a replayed epoch
   replaces its own files instead of adding copies;
-* keyed state (the lookup table, running metrics) is a versioned table per
-  epoch (``streaming.versioned``).
+* the lookup table is kept in hash buckets, of which an epoch rewrites those it
+  touches (``streaming.versioned``).
 
 Gating is the batch gate (``functions.contract``), so the streamed result
 equals the batch ingest over the same files.
@@ -29,7 +29,7 @@ from marqlake.functions import contract
 from marqlake.functions.keys import batch_id, utc_date_key
 from marqlake.operators import gate, gold, keyed
 from marqlake.sources import lake, tables
-from marqlake.streaming.versioned import VersionedTable, epoch_label, query_id, read_partials, write_partial
+from marqlake.streaming.versioned import BucketedTable, epoch_label, query_id, read_partials, write_partial
 
 log = logging.getLogger("marqlake.streaming")
 
@@ -154,9 +154,10 @@ def start_operational(
 ) -> StreamingQuery:
     """Keep the lookup table current as files land: each epoch upserts its
     valid rows (latest landed file, then file_id, then line_no winning) into
-    the previous version, starting from ``initial``; rejects go to the
+    the buckets of their makes, starting from ``initial``; rejects go to the
     quarantine."""
-    table = VersionedTable(table_root, DELIVERY_STATE)
+    table = BucketedTable(table_root, DELIVERY_STATE, "manufacturer")
+    table.start_from(keyed.prior_state(initial))
 
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -165,8 +166,7 @@ def start_operational(
             write_gated(batch, None, quarantine_path, f"{stream}-{query_id(batch.sparkSession)}", epoch)
             valid = gate.valid_rows(batch)
             files = batch.select("file_id", "landed_at").distinct()
-            merge = lambda last: keyed.delivery_state(initial if last is None else last, valid, files)
-            table.update(spark, epoch_label(spark, epoch), merge)
+            table.update(valid.select("Make"), epoch_label(spark, epoch), lambda before: keyed.delivery_state(before, valid, files))
         finally:
             batch.unpersist()
 
@@ -181,7 +181,7 @@ def start_operational(
 
 def read_lookup_state(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The newest lookup table written by ``start_operational``."""
-    latest = VersionedTable(table_root, DELIVERY_STATE).latest(spark)
+    latest = BucketedTable(table_root, DELIVERY_STATE, "manufacturer").latest(spark)
     return None if latest is None else latest.select(*keyed.ITEM_COLUMNS)
 
 

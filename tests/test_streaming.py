@@ -12,7 +12,7 @@ from marqlake.sources import tables
 from marqlake.streaming import bronze as bronze_stream
 from marqlake.streaming import feed as feed_stream
 from marqlake.streaming import requests as request_stream
-from marqlake.streaming.versioned import VersionedTable
+from marqlake.streaming.versioned import BucketedTable, VersionedTable
 
 
 def _land_in_two_halves(df, order_col, landing, start):
@@ -160,6 +160,36 @@ def test_versioned_table_repeats_a_replayed_epoch(spark):
     assert table.latest(spark).first()["Quantity"] == 3
 
 
+def test_bucketed_table_repeats_a_replayed_epoch(spark):
+    table = BucketedTable(session.run_dir(spark, "test-buckets"), tables.OPERATIONAL, "manufacturer")
+    assert table.latest(spark) is None
+    touched = spark.createDataFrame([("A",)], "manufacturer string")
+
+    def add(before):
+        quantity = sum(row["Quantity"] for row in before.collect())
+        return spark.createDataFrame([("A", "2020-01", quantity + 1, None, 1)], tables.OPERATIONAL)
+
+    for label in ("a.0", "a.1", "a.1", "b.0"):  # a.1 is replayed, then a new checkpoint starts
+        table.update(touched, label, add)
+    assert table.latest(spark).first()["Quantity"] == 3
+
+
+def test_an_epoch_writes_only_the_buckets_of_its_makes(spark):
+    root = session.run_dir(spark, "test-touched")
+    table = BucketedTable(root, tables.OPERATIONAL, "manufacturer")
+    items = [(f"make {k}", "2020-01", k, None, 1) for k in range(200)]
+    table.start_from(spark.createDataFrame(items, tables.OPERATIONAL))
+    files = lambda: spark.read.parquet(root).select("version", "bucket").distinct().collect()
+    full = len(files())
+    for k in range(4):
+        bronze = spark.createDataFrame([("make 7", 2020, month, 1000 + k, None, 2 + k) for month in (1, 2)], "Make string, Year long, Month long, Quantity long, Pct double, batch_id long")
+        table.update(bronze.select("Make"), f"a.{k}", lambda before: keyed.upsert_by_batch(before, bronze))
+        # the newest bucket of that make and the one before it
+        assert len(files()) == full + 1
+    want = [item for item in items if item[0] != "make 7"] + [("make 7", f"2020-0{month}", 1003, None, 5) for month in (1, 2)]
+    assert canon(table.latest(spark).collect()) == canon(want)
+
+
 def test_stream_reject_metrics_equal_batch(spark, small_dir):
     run = session.run_dir(spark, "test-stream-metrics")
     _land_in_two_halves(
