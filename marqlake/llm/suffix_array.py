@@ -22,28 +22,45 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     for at, g in enumerate(group):
         members[g].append(at)
     below, above = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+    size = [len(own) for own in members]  # without those that have moved to another group
 
     smaller, done, order = [-1] * len(text), bytearray(len(text)), []
     current = len(symbols) - 1
     while current >= 0:
-        own = sorted(at for at in members[current] if group[at] == current)
-        members[current] = own
+        own = members[current]
+        if len(own) > size[current]:
+            own = [at for at in own if group[at] == current]
         order.append(current)
-        times: dict[int, int] = {}
-        for at in own:
+        if len(own) == 1:  # most groups: there is nothing to count
+            at = own[0]
             p = at - 1
             while p >= 0 and done[p]:
                 p = smaller[p]
             smaller[at], done[at] = p, 1
-            if p >= 0:
-                times[p] = times.get(p, 0) + 1
-        split: defaultdict[tuple[int, int], list[int]] = defaultdict(list)
-        for p, k in times.items():
-            split[k, group[p]].append(p)
-        for k, g in sorted(split, reverse=True):  # a prefix that goes on more often is greater
+            moves = [((1, group[p]), [p])] if p >= 0 and size[group[p]] > 1 else ()
+        else:
+            own.sort()
+            times: dict[int, int] = {}
+            for at in own:
+                p = at - 1
+                while p >= 0 and done[p]:
+                    p = smaller[p]
+                smaller[at], done[at] = p, 1
+                if p >= 0:
+                    times[p] = times.get(p, 0) + 1
+            split: defaultdict[tuple[int, int], list[int]] = defaultdict(list)
+            for p, k in times.items():
+                split[k, group[p]].append(p)
+            moves = sorted(split.items(), reverse=True)  # a prefix that goes on more often is greater
+        members[current] = own
+        for (_, g), moved in moves:
+            if len(moved) == size[g]:  # all that is left moves alike
+                continue
             new = len(members)
-            members.append(split[k, g])
-            for p in members[new]:
+            members.append(moved)
+            size.append(len(moved))
+            size[g] -= len(moved)
+            for p in moved:
                 group[p] = new
             up = above[g]  # the new group goes right above what is left of its old one
             above.append(up)
