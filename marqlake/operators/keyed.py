@@ -8,7 +8,7 @@ and no group is ever collected.  Keys are never deleted by an upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marqlake.functions.keys import year_month
@@ -107,6 +107,54 @@ def upsert_by_delivery(existing: DataFrame, valid: DataFrame, files: DataFrame)
     return delivery_state(prior_state(existing), valid, files).select(*ITEM_COLUMNS)
 
 
+def delivery_impact(before: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
+    """What each file changes in the lookup table when files are upserted one after
+    the other, by landed_at and then file_id.
+
+    ``before`` holds the items before the first file.  Per file: ``inserted`` new
+    keys, ``changed`` keys with other figures, ``confirmed`` keys with the same, and
+    ``units_change``, the table's units afterwards less those before.  A file
+    without valid rows has zeros."""
+    own = [F.col("Make").alias("manufacturer"), year_month("Year", "Month").alias("year_month")]
+    last_line = F.max(F.struct("line_no", "Quantity", "Pct")).alias("w")
+    figures = valid.join(files.select("file_id", "landed_at"), "file_id").groupBy(*own, "landed_at", "file_id").agg(last_line)
+    figures = figures.select(*KEY, "landed_at", "file_id", "w.Quantity", "w.Pct")
+    # items from before come first: nulls sort lowest
+    known = before.select(*KEY, F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("file_id"), "Quantity", "Pct")
+    last = F.lag(F.struct("Quantity", "Pct")).over(Window.partitionBy(*KEY).orderBy("landed_at", "file_id"))
+    steps = known.union(figures).withColumn("last", last).where("file_id is not null")
+    new = F.col("last").isNull()
+    same = F.col("Quantity").eqNullSafe(F.col("last.Quantity")) & F.col("Pct").eqNullSafe(F.col("last.Pct"))
+    impact = steps.groupBy("file_id").agg(
+        F.count_if(new).alias("inserted"),
+        F.count_if(~new & ~same).alias("changed"),
+        F.count_if(~new & same).alias("confirmed"),
+        F.sum(F.col("Quantity") - F.coalesce("last.Quantity", F.lit(0))).alias("units_change"),
+    )
+    return files.select("file_id").join(impact, "file_id", "left").na.fill(0)
+
+
+def delivery_impact_sql(valid_rows: str) -> str:
+    """The statement of ``delivery_impact`` over the valid rows of another one."""
+    return f"""
+WITH v AS ({valid_rows}),
+steps AS (
+  SELECT manufacturer, year_month, NULL AS landed_at, NULL AS file_id, Quantity AS q, Pct AS p FROM operational_items
+  UNION ALL
+  SELECT Make, CAST(Year AS VARCHAR) || '-' || LPAD(CAST(Month AS VARCHAR), 2, '0'), landed_at, file_id,
+         arg_max(Quantity, line_no), arg_max({{'p': Pct}}, line_no).p
+  FROM v JOIN feed_files USING (file_id) GROUP BY ALL),
+told AS (
+  SELECT *, LAG(q) OVER k AS lq, LAG(p) OVER k AS lp, ROW_NUMBER() OVER k = 1 AS new
+  FROM steps WINDOW k AS (PARTITION BY manufacturer, year_month ORDER BY landed_at NULLS FIRST, file_id))
+SELECT f.file_id, COUNT(*) FILTER (t.file_id IS NOT NULL AND new) AS inserted,
+       COUNT(*) FILTER (t.file_id IS NOT NULL AND NOT new AND (q <> lq OR p IS DISTINCT FROM lp)) AS changed,
+       COUNT(*) FILTER (t.file_id IS NOT NULL AND NOT new AND q = lq AND p IS NOT DISTINCT FROM lp) AS confirmed,
+       CAST(COALESCE(SUM(q - COALESCE(lq, 0)), 0) AS BIGINT) AS units_change
+FROM feed_files f LEFT JOIN told t ON f.file_id = t.file_id GROUP BY 1
+"""
+
+
 def dedup_silver(silver: DataFrame) -> DataFrame:
     """One row per (Year, Month, Make): the whole row with the greatest
     (batch_id, Quantity, Pct); exact repeats collapse."""
