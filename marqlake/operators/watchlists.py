@@ -86,26 +86,30 @@ def watchlist_trend(lists: DataFrame, silver: DataFrame, n: int = 300) -> DataFr
     """For each list, its first n raw silver rows by (year_month,
     manufacturer, quantity).
 
-    Rows are counted by make and month first.  The counts tell in which month a
-    list has its n rows, and only rows up to that month are joined.  A month that
-    comes after a make's own first n rows is in no list."""
+    A list never needs more than a make's own first n rows.  Those are kept as one
+    sorted array per make and month.  Lists meet only the sizes of the arrays, which
+    tell how many rows of which month each list takes, and then just these rows."""
     rows = silver.select(
-        year_month("Year", "Month").alias("year_month"),
-        F.col("Make").alias("manufacturer"),
-        F.col("Quantity").alias("quantity"),
+        F.col("Make").alias("manufacturer"), year_month("Year", "Month").alias("year_month"), F.col("Quantity").alias("quantity")
     )
-    months = rows.groupBy("manufacturer", "year_month").agg(F.count("*").alias("rows"))
-    by_month = Window.partitionBy("manufacturer").orderBy("year_month")
-    months = months.withColumn("upto", F.sum("rows").over(by_month)).where(F.col("upto") - F.col("rows") < n).drop("upto")
-    wanted = _elements(lists).distinct().join(months, "manufacturer")
-    earlier = F.sum("rows").over(Window.partitionBy("list_id").orderBy("year_month")) - F.sum("rows").over(Window.partitionBy("list_id", "year_month"))
-    wanted = wanted.withColumn("earlier", earlier).where(F.col("earlier") < n).select("list_id", "manufacturer", "year_month")
-    per_list = Window.partitionBy("list_id").orderBy("year_month", "manufacturer", "quantity")
-    return (
-        wanted.join(rows, ["manufacturer", "year_month"])
-        .withColumn("k", F.row_number().over(per_list))
+    own_first = F.row_number().over(Window.partitionBy("manufacturer").orderBy("year_month", "quantity"))
+    months = (
+        rows.withColumn("k", own_first)
         .where(F.col("k") <= n)
-        .select("list_id", "year_month", "manufacturer", "quantity")
+        .groupBy("manufacturer", "year_month")
+        .agg(F.sort_array(F.collect_list(F.struct("quantity"))).alias("quantities"))
+    )
+    sizes = months.select("manufacturer", "year_month", F.size("quantities").alias("rows"))
+    before = Window.partitionBy("list_id").orderBy("year_month", "manufacturer").rowsBetween(Window.unboundedPreceding, -1)
+    taken = (
+        _elements(lists)
+        .distinct()
+        .join(sizes, "manufacturer")
+        .withColumn("open", n - F.coalesce(F.sum("rows").over(before), F.lit(0)))
+        .where(F.col("open") > 0)
+    )
+    return taken.join(months, ["manufacturer", "year_month"]).select(
+        "list_id", "year_month", "manufacturer", F.inline(F.slice("quantities", F.lit(1), F.col("open").cast("int")))
     )
 
 

@@ -47,3 +47,9 @@ def test_request_status_does_not_expand_items(spark, small_dir):
 def test_watchlist_trend_limits_each_make_first(spark, small_dir):
     plan = _plan(watchlists.watchlist_trend(tables.watchlists(spark, small_dir), tables.bronze_history(spark, small_dir)))
     assert "WindowGroupLimit" in plan
+
+
+def test_watchlist_trend_orders_no_rows_for_each_list(spark, small_dir):
+    plan = _plan(watchlists.watchlist_trend(tables.watchlists(spark, small_dir), tables.bronze_history(spark, small_dir)))
+    per_list = [line for line in plan.splitlines() if "windowspecdefinition(list_id" in line]
+    assert per_list and not any("quantity" in line for line in per_list)
