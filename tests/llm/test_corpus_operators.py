@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from marqlake.llm.cuckoo import CuckooFilter
 from marqlake.llm.line_dedup import LineIndex, drop_repeated_lines
 from marqlake.llm.near_duplicates import near_duplicates
 from marqlake.llm.passages import drop_repeated_passages
-from marqlake.llm.suffix_array import suffix_array
+from marqlake.llm.suffix_array import sort_suffixes, suffix_array
 
 LONG = prose(1, 30_000)
 
@@ -215,6 +216,15 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda k: text[k:])
 
 
+def test_suffixes_sorted_to_a_depth_stand_together():
+    rng = random.Random(3)
+    for depth in (1, 5, 50):
+        text = [rng.choice([1, 2, 300]) for _ in range(400)] * 3
+        order = sort_suffixes(np.array(text), depth).tolist()
+        starts = [text[k : k + depth] for k in order]
+        assert sorted(order) == list(range(len(text))) and starts == sorted(starts)
+
+
 def without_repeats(texts):
     """What is left of each text, how many bytes are gone, and in how many runs."""
     seen, want = set(), {}
