@@ -75,14 +75,16 @@ def gated_columns(annotated: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(annotated: DataFrame) -> DataFrame:
-    """The typed rows that pass the contract, in bronze layout plus lineage."""
+def valid_rows(annotated: DataFrame, *also: str) -> DataFrame:
+    """The typed rows that pass the contract, in bronze layout plus lineage, and
+    ``also`` further columns of theirs."""
     return contract.fence(annotated).where("valid").select(
         "file_id",
         "line_no",
         *[F.col(f"t_{f}").alias(f) for f in contract.FIELDS],
         "ingestion_date",
         "batch_id",
+        *also,
     )
 
 

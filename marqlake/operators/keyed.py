@@ -77,9 +77,10 @@ def prior_state(items: DataFrame) -> DataFrame:
 def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
     """The upsert of valid feed rows, keeping the delivery order of each
     key's winner (``fresh``, ``landed_at``, ``file_id``, ``line_no``) so that
-    later upserts compare against it."""
-    landed = files.select("file_id", "landed_at")
-    fresh = valid.join(landed, "file_id").select(
+    later upserts compare against it.  Rows that have their ``landed_at`` already
+    don't meet ``files`` again."""
+    landed = valid if "landed_at" in valid.columns else valid.join(files.select("file_id", "landed_at"), "file_id")
+    fresh = landed.select(
         F.col("Make").alias("manufacturer"),
         year_month("Year", "Month").alias("year_month"),
         F.lit(1).alias("fresh"),

@@ -86,7 +86,7 @@ def load_feed_to_operational(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the valid feed rows into the lookup table, the newest delivery
     winning and no key deleted; returns the rewritten table."""
     files = tables.feed_files(spark, tables_dir)
-    valid = gate.valid_rows(gate.annotated_rows(tables.feed_rows(spark, tables_dir), files))
+    valid = gate.valid_rows(gate.annotated_rows(tables.feed_rows(spark, tables_dir), files), "landed_at")
     items = keyed.upsert_by_delivery(tables.operational_items(spark, tables_dir), valid, files)
     out = catalog.new_version(session.run_dir(spark, "load") + "/lookup")
     lake.write_lookup_table(items, out)

@@ -45,3 +45,10 @@ def test_files_in_two_parts_with_a_replay(spark, small_dir):
     valid = gate.valid_rows(gate.annotated_rows(tables.feed_rows(spark, small_dir), files))
     want = keyed.upsert_by_delivery(initial, valid, files)
     assert canon(feed_stream.read_lookup_state(spark, f"{run}/lookup").collect()) == canon(want.collect())
+
+
+def test_rows_that_know_their_landing_time_are_not_joined_again(spark, small_dir):
+    files = tables.feed_files(spark, small_dir)
+    valid = gate.valid_rows(gate.annotated_rows(tables.feed_rows(spark, small_dir), files), "landed_at")
+    items = keyed.upsert_by_delivery(tables.operational_items(spark, small_dir), valid, files)
+    assert items._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
