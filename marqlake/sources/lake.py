@@ -61,16 +61,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 SMALL_ROWS = 1_000_000
 
 
-def append_partitioned(df: DataFrame, path: str, column: str, rows: int | None = None) -> None:
-    """Append, partitioned by ``column``, with evenly sized output files.
+def dealt_by(df: DataFrame, column: str, rows: int | None = None) -> DataFrame:
+    """Rows dealt out to tasks by ``column``, for evenly sized files partitioned by it.
 
     Give the number of ``rows`` if it is known: adaptive execution would merge few
     rows into one task, which then writes one partition after the other."""
     if rows is not None and rows < SMALL_ROWS:
-        dealt = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
-    else:
-        dealt = df.hint("rebalance", column)
-    dealt.write.mode("append").partitionBy(column).parquet(path)
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+    return df.hint("rebalance", column)
+
+
+def append_partitioned(df: DataFrame, path: str, column: str, rows: int | None = None) -> None:
+    """Append, partitioned by ``column`` (see ``dealt_by``)."""
+    dealt_by(df, column, rows).write.mode("append").partitionBy(column).parquet(path)
 
 
 def write_lookup_table(items: DataFrame, path: str) -> None:

@@ -87,9 +87,12 @@ def _tag(df: DataFrame, stream: str, epoch: int) -> DataFrame:
     return df.withColumn("stream_batch", F.lit(f"{stream}-{epoch:012d}"))
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
+def _overwrite(df: DataFrame, path: str, rows: int) -> None:
+    """Write by run date.  Rows are dealt out by it first, so that the number of files
+    grows with the run dates and not with the tasks that gated them."""
     (
-        df.write.mode("overwrite")
+        lake.dealt_by(df, "ingestion_date", rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_date", "stream_batch")
         .parquet(path)
@@ -105,9 +108,9 @@ def write_gated(annotated: DataFrame, bronze_path: str | None, quarantine_path:
         counts = {"epoch": epoch, "processed": int(c["n"]), "valid": int(c["v"] or 0)}
         counts["quarantined"] = counts["processed"] - counts["valid"]
         if bronze_path and counts["valid"]:
-            _overwrite(_tag(gate.valid_rows(annotated), stream, epoch), bronze_path)
+            _overwrite(_tag(gate.valid_rows(annotated), stream, epoch), bronze_path, counts["valid"])
         if counts["quarantined"]:
-            _overwrite(_tag(gate.rejected_rows(annotated), stream, epoch), quarantine_path)
+            _overwrite(_tag(gate.rejected_rows(annotated), stream, epoch), quarantine_path, counts["quarantined"])
     finally:
         annotated.unpersist()
     log.info("gate epoch %s: %s", epoch, counts)
@@ -164,7 +167,7 @@ def start_operational(
         batch = batch.persist()
         try:
             write_gated(batch, None, quarantine_path, f"{stream}-{query_id(batch.sparkSession)}", epoch)
-            valid = gate.valid_rows(batch)
+            valid = gate.valid_rows(batch, "landed_at")
             files = batch.select("file_id", "landed_at").distinct()
             table.update(valid.select("Make"), epoch_label(spark, epoch), lambda before: keyed.delivery_state(before, valid, files))
         finally:

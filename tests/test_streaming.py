@@ -205,3 +205,16 @@ def test_stream_reject_metrics_equal_batch(spark, small_dir):
     assert canon(feed_stream.read_quality_metrics(spark, f"{run}/metrics").collect()) == canon(
         gold.quality_metrics(rejects).collect()
     )
+
+
+def test_a_gated_epoch_writes_one_file_for_each_run_date(spark, tmp_path):
+    landed = spark.range(400).repartition(4).selectExpr(
+        "id as file_id", "1L as line_no", "'2024' as Year", "'3' as Month", "'Auremo' as Make",
+        "if(id % 2 = 0, '5', 'x') as Quantity", "'1.5' as Pct", "cast(null as string) as bad_line",
+        "timestamp'2024-03-01 12:00:00' + make_dt_interval(cast(id % 3 as int)) as landed_at",
+        "'Year,Month,Make,Quantity,Pct' as header", "'api' as source",
+    )
+    counts = feed_stream.write_gated(feed_stream.annotate_landed(landed), f"{tmp_path}/bronze", f"{tmp_path}/quarantine", "s", 0)
+    assert (counts["valid"], counts["quarantined"]) == (200, 200)
+    for side in ("bronze", "quarantine"):
+        assert len(list((tmp_path / side).rglob("part-*.parquet"))) == 3
