@@ -4,12 +4,15 @@ nulls, empty and long texts, ties, repeated rows and extra columns."""
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import hashlib
 import random
 import re
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -176,6 +179,22 @@ def test_byte_bpe_equals_the_library(spark, corpus):
     assert all((library.encode_ordinary(t or ""), (t or "").encode()) == (ids, bytes(back)) for t, (ids, back) in zip(texts, map(found.get, range(len(texts)))))
 
 
+def test_token_codec_keeps_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        codec = bpe.ByteBpe(f.read())
+    list(codec.encode(LONG))
+    gc.disable()
+    try:
+        left = weakref.ref(codec)
+        del codec
+        assert left() is None
+    finally:
+        gc.enable()
+    texts = pa.array([LONG, None, ""] * 100)
+    parts = list(bpe._portions(iter([texts, texts[:0]])))
+    assert pa.concat_arrays(parts) == texts and max(part.nbytes for part in parts) < 1 << 21
+
+
 def test_personal_data_spans(corpus):
     # all addresses and numbers are made up for this test
     texts = ["mail é me.x@mail.example.com, or a@b", "at 10.0.0.255 not 10.0.0.256 or 1.2.3", "card 4111 1111 1111 1111, not 4111111111111112", "call +1 (555) 010-9999 now", None, "", LONG]
