@@ -218,6 +218,16 @@ def test_personal_data_in_looser_forms_is_added(corpus):
         assert sorted(map(tuple, found[k])) == want
 
 
+def test_personal_data_is_learnt_from_all_documents(spark, corpus):
+    # all addresses and numbers are made up for this test
+    texts = [f"write to me{k}@mail.example.com or see 123456{k:03}" for k in range(40)]
+    many = corpus(texts).select("text").union(spark.range(200_000).selectExpr("cast(null as string)"))
+    few, all_docs = (personal_data.examples(docs).groupBy("label").agg(F.sum("n")).collect() for docs in (corpus(texts), many))
+    assert sorted(few) == sorted(all_docs) == [(0.0, 40), (1.0, 80)]
+    scorer = personal_data.SpanScorer(many)
+    assert scorer.trees and scorer.threshold < 1
+
+
 def test_quality_rules(corpus):
     clean, line = prose(4, 60), "one line of text that comes twice\n"
     texts = [clean, clean.upper(), " ".join(w + "***" for w in clean.split()), line * 2 + clean, "too short", None, "", LONG, "same words again " * 30]
