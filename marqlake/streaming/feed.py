@@ -101,18 +101,21 @@ def _overwrite(df: DataFrame, path: str, rows: int) -> None:
 
 def write_gated(annotated: DataFrame, bronze_path: str | None, quarantine_path: str, stream: str, epoch: int) -> dict:
     """Write one epoch's valid rows to bronze and rejects to the quarantine;
-    returns the epoch's counts.  A side with no rows writes nothing."""
-    annotated = gate.gated_columns(annotated).persist()
+    returns the epoch's counts.  A side with no rows writes nothing.
+
+    Without bronze only the rejects are kept between counting and writing."""
+    processed = annotated.count()
+    kept = (gate.gated_columns(annotated) if bronze_path else gate.rejected_rows(annotated)).persist()
     try:
-        c = annotated.agg(F.count("*").alias("n"), F.count_if("valid").alias("v")).first()
-        counts = {"epoch": epoch, "processed": int(c["n"]), "valid": int(c["v"] or 0)}
-        counts["quarantined"] = counts["processed"] - counts["valid"]
-        if bronze_path and counts["valid"]:
-            _overwrite(_tag(gate.valid_rows(annotated), stream, epoch), bronze_path, counts["valid"])
+        valid = kept.where("valid").count() if bronze_path else processed - kept.count()
+        counts = {"epoch": epoch, "processed": processed, "valid": valid, "quarantined": processed - valid}
+        if bronze_path and valid:
+            _overwrite(_tag(gate.valid_rows(kept), stream, epoch), bronze_path, valid)
         if counts["quarantined"]:
-            _overwrite(_tag(gate.rejected_rows(annotated), stream, epoch), quarantine_path, counts["quarantined"])
+            rejected = gate.rejected_rows(kept) if bronze_path else kept
+            _overwrite(_tag(rejected, stream, epoch), quarantine_path, counts["quarantined"])
     finally:
-        annotated.unpersist()
+        kept.unpersist()
     log.info("gate epoch %s: %s", epoch, counts)
     return counts
 
