@@ -74,13 +74,17 @@ def prior_state(items: DataFrame) -> DataFrame:
     )
 
 
+def _landed(valid: DataFrame, files: DataFrame) -> DataFrame:
+    """Valid rows with their ``landed_at``.  Those that have it already don't meet
+    ``files`` again."""
+    return valid if "landed_at" in valid.columns else valid.join(files.select("file_id", "landed_at"), "file_id")
+
+
 def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
     """The upsert of valid feed rows, keeping the delivery order of each
     key's winner (``fresh``, ``landed_at``, ``file_id``, ``line_no``) so that
-    later upserts compare against it.  Rows that have their ``landed_at`` already
-    don't meet ``files`` again."""
-    landed = valid if "landed_at" in valid.columns else valid.join(files.select("file_id", "landed_at"), "file_id")
-    fresh = landed.select(
+    later upserts compare against it."""
+    fresh = _landed(valid, files).select(
         F.col("Make").alias("manufacturer"),
         year_month("Year", "Month").alias("year_month"),
         F.lit(1).alias("fresh"),
@@ -118,7 +122,7 @@ def delivery_impact(before: DataFrame, valid: DataFrame, files: DataFrame) -> Da
     without valid rows has zeros."""
     own = [F.col("Make").alias("manufacturer"), year_month("Year", "Month").alias("year_month")]
     last_line = F.max(F.struct("line_no", "Quantity", "Pct")).alias("w")
-    figures = valid.join(files.select("file_id", "landed_at"), "file_id").groupBy(*own, "landed_at", "file_id").agg(last_line)
+    figures = _landed(valid, files).groupBy(*own, "landed_at", "file_id").agg(last_line)
     figures = figures.select(*KEY, "landed_at", "file_id", "w.Quantity", "w.Pct")
     # items from before come first: nulls sort lowest
     known = before.select(*KEY, F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("file_id"), "Quantity", "Pct")

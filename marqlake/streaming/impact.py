@@ -25,7 +25,7 @@ def start_delivery_impact(landed: DataFrame, initial: DataFrame, table_root: str
 
     def each(batch: DataFrame, epoch: int) -> None:
         files = batch.select("file_id", "landed_at").distinct()
-        valid = gate.valid_rows(annotate_landed(batch.where("line_no is not null"))).persist()
+        valid = gate.valid_rows(annotate_landed(batch.where("line_no is not null")), "landed_at").persist()
 
         def merge(before: DataFrame) -> DataFrame:
             write_partial(keyed.delivery_impact(before, valid, files), report_root, epoch)
