@@ -161,56 +161,57 @@ def feed_duplicates(rows: DataFrame) -> DataFrame:
 CONTENT = ["line_no", "Year", "Month", "Make", "Quantity", "Pct", "bad_line"]
 
 
+BLOCK_LINES = 50_000
+
+
+def _distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each file's distinct lines, dealt out by blocks of a file's lines, so that a
+    small file meets in one task and a huge one is spread over many."""
+    block = F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(0)).alias("block")
+    return rows.where("file_id is not null").select("file_id", block, *CONTENT).repartition("file_id", "block").distinct()
+
+
 def content_prints(rows: DataFrame) -> DataFrame:
     """A fingerprint of each file's content, the set of its distinct lines: their
     number and two independent 64-bit hash sums over them (``lines``, ``s1``, ``s2``).
+    ``blocks`` lists the file's blocks of lines.
 
-    No file is collected: its lines are added up in partial sums."""
+    No file is collected: its lines are added up block by block."""
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in CONTENT])
-    hashed = rows.select("file_id", *CONTENT).distinct().withColumn("h1", F.xxhash64(nulls, *CONTENT)).withColumn(
+    hashed = _distinct_lines(rows).withColumn("h1", F.xxhash64(nulls, *CONTENT)).withColumn(
         "h2", F.xxhash64(F.lit("second"), nulls, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CONTENT])
     )
-    return hashed.groupBy("file_id").agg(
+    blocks = hashed.groupBy("file_id", "block").agg(
         F.count("*").alias("lines"),
         F.sum(F.col("h1").cast("decimal(38,0)")).alias("s1"),
         F.sum(F.col("h2").cast("decimal(38,0)")).alias("s2"),
     )
+    sums = [F.sum(c).alias(c) for c in ("lines", "s1", "s2")]
+    return blocks.groupBy("file_id").agg(*sums, F.collect_list("block").alias("blocks"))
 
 
 def resent_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier delivery exactly.
 
-    Fingerprints group candidate copies in one shuffle.  Each candidate is
-    then compared line by line with the first file of its group, so a hash
-    collision cannot report a false copy.
+    Fingerprints group candidate copies.  Each candidate is then compared line by line
+    with the first file of its group, so a hash collision cannot report a false copy.
+    Both steps read the same shuffle of the lines, and only lines of candidates and
+    their first files are shuffled again.
     """
-    lines = rows.select("file_id", *CONTENT).distinct()
-    prints = content_prints(rows)
-    ordered = prints.join(files.select("file_id", "landed_at"), "file_id")
+    ordered = content_prints(rows).join(files.select("file_id", "landed_at"), "file_id")
     first = ordered.groupBy("lines", "s1", "s2").agg(
         F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id"),
         F.count("*").alias("group_size"),
     )
-    candidates = (
-        ordered.join(first.where("group_size > 1"), ["lines", "s1", "s2"])
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", "lines")
-    )
+    group = ordered.join(first.where("group_size > 1"), ["lines", "s1", "s2"])
+    group = group.select("file_id", "original_file_id", "lines", F.explode("blocks").alias("block"))
+    lines = _distinct_lines(rows).join(group.hint("shuffle_hash"), ["file_id", "block"])
     # exact check: every distinct line of the copy occurs in the original
-    copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
-    orig_lines = lines.withColumnRenamed("file_id", "original_file_id")
-    cond = [copy_lines["original_file_id"] == orig_lines["original_file_id"]] + [
-        copy_lines[c].eqNullSafe(orig_lines[c]) for c in CONTENT
-    ]
-    matched = (
-        copy_lines.join(orig_lines, cond, "left_semi").groupBy("file_id").agg(F.count("*").alias("matched"))
-    )
-    return (
-        candidates.join(matched, "file_id")
-        .where(F.col("matched") == F.col("lines"))
-        .select("file_id", "original_file_id", F.col("lines").cast("long"))
-    )
-
+    copy_lines = lines.where("file_id != original_file_id").select("file_id", "original_file_id", "lines", *CONTENT)
+    orig_lines = lines.where("file_id = original_file_id").select(F.col("file_id").alias("_original"), *(F.col(c).alias(f"_{c}") for c in CONTENT))
+    same = [F.col("original_file_id") == F.col("_original"), *(F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CONTENT)]
+    matched = copy_lines.join(orig_lines, same, "left_semi").groupBy("file_id", "original_file_id", "lines").agg(F.count("*").alias("matched"))
+    return matched.where("matched = lines").select("file_id", "original_file_id", "lines")
 
 
 def _gate_cte(rows: str = "feed_rows", gate: str = "gate", relaxed: bool = False) -> str:

@@ -3,9 +3,12 @@ views run without Python, and wide operators pre-aggregate."""
 
 from __future__ import annotations
 
-from marqlake.operators import gold, market, serving, watchlists
-from marqlake.plans import reports
+import re
+
+from marqlake.operators import gate, gold, market, serving, watchlists
+from marqlake.plans import feed, reports
 from marqlake.sources import tables
+from same_rows import assert_same_rows, duck
 
 
 def _plan(df) -> str:
@@ -53,3 +56,10 @@ def test_watchlist_trend_orders_no_rows_for_each_list(spark, small_dir):
     plan = _plan(watchlists.watchlist_trend(tables.watchlists(spark, small_dir), tables.bronze_history(spark, small_dir)))
     per_list = [line for line in plan.splitlines() if "windowspecdefinition(list_id" in line]
     assert per_list and not any("quantity" in line for line in per_list)
+
+
+def test_lines_of_a_file_are_shuffled_in_blocks(spark, small_dir, monkeypatch):
+    plan = _plan(gate.content_prints(tables.feed_rows(spark, small_dir)))
+    assert not re.search(r"hashpartitioning\([^)]*bad_line", plan)
+    monkeypatch.setattr(gate, "BLOCK_LINES", 3)
+    assert_same_rows(feed.resent_files(spark, small_dir), duck(small_dir), gate.RESENT_FILES_SQL)
