@@ -29,10 +29,15 @@ def _per_manufacturer(items: DataFrame) -> DataFrame:
 
 def _list_manufacturers(lists: DataFrame, items: DataFrame) -> DataFrame:
     """(list_id, manufacturer) with units, Pct sum and Pct count, counting a
-    repeated element once per repetition."""
+    repeated element once per repetition.
+
+    Elements take little room in a shuffle and much in an aggregation.  Hence their
+    number of tasks is fixed, not left to adaptive execution, and the join sorts none."""
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         _elements(lists)
-        .join(_per_manufacturer(items), "manufacturer")
+        .join(_per_manufacturer(items).hint("shuffle_hash"), "manufacturer")
+        .repartition(tasks, "list_id")
         .groupBy("list_id", "manufacturer")
         .agg(F.sum("units").alias("units"), F.sum("pct_sum").alias("pct_sum"), F.sum("pct_n").alias("pct_n"))
     )

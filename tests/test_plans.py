@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from marqlake.operators import gate, gold, market, serving, watchlists
 from marqlake.plans import feed, reports
 from marqlake.sources import tables
@@ -58,6 +60,11 @@ def test_watchlist_trend_orders_no_rows_for_each_list(spark, small_dir):
     assert per_list and not any("quantity" in line for line in per_list)
 
 
+def test_watchlist_elements_are_spread_over_tasks(spark, small_dir):
+    overview = reports.watchlist_overview(spark, small_dir)
+    assert overview.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_lines_of_a_file_are_shuffled_in_blocks(spark, small_dir, monkeypatch):
     plan = _plan(gate.content_prints(tables.feed_rows(spark, small_dir)))
     assert not re.search(r"hashpartitioning\([^)]*bad_line", plan)
