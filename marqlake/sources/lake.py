@@ -10,6 +10,9 @@ thousands of tiny files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -71,6 +74,20 @@ def dealt_by(df: DataFrame, column: str, rows: int | None = None) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+@contextmanager
+def open_files(spark: SparkSession, n: int) -> Iterator[None]:
+    """Meanwhile a write task keeps the files of up to ``n`` partitions open, so it need
+    not sort its rows by partition, which spills when they are many.  Only the rows of
+    further partitions are sorted."""
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(writers, before)
+
+
 def append_partitioned(df: DataFrame, path: str, column: str, rows: int | None = None) -> None:
     """Append, partitioned by ``column`` (see ``dealt_by``)."""
     dealt_by(df, column, rows).write.mode("append").partitionBy(column).parquet(path)

@@ -33,6 +33,8 @@ from marqlake.streaming.versioned import BucketedTable, epoch_label, query_id, r
 
 log = logging.getLogger("marqlake.streaming")
 
+OPEN_FILES = 100  # of a write task
+
 LANDED = T.StructType(
     list(tables.FEED_ROWS.fields)
     + [
@@ -90,13 +92,14 @@ def _tag(df: DataFrame, stream: str, epoch: int) -> DataFrame:
 def _overwrite(df: DataFrame, path: str, rows: int) -> None:
     """Write by run date.  Rows are dealt out by it first, so that the number of files
     grows with the run dates and not with the tasks that gated them."""
-    (
-        lake.dealt_by(df, "ingestion_date", rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingestion_date", "stream_batch")
-        .parquet(path)
-    )
+    with lake.open_files(df.sparkSession, OPEN_FILES):
+        (
+            lake.dealt_by(df, "ingestion_date", rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ingestion_date", "stream_batch")
+            .parquet(path)
+        )
 
 
 def write_gated(annotated: DataFrame, bronze_path: str | None, quarantine_path: str, stream: str, epoch: int) -> dict:

@@ -42,3 +42,19 @@ def odd_dir() -> str:
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the test data")
     return odd
+
+
+@pytest.fixture
+def new_plans(spark):
+    """The operators of the queries that ran since the test began."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList()
+        texts = {found.apply(k).executionId(): found.apply(k).physicalPlanDescription() for k in range(found.size())}
+        # below the tree are its details, and with adaptive execution the first plan follows the final one
+        return {number: text.split("\n\n")[0].split("== Initial Plan ==")[0] for number, text in texts.items()}
+
+    before = plans()
+    return lambda: [plan for number, plan in plans().items() if number not in before]

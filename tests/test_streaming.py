@@ -207,7 +207,7 @@ def test_stream_reject_metrics_equal_batch(spark, small_dir):
     )
 
 
-def test_a_gated_epoch_writes_one_file_for_each_run_date(spark, tmp_path):
+def test_a_gated_epoch_writes_one_file_for_each_run_date(spark, tmp_path, new_plans):
     landed = spark.range(400).repartition(4).selectExpr(
         "id as file_id", "1L as line_no", "'2024' as Year", "'3' as Month", "'Auremo' as Make",
         "if(id % 2 = 0, '5', 'x') as Quantity", "'1.5' as Pct", "cast(null as string) as bad_line",
@@ -218,3 +218,4 @@ def test_a_gated_epoch_writes_one_file_for_each_run_date(spark, tmp_path):
     assert (counts["valid"], counts["quarantined"]) == (200, 200)
     for side in ("bronze", "quarantine"):
         assert len(list((tmp_path / side).rglob("part-*.parquet"))) == 3
+    assert not any("Sort" in plan for plan in new_plans())  # sorting many rows would spill
