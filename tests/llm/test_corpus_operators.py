@@ -57,6 +57,17 @@ def test_rewritten_copies_end_with_the_next_text(spark, corpus, folder):
         assert edited != text or found[k][2] == 1
 
 
+def test_tasks_hold_one_python_worker_at_a_time(spark, corpus, folder, new_plans):
+    corpus([prose(1, 90), prose(1, 90), prose(1, 88), prose(2, 90), None]).write.parquet(f"{folder}/docs")
+    docs = spark.read.parquet(f"{folder}/docs")
+    near_duplicates(docs, f"{folder}/near").collect()
+    LineIndex(spark, f"{folder}/lines", 1).insert(docs)
+    steps = [re.findall("InArrow|ArrowEvalPython", plan) for plan in new_plans()]
+    assert max(map(len, steps)) == 1
+    # rows given as a list are read by workers of another kind; here these are the documents only
+    assert sum("ExistingRDD" in plan for plan in new_plans()) == 1
+
+
 def test_near_duplicates_equal_brute_force(corpus, folder):
     rng = random.Random(5)
     texts = [prose(k, 120) for k in range(12)]
