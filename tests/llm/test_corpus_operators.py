@@ -62,6 +62,7 @@ def test_tasks_hold_one_python_worker_at_a_time(spark, corpus, folder, new_plans
     docs = spark.read.parquet(f"{folder}/docs")
     near_duplicates(docs, f"{folder}/near").collect()
     LineIndex(spark, f"{folder}/lines", 1).insert(docs)
+    mixing.mix(docs, [F.col("lang")], F.col("n_chars"), {}).collect()
     steps = [re.findall("InArrow|ArrowEvalPython", plan) for plan in new_plans()]
     assert max(map(len, steps)) == 1
     # rows given as a list are read by workers of another kind; here these are the documents only
