@@ -60,9 +60,10 @@ def validate_feed_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def gated_columns(annotated: DataFrame) -> DataFrame:
+def gated_columns(annotated: DataFrame, *also: str) -> DataFrame:
     """The columns both sides of the gate need: lineage, raw cells, typed
-    values, readable errors, run date, batch number and verdict."""
+    values, readable errors, run date, batch number and verdict, and ``also``
+    further columns."""
     return annotated.select(
         "file_id",
         "line_no",
@@ -72,6 +73,7 @@ def gated_columns(annotated: DataFrame) -> DataFrame:
         "ingestion_date",
         "batch_id",
         "valid",
+        *also,
     )
 
 

@@ -58,6 +58,7 @@ def upsert_by_batch(existing: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 DELIVERY_ORDER = ["fresh", "landed_at", "file_id", "line_no"]
+SORTED_ROWS = 500_000  # of a task, on average
 
 
 def prior_state(items: DataFrame) -> DataFrame:
@@ -80,10 +81,30 @@ def _landed(valid: DataFrame, files: DataFrame) -> DataFrame:
     return valid if "landed_at" in valid.columns else valid.join(files.select("file_id", "landed_at"), "file_id")
 
 
-def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:
+def _latest_delivery(candidates: DataFrame) -> DataFrame:
+    """One row per key: the greatest in delivery order."""
+    order = F.struct(*DELIVERY_ORDER, "Quantity", "Pct", "batch_id")
+    return candidates.groupBy(*KEY).agg(F.max(order).alias("w")).select(
+        *KEY, *[F.col(f"w.{c}").alias(c) for c in DELIVERY_ORDER + ["Quantity", "Pct", "batch_id"]]
+    )
+
+
+def _dealt_by_key(candidates: DataFrame, rows: int | None) -> DataFrame:
+    """Rows dealt out to tasks by key, to more tasks the more ``rows`` there are."""
+    if rows is None:
+        return candidates.repartition(*KEY)
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return candidates.repartition(max(tasks, rows // SORTED_ROWS + 1), *KEY)
+
+
+def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame, rows: int | None = None) -> DataFrame:
     """The upsert of valid feed rows, keeping the delivery order of each
     key's winner (``fresh``, ``landed_at``, ``file_id``, ``line_no``) so that
-    later upserts compare against it."""
+    later upserts compare against it.
+
+    Spark sorts rows to find the greatest struct, and a sort spills once its rows
+    outgrow the task's memory.  So the feed rows are dealt out first; give the number
+    of valid ``rows`` if it is known."""
     fresh = _landed(valid, files).select(
         F.col("Make").alias("manufacturer"),
         year_month("Year", "Month").alias("year_month"),
@@ -95,14 +116,8 @@ def delivery_state(existing: DataFrame, valid: DataFrame, files: DataFrame) -> D
         "Pct",
         "batch_id",
     )
-    order = F.struct(*DELIVERY_ORDER, "Quantity", "Pct", "batch_id")
-    return (
-        existing.select(*fresh.columns)
-        .unionByName(fresh)
-        .groupBy(*KEY)
-        .agg(F.max(order).alias("w"))
-        .select(*KEY, *[F.col(f"w.{c}").alias(c) for c in DELIVERY_ORDER + ["Quantity", "Pct", "batch_id"]])
-    )
+    newest = _latest_delivery(_dealt_by_key(fresh, rows))
+    return _latest_delivery(existing.select(*fresh.columns).unionByName(newest))
 
 
 def upsert_by_delivery(existing: DataFrame, valid: DataFrame, files: DataFrame) -> DataFrame:

@@ -78,10 +78,11 @@ def dealt_by(df: DataFrame, column: str, rows: int | None = None) -> DataFrame:
 def open_files(spark: SparkSession, n: int) -> Iterator[None]:
     """Meanwhile a write task keeps the files of up to ``n`` partitions open, so it need
     not sort its rows by partition, which spills when they are many.  Only the rows of
-    further partitions are sorted."""
+    further partitions are sorted.  (Spark starts sorting with the last file that its
+    setting allows, not after it.)"""
     writers = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(writers)
-    spark.conf.set(writers, n)
+    spark.conf.set(writers, n + 1)
     try:
         yield
     finally:

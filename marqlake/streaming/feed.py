@@ -170,12 +170,16 @@ def start_operational(
 
     def each(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = gate.gated_columns(batch, "landed_at").persist()
         try:
-            write_gated(batch, None, quarantine_path, f"{stream}-{query_id(batch.sparkSession)}", epoch)
+            counts = write_gated(batch, None, quarantine_path, f"{stream}-{query_id(spark)}", epoch)
             valid = gate.valid_rows(batch, "landed_at")
             files = batch.select("file_id", "landed_at").distinct()
-            table.update(valid.select("Make"), epoch_label(spark, epoch), lambda before: keyed.delivery_state(before, valid, files))
+            table.update(
+                valid.select("Make"),
+                epoch_label(spark, epoch),
+                lambda before: keyed.delivery_state(before, valid, files, counts["valid"]),
+            )
         finally:
             batch.unpersist()
 

@@ -29,7 +29,7 @@ def start_delivery_impact(landed: DataFrame, initial: DataFrame, table_root: str
 
         def merge(before: DataFrame) -> DataFrame:
             write_partial(keyed.delivery_impact(before, valid, files), report_root, epoch)
-            return keyed.delivery_state(before, valid, files)
+            return keyed.delivery_state(before, valid, files, valid.count())
 
         try:
             table.update(valid.select("Make"), epoch_label(batch.sparkSession, epoch), merge)

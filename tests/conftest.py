@@ -58,3 +58,21 @@ def new_plans(spark):
 
     before = plans()
     return lambda: [plan for number, plan in plans().items() if number not in before]
+
+
+@pytest.fixture
+def spilled(spark):
+    """Makes every sort of more than 2,000 rows spill; call it for the bytes that did."""
+    sc = spark.sparkContext
+    store, conf = sc._jsc.sc().statusStore(), sc._jvm.org.apache.spark.SparkEnv.get().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+
+    def total() -> int:
+        sc._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = store.stageList(None, False, False, sc._gateway.new_array(sc._jvm.double, 0), sc._jvm.java.util.ArrayList())
+        return sum(stages.apply(k).memoryBytesSpilled() for k in range(stages.size()))
+
+    before = total()
+    conf.set(threshold, "2000")
+    yield lambda: total() - before
+    conf.remove(threshold)
